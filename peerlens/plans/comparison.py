@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from peerlens.config import KeywordRules
 from peerlens.operators import analysis, clean, cohort, dedup, feed, marts
 from peerlens.plans import inputs
+from peerlens.plans.sql_parts import (
+    rounded_ratio_sql as _ratio,
+    with_relations as _with,
+)
 from peerlens.sources import responses
 
 
@@ -87,3 +91,63 @@ def responses_to_comparison(spark: SparkSession, folder: str) -> DataFrame:
     clean_rows = clean.clean_competitor(raw, order=feed.HIT_ORDER)
     return comparison_from_clean(spark, folder, clean_rows, rules)
 
+
+
+# DuckDB statements of what the jobs above return, over the input tables.
+
+STRATEGY_COMPARISON_SQL = _with("SELECT * FROM comparison", "comparison")
+
+COMPARISON_REPORT_SQL = _with("SELECT * FROM comparison ORDER BY segment, video_type", "comparison")
+
+COMPARISON_FIRST_SEEN_SQL = _with("SELECT * FROM comparison", "comparison", overrides={
+    "record_lines": ((), """
+        SELECT * FROM raw_competitor
+        WHERE video_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY source_file, line_no) = 1"""),
+    "first_lines": (("record_lines",), """
+        SELECT * FROM record_lines
+        WHERE video_id <> '' AND title IS NOT NULL AND title <> '' AND video_id <> '合計'"""),
+})
+
+STACK_SEGMENTS_SQL = STRATEGY_COMPARISON_SQL
+
+SELF_SUMMARY_SQL = _with("SELECT * FROM self_rows", "self_rows")
+
+ATTACH_OWN_AUDIENCE_SQL = _with("""
+SELECT s.*, l.own_subscribers FROM segment_stats s JOIN latest_subs l ON TRUE""",
+    "segment_stats", "latest_subs")
+
+NORMALIZE_BY_AUDIENCE_SQL = _with(f"""
+SELECT s.strategy_segment, s.video_type,
+  CASE WHEN s.video_type = 'regular' THEN
+    {_ratio('(s.avg_view_count * 100)::HUGEINT * l.own_subscribers', '(s.avg_channel_subscriber_count * 100)::HUGEINT')}
+  END::DECIMAL(18,2) AS normalized_avg_view_count
+FROM segment_stats s JOIN latest_subs l ON TRUE""", "segment_stats", "latest_subs")
+
+LIFT_VS_SELF_SQL = _with("""
+SELECT c.segment, c.video_type,
+  CASE WHEN c.video_type = 'regular' THEN c.normalized_avg_view_count ELSE c.similar_scale_avg_view_count END
+    AS competitor_value,
+  CASE WHEN c.video_type = 'regular' THEN s.avg_view_count ELSE s.similar_scale_avg_view_count END AS self_value,
+  CASE WHEN competitor_value IS NULL OR self_value IS NULL OR self_value = 0 THEN NULL
+       ELSE ((2 * 10 * (competitor_value * 100)::HUGEINT + (self_value * 100)::HUGEINT)
+             // (2 * (self_value * 100)::HUGEINT))::DOUBLE / 10 END AS ratio,
+  CASE WHEN competitor_value IS NULL OR self_value IS NULL THEN NULL
+       WHEN competitor_value > self_value THEN 'competitor'
+       WHEN competitor_value < self_value THEN 'self' ELSE 'even' END AS winner
+FROM comparison c JOIN comparison s ON s.segment = 'self' AND s.video_type = c.video_type
+WHERE c.segment IN ('own_strategy', 'mainstream')""", "comparison")
+
+RESPONSES_TO_COMPARISON_SQL = _with("SELECT * FROM comparison", "comparison", overrides={
+    "record_lines": (("feed_rows",), """
+        SELECT video_id, title, published_at, channel_id, channel_title,
+          CAST(channel_subscriber_count AS VARCHAR) AS channel_subscriber_count,
+          CAST(view_count AS VARCHAR) AS view_count, CAST(like_count AS VARCHAR) AS like_count,
+          CAST(comment_count AS VARCHAR) AS comment_count, duration, strategy_segment, collected_at,
+          work_seq, page_no, item_pos
+        FROM feed_rows
+        WHERE video_id <> '' AND title IS NOT NULL AND title <> '' AND video_id <> '合計'"""),
+    "first_lines": (("record_lines",), """
+        SELECT * FROM record_lines
+        QUALIFY row_number() OVER (PARTITION BY video_id, strategy_segment ORDER BY work_seq, page_no, item_pos) = 1"""),
+})

@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.operators import analysis, clean, cohort, dedup, marts
 from peerlens.plans import inputs
+from peerlens.plans.sql_parts import (
+    TYPED_COMPETITOR_COLUMNS as _TYPED,
+    contains_keyword_sql as _kw,
+    duration_seconds_sql as _dur,
+    exact_mean_sql as _mean,
+    with_relations as _with,
+)
 
 
 def type_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,3 +153,126 @@ def channel_roster(spark: SparkSession, folder: str) -> DataFrame:
 def segment_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Videos shared by each pair of segments."""
     return analysis.segment_overlap(inputs.clean_competitor_of(spark, folder))
+
+
+# DuckDB statements of what the jobs above return, over the input tables.
+
+TYPE_COLUMNS_SQL = """
+SELECT video_id, title, CAST(nullif(published_at, '') AS DATE) AS published_at, channel_id, channel_title,
+  CAST(nullif(channel_subscriber_count, '') AS BIGINT) AS channel_subscriber_count,
+  CAST(nullif(view_count, '') AS BIGINT) AS view_count,
+  CAST(nullif(like_count, '') AS BIGINT) AS like_count,
+  CAST(nullif(comment_count, '') AS BIGINT) AS comment_count,
+  duration, strategy_segment, CAST(nullif(collected_at, '') AS TIMESTAMP) AS collected_at,
+  source_file, line_no
+FROM raw_competitor"""
+
+NORMALIZE_DURATIONS_SQL = f"""
+SELECT source_file, line_no, duration, {_dur('duration')} AS duration_seconds FROM raw_competitor"""
+
+DROP_NON_RECORDS_SQL = _with("SELECT * FROM record_lines", "record_lines")
+
+DEDUP_FIRST_SEEN_SQL = """
+SELECT * FROM raw_competitor WHERE video_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY source_file, line_no) = 1"""
+
+DEDUP_PER_SEGMENT_SQL = """
+SELECT * FROM raw_competitor WHERE video_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY video_id, strategy_segment ORDER BY source_file, line_no) = 1"""
+
+CLEAN_COMPETITOR_SQL = _with("SELECT * FROM clean_comp", "clean_comp")
+
+LATEST_SNAPSHOT_SQL = _with(f"""
+SELECT {_TYPED} FROM record_lines
+QUALIFY row_number() OVER (PARTITION BY video_id, strategy_segment
+                           ORDER BY CAST(collected_at AS TIMESTAMP) DESC, source_file DESC, line_no DESC) = 1""",
+    "record_lines")
+
+EXCLUDE_KEYWORDS_SQL = _with(f"SELECT * FROM clean_comp c WHERE NOT {_kw('c.title', 'exclude')}",
+                             "clean_comp", "kw")
+
+MATCH_SEGMENT_RULES_SQL = _with(f"""
+SELECT * FROM clean_comp c
+WHERE c.strategy_segment IN ('own_strategy', 'mainstream')
+  AND {_kw('c.title', 'attribute', 'c.strategy_segment')} AND {_kw('c.title', 'skill')}""",
+    "clean_comp", "kw")
+
+CLASSIFY_VIDEO_TYPE_SQL = _with("""
+SELECT *, CASE WHEN duration_seconds <= 60 THEN 'shorts' ELSE 'regular' END AS video_type
+FROM clean_comp WHERE duration_seconds IS NOT NULL AND duration_seconds <= 600""", "clean_comp")
+
+COMPETITOR_COHORT_SQL = _with("SELECT * FROM cohort", "cohort")
+
+COMPETITOR_SEGMENT_SQL = _with("SELECT * FROM segment_stats", "segment_stats")
+
+SIMILAR_SCALE_STATS_SQL = _with("SELECT * FROM similar_stats", "similar_stats")
+
+ATTACH_PEER_STATS_SQL = _with("""
+SELECT s.strategy_segment, s.video_type, s.avg_view_count, s.video_count,
+  p.similar_scale_avg_view_count, p.similar_scale_video_count
+FROM segment_stats s LEFT JOIN similar_stats p USING (strategy_segment, video_type)""",
+    "segment_stats", "similar_stats")
+
+FILTER_GENRE_SQL = _with(f"SELECT * FROM cohort c WHERE {_kw('c.title', 'genre')}", "cohort", "kw")
+
+GENRE_SUBSET_STATS_SQL = _with(f"""
+SELECT strategy_segment, video_type, {_mean('view_count')} AS avg_view_count, count(*) AS video_count,
+  {_mean('CASE WHEN g THEN view_count END')} AS genre_avg_view_count,
+  count(*) FILTER (WHERE g) AS genre_video_count
+FROM (SELECT c.*, {_kw('c.title', 'genre')} AS g FROM cohort c)
+GROUP BY strategy_segment, video_type""", "cohort", "kw")
+
+KEYWORD_HIT_RATE_SQL = _with(f"""
+SELECT strategy_segment, count(*) AS video_count, count(*) FILTER (WHERE h) AS hit_count,
+  (count(*) FILTER (WHERE h))::DOUBLE / count(*) AS hit_share
+FROM (SELECT c.*, {_kw('c.title', 'footage')} AS h FROM clean_comp c)
+GROUP BY ROLLUP (strategy_segment)""", "clean_comp", "kw")
+
+AUDIENCE_PROFILE_SQL = _with("""
+SELECT strategy_segment, median(channel_subscriber_count)::DOUBLE AS median_subscribers,
+  max(channel_subscriber_count) AS max_subscribers, count(*) AS video_count
+FROM clean_comp WHERE channel_subscriber_count IS NOT NULL
+GROUP BY ROLLUP (strategy_segment)""", "clean_comp")
+
+APPROX_DISTINCT_CHANNELS_SQL = _with("""
+SELECT strategy_segment, video_type, count(DISTINCT channel_id) AS channel_count, count(*) AS video_count
+FROM cohort GROUP BY strategy_segment, video_type""", "cohort")
+
+SEGMENT_SIZE_PIVOT_SQL = _with("""
+SELECT strategy_segment,
+  max(CASE WHEN video_type = 'regular' THEN video_count END) AS regular_count,
+  max(CASE WHEN video_type = 'shorts' THEN video_count END) AS shorts_count,
+  sum(video_count)::BIGINT AS total_count
+FROM segment_stats GROUP BY strategy_segment""", "segment_stats")
+
+ASSIGN_PERIOD_SQL = _with("""
+SELECT c.*, p.period FROM clean_comp c JOIN periods p ON c.published_at BETWEEN p.lo AND p.hi""",
+    "clean_comp", "periods")
+
+COMPARISON_BY_PERIOD_SQL = _with(f"""
+SELECT p.period, c.strategy_segment, c.video_type, count(*) AS video_count,
+  {_mean('c.view_count')} AS avg_view_count,
+  {_mean('CASE WHEN c.channel_subscriber_count <= 400 THEN c.view_count END')} AS similar_scale_avg_view_count,
+  nullif(count(*) FILTER (WHERE c.channel_subscriber_count <= 400), 0) AS similar_scale_video_count
+FROM cohort c JOIN periods p ON c.published_at BETWEEN p.lo AND p.hi
+GROUP BY p.period, c.strategy_segment, c.video_type""", "cohort", "periods")
+
+CHANNEL_ROSTER_SQL = """
+WITH lines AS (SELECT * FROM raw_competitor WHERE video_id IS NOT NULL AND title IS NOT NULL),
+latest AS (
+  SELECT channel_id, channel_title, CAST(channel_subscriber_count AS BIGINT) AS channel_subscriber_count
+  FROM lines
+  QUALIFY row_number() OVER (PARTITION BY channel_id
+                             ORDER BY CAST(collected_at AS TIMESTAMP) DESC, source_file DESC, line_no DESC) = 1),
+agg AS (SELECT channel_id, count(DISTINCT video_id) AS video_count,
+          list_sort(list_distinct(list(strategy_segment))) AS segments
+        FROM lines GROUP BY channel_id)
+SELECT l.channel_id, l.channel_title, l.channel_subscriber_count, a.video_count, a.segments
+FROM latest l JOIN agg a USING (channel_id)"""
+
+SEGMENT_OVERLAP_SQL = _with("""
+SELECT p.segment_a, p.segment_b,
+  (SELECT count(DISTINCT a.video_id) FROM clean_comp a JOIN clean_comp b USING (video_id)
+   WHERE a.strategy_segment = p.segment_a AND b.strategy_segment = p.segment_b) AS shared_videos
+FROM (VALUES ('footage_search', 'mainstream'), ('footage_search', 'own_strategy'),
+             ('mainstream', 'own_strategy')) p(segment_a, segment_b)""", "clean_comp")

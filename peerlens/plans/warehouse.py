@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.operators import clean, cohort, marts, quality
 from peerlens.plans import inputs
+from peerlens.plans.sql_parts import (
+    with_relations as _with,
+)
 from peerlens.schemas import RAW_COMPETITOR_COLUMNS, TABLE_KEYS
 from peerlens.sources.catalog import refresh_table
 
@@ -140,3 +143,80 @@ def duplicate_appends(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_appends(inputs.raw_competitor(spark, folder))
 
 
+
+
+# DuckDB statements of what the jobs above return, over the input tables.
+
+_COUNTS = """
+SELECT 'raw.self_daily' AS table_name, (SELECT count(*) FROM raw_self_daily) AS row_count
+UNION ALL SELECT 'raw.self_content', (SELECT count(*) FROM raw_self_content)
+UNION ALL SELECT 'raw.competitor', (SELECT count(*) FROM raw_competitor)
+UNION ALL SELECT 'clean.self_daily', (SELECT count(*) FROM clean_daily)
+UNION ALL SELECT 'clean.self_content', (SELECT count(*) FROM clean_content)
+UNION ALL SELECT 'clean.competitor', (SELECT count(*) FROM clean_comp)
+UNION ALL SELECT 'mart.self_weekly', (SELECT count(DISTINCT date_trunc('week', date)) FROM clean_daily)
+UNION ALL SELECT 'mart.competitor_segment', (SELECT count(*) FROM segment_stats)
+UNION ALL SELECT 'mart.strategy_comparison', (SELECT count(*) FROM comparison)"""
+
+ROW_COUNTS_SQL = _with(_COUNTS, "clean_daily", "clean_content", "clean_comp", "segment_stats", "comparison")
+
+REFRESH_WAREHOUSE_SQL = ROW_COUNTS_SQL
+
+KEY_VIOLATIONS_SQL = _with("""
+SELECT 'clean.self_daily' AS table_name, coalesce(strftime(date, '%Y-%m-%d'), '') AS key_text, count(*) AS cnt
+FROM clean_daily GROUP BY date HAVING date IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'clean.self_content', coalesce(video_id, ''), count(*) FROM clean_content
+GROUP BY video_id HAVING video_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'clean.competitor', coalesce(video_id, '') || '|' || coalesce(strategy_segment, ''), count(*)
+FROM clean_comp GROUP BY video_id, strategy_segment
+HAVING video_id IS NULL OR strategy_segment IS NULL OR count(*) > 1""", "clean_daily", "clean_content", "clean_comp")
+
+DUPLICATE_KEYS_SQL = """
+SELECT video_id, strategy_segment, count(*) AS cnt FROM raw_competitor
+WHERE video_id IS NOT NULL GROUP BY video_id, strategy_segment HAVING count(*) > 1"""
+
+REFRESH_TABLE_SQL = _with("SELECT * FROM clean_comp", "clean_comp")
+
+_RULES = (
+    ("published_at", "NOT regexp_full_match(v, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR try_cast(v AS DATE) IS NULL"),
+    ("collected_at", "NOT regexp_full_match(v, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}') "
+                     "OR try_cast(v AS TIMESTAMP) IS NULL"),
+    ("channel_subscriber_count", "NOT regexp_full_match(v, '-?[0-9]+') OR try_cast(v AS BIGINT) IS NULL"),
+    ("view_count", "NOT regexp_full_match(v, '-?[0-9]+') OR try_cast(v AS BIGINT) IS NULL"),
+    ("like_count", "NOT regexp_full_match(v, '-?[0-9]+') OR try_cast(v AS BIGINT) IS NULL"),
+    ("comment_count", "NOT regexp_full_match(v, '-?[0-9]+') OR try_cast(v AS BIGINT) IS NULL"),
+    ("duration", "NOT regexp_full_match(v, 'P([0-9]+W)?([0-9]+D)?(T([0-9]+H)?([0-9]+M)?([0-9]+S)?)?') "
+                 "OR v = 'P' OR v LIKE '%T' OR regexp_full_match(v, 'P[0-9WD]*T.*') AND NOT "
+                 "regexp_full_match(v, 'P[0-9WD]*T[0-9].*')"),
+)
+
+CAST_FAILURES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE v IS NOT NULL AND v <> '') AS values_count, "
+    f"count(*) FILTER (WHERE v IS NOT NULL AND v <> '' AND ({rule})) AS failures "
+    f"FROM (SELECT {c} AS v FROM raw_competitor)"
+    for c, rule in _RULES
+)
+
+DUPLICATE_APPENDS_SQL = """
+WITH files AS (SELECT source_file, count(*) AS lines FROM raw_competitor GROUP BY source_file),
+pairs AS (
+  SELECT a.source_file, b.source_file AS earlier_file, a.lines
+  FROM files a JOIN files b ON b.source_file < a.source_file AND b.lines = a.lines),
+matched AS (
+  SELECT p.source_file, p.earlier_file, p.lines, count(*) AS same
+  FROM pairs p
+  JOIN raw_competitor x ON x.source_file = p.source_file
+  JOIN raw_competitor y ON y.source_file = p.earlier_file AND y.line_no = x.line_no
+  WHERE x.video_id IS NOT DISTINCT FROM y.video_id AND x.title IS NOT DISTINCT FROM y.title
+    AND x.published_at IS NOT DISTINCT FROM y.published_at AND x.channel_id IS NOT DISTINCT FROM y.channel_id
+    AND x.channel_title IS NOT DISTINCT FROM y.channel_title
+    AND x.channel_subscriber_count IS NOT DISTINCT FROM y.channel_subscriber_count
+    AND x.view_count IS NOT DISTINCT FROM y.view_count AND x.like_count IS NOT DISTINCT FROM y.like_count
+    AND x.comment_count IS NOT DISTINCT FROM y.comment_count AND x.duration IS NOT DISTINCT FROM y.duration
+    AND x.strategy_segment IS NOT DISTINCT FROM y.strategy_segment
+    AND x.collected_at IS NOT DISTINCT FROM y.collected_at
+  GROUP BY p.source_file, p.earlier_file, p.lines)
+SELECT source_file, min(earlier_file) AS earlier_file, any_value(lines) AS lines
+FROM matched WHERE same = lines GROUP BY source_file"""
