@@ -50,6 +50,15 @@ def exact_mean(col: Column | str, places: int = 2) -> Column:
     return _rounded_quotient(total, count, places).cast(f"decimal(18,{places})")
 
 
+def mean_of_parts(total: Column, count: Column, places: int = 2) -> Column:
+    """The exact rounded mean from a pre-aggregated sum and count of non-NULL values.
+
+    Lets a mean be maintained incrementally: sums and counts add across batches,
+    and the mean is taken once at the end.
+    """
+    return _rounded_quotient(total, count, places).cast(f"decimal(18,{places})")
+
+
 def exact_ratio(numerator_units: Column, denominator_units: Column, places: int = 2) -> Column:
     """round(numerator / denominator, places) for two integral columns.
 

@@ -24,7 +24,7 @@ from peerlens.config import (
     SHORT_MAX_SECONDS,
     SIMILAR_SCALE_MAX_SUBSCRIBERS,
 )
-from peerlens.functions.numeric import MART_DECIMAL, exact_mean, exact_ratio, scaled_units
+from peerlens.functions.numeric import MART_DECIMAL, exact_mean, exact_ratio, mean_of_parts, scaled_units
 from peerlens.functions.typing import to_long
 from peerlens.operators.cohort import classify_video_type
 from peerlens.schemas import COMPARISON_COLUMNS
@@ -74,6 +74,43 @@ def competitor_segment(cohort: DataFrame) -> DataFrame:
     ).select(*COMPETITOR_SEGMENT_COLUMNS)
 
 
+_MEASURES = (
+    ("view_count", "avg_view_count"),
+    ("like_count", "avg_like_count"),
+    ("comment_count", "avg_comment_count"),
+    ("duration_seconds", "avg_duration_seconds"),
+    ("channel_subscriber_count", "avg_channel_subscriber_count"),
+)
+
+
+def segment_accumulators(cohort: DataFrame) -> DataFrame:
+    """Per segment and video type: the sums and non-NULL counts behind each mean,
+    and the row count. Accumulators of disjoint row sets add up, so the segment
+    mart can be maintained batch by batch."""
+    aggs = []
+    for col, _ in _MEASURES:
+        aggs.append(F.sum(F.col(col).cast("decimal(20,0)")).cast("decimal(38,0)").alias(f"sum_{col}"))
+        aggs.append(F.count(col).alias(f"n_{col}"))
+    return cohort.groupBy(*SEGMENT_KEYS).agg(*aggs, F.count(F.lit(1)).alias("video_count"))
+
+
+def merge_accumulators(acc: DataFrame) -> DataFrame:
+    """Add up accumulator rows of the same segment and video type."""
+    sums = [F.sum(c).cast("decimal(38,0)" if c.startswith("sum_") else "bigint").alias(c)
+            for c in acc.columns if c.startswith(("sum_", "n_")) or c == "video_count"]
+    return acc.groupBy(*SEGMENT_KEYS).agg(*sums)
+
+
+def segment_from_accumulators(acc: DataFrame) -> DataFrame:
+    """The competitor segment mart from (merged) accumulators."""
+    means = {out: mean_of_parts(F.col(f"sum_{col}"), F.col(f"n_{col}")).alias(out) for col, out in _MEASURES}
+    return acc.select(
+        "strategy_segment", "video_type",
+        means["avg_view_count"], means["avg_like_count"], means["avg_comment_count"],
+        means["avg_duration_seconds"], F.col("video_count"), means["avg_channel_subscriber_count"],
+    )
+
+
 def similar_scale_stats(cohort: DataFrame,
                         max_subscribers: int = SIMILAR_SCALE_MAX_SUBSCRIBERS) -> DataFrame:
     """Mean views and row count per group over channels of at most ``max_subscribers``.

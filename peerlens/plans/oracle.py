@@ -65,4 +65,10 @@ def oracle_queries() -> dict[str, str]:
         "coverage_gaps": responses.COVERAGE_GAPS_SQL,
         "collection_progress": responses.COLLECTION_PROGRESS_SQL,
         "load_raw_csv": "SELECT * FROM raw_competitor",
+        "ingest_incremental": "SELECT * FROM raw_competitor",
+        "stream_first_seen": competitor.DEDUP_FIRST_SEEN_SQL,
+        "stream_segment_stats": competitor.COMPETITOR_SEGMENT_SQL,
+        "stream_self_weekly": own_channel.SELF_WEEKLY_SQL,
+        "stream_feed_from_responses": responses.COLLECT_COMPETITOR_FEED_SQL,
+        "upsert_competitor_snapshot": competitor.LATEST_SNAPSHOT_SQL,
     }
