@@ -55,8 +55,13 @@ def match_segment_rules(df: DataFrame, rules: KeywordRules,
     """Keep rows that satisfy their own segment's attribute-and-skill rule.
 
     Rows are never relabeled, so a video may pass in one segment and fail in another.
+    The segment test is also stated on its own: it depends only on a grouping key
+    of the clean table's dedup, so Catalyst pushes it below the dedup into the scan.
     """
-    return df.where(segment_rule(rules, segments))
+    ruled = [s for s in segments if rules.attributes.get(s)]
+    if not ruled:
+        return df.where(F.lit(False))
+    return df.where(F.col("strategy_segment").isin(*ruled) & segment_rule(rules, tuple(ruled)))
 
 
 def video_type(duration: Column, short_max: int = SHORT_MAX_SECONDS) -> Column:
