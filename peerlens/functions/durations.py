@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from peerlens.functions.typing import ON_ERROR_MODES, blank_to_null
+from peerlens.functions.typing import ON_ERROR_MODES
 
 ISO_DURATION_PATTERN = (
     r"^P(?=\d|T\d)(?:(\d+)W)?(?:(\d+)D)?(?:T(?=\d)(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?)?\z"
 )
-# Seconds per week, day, hour, minute and second: the weights of the five groups.
+# Unit letters and their seconds: week, day, hour, minute and second.
+UNITS = "WDHMS"
 UNIT_SECONDS = (604800, 86400, 3600, 60, 1)
 
 
@@ -27,16 +28,20 @@ def iso_duration_seconds(col: Column | str, on_error: str = "fail") -> Column:
     """
     if on_error not in ON_ERROR_MODES:
         raise ValueError(f"on_error must be one of {ON_ERROR_MODES}, got {on_error!r}")
-    text = blank_to_null(col)
+    text = F.col(col) if isinstance(col, str) else col
+    # Once the whole value matches the pattern, each unit letter occurs at most
+    # once and 'M' can only mean minutes, so a short unanchored pattern per unit
+    # finds its number; that is much cheaper than re-running the full pattern.
     total = F.lit(0).cast("bigint")
-    for group, weight in enumerate(UNIT_SECONDS, start=1):
-        part = F.nullif(F.regexp_extract(text, ISO_DURATION_PATTERN, group), F.lit(""))
+    for unit, weight in zip(UNITS, UNIT_SECONDS):
+        part = F.nullif(F.regexp_extract(text, rf"(\d+){unit}", 1), F.lit(""))
         total = total + F.coalesce(part.try_cast("bigint"), F.lit(0)) * F.lit(weight)
     valid = text.rlike(ISO_DURATION_PATTERN)
     if on_error == "null":
         return F.when(valid, total)
     failure = F.raise_error(F.concat(F.lit("malformed duration: "), text)).cast("bigint")
-    return F.when(text.isNull(), F.lit(None).cast("bigint")).when(valid, total).otherwise(failure)
+    missing = text.isNull() | (text == F.lit(""))
+    return F.when(missing, F.lit(None).cast("bigint")).when(valid, total).otherwise(failure)
 
 
 def is_iso_duration(col: Column | str) -> Column:

@@ -32,19 +32,29 @@ def blank_to_null(col: Column | str) -> Column:
     return F.when(c != F.lit(""), c)
 
 
+def _col(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col
+
+
 def _typed(text: Column, typed: Column, valid: Column, what: str, on_error: str, dtype: str) -> Column:
+    """``typed`` where ``text`` is ``valid``; NULL for NULL or empty text; else fail or NULL.
+
+    The raw column is referenced directly, not through a nested blank-to-NULL
+    expression, so Spark's subexpression elimination computes each cast once.
+    """
     if on_error not in ON_ERROR_MODES:
         raise ValueError(f"on_error must be one of {ON_ERROR_MODES}, got {on_error!r}")
     ok = valid & typed.isNotNull()
     if on_error == "null":
         return F.when(ok, typed)
+    missing = text.isNull() | (text == F.lit(""))
     failure = F.raise_error(F.concat(F.lit(f"malformed {what}: "), text)).cast(dtype)
-    return F.when(text.isNull(), F.lit(None).cast(dtype)).when(ok, typed).otherwise(failure)
+    return F.when(missing, F.lit(None).cast(dtype)).when(ok, typed).otherwise(failure)
 
 
 def to_long(col: Column | str, on_error: str = "fail", name: str = "integer") -> Column:
     """Optional '-' then ASCII digits, within the 64-bit range -> bigint."""
-    text = blank_to_null(col)
+    text = _col(col)
     return _typed(
         text, text.try_cast("bigint"), text.rlike(INTEGER_SHAPE), name, on_error, "bigint"
     )
@@ -53,19 +63,19 @@ def to_long(col: Column | str, on_error: str = "fail", name: str = "integer") ->
 def to_decimal(col: Column | str, dtype: str = "decimal(18,6)", on_error: str = "fail",
                name: str = "decimal") -> Column:
     """Optional '-', digits and an optional fraction -> decimal."""
-    text = blank_to_null(col)
+    text = _col(col)
     return _typed(text, text.try_cast(dtype), text.rlike(DECIMAL_SHAPE), name, on_error, dtype)
 
 
 def to_iso_date(col: Column | str, on_error: str = "fail", name: str = "date") -> Column:
     """'YYYY-MM-DD' that is a real calendar date -> date."""
-    text = blank_to_null(col)
+    text = _col(col)
     return _typed(text, text.try_cast("date"), text.rlike(DATE_SHAPE), name, on_error, "date")
 
 
 def to_iso_timestamp(col: Column | str, on_error: str = "fail", name: str = "timestamp") -> Column:
     """'YYYY-MM-DDTHH:MM:SS' that is a real local time -> timestamp_ntz."""
-    text = blank_to_null(col)
+    text = _col(col)
     return _typed(
         text,
         text.try_cast("timestamp_ntz"),
@@ -78,6 +88,6 @@ def to_iso_timestamp(col: Column | str, on_error: str = "fail", name: str = "tim
 
 def to_month_day_year(col: Column | str, on_error: str = "fail", name: str = "date") -> Column:
     """'Sep 4, 2024' (day with or without a leading zero) -> date."""
-    text = blank_to_null(col)
+    text = _col(col)
     parsed = F.try_to_date(text, MONTH_DAY_YEAR_FORMAT)
     return _typed(text, parsed, text.rlike(MONTH_DAY_YEAR_SHAPE), name, on_error, "date")
