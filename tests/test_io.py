@@ -47,12 +47,12 @@ def test_load_tags_file_and_line_and_rejects_wrong_width(spark, scratch):
     root = fresh(scratch, "landing")
     write_text(root + "/a", "feed-1.csv", header + line + 'v2,"multi\nline",' + ",".join(["y"] * 10) + "\n")
     write_text(root + "/a", "feed-2.csv", header + line)
-    loaded = csv.load_raw_csv(spark, root)
+    loaded = csv.load_raw_csv(spark, root, recursive=True)
     got = sorted((r.source_file, r.line_no, r.title) for r in loaded.collect())
     assert got == [("a/feed-1.csv", 1, "x"), ("a/feed-1.csv", 2, "multi\nline"), ("a/feed-2.csv", 1, "x")]
     write_text(root + "/a", "feed-3.csv", header + ",".join(["z"] * 11) + "\n")
     with pytest.raises(Exception):
-        csv.load_raw_csv(spark, root).collect()
+        csv.load_raw_csv(spark, root, recursive=True).collect()
 
 
 def test_legacy_layout_only_when_asked(spark, scratch):
