@@ -91,3 +91,24 @@ def to_month_day_year(col: Column | str, on_error: str = "fail", name: str = "da
     text = _col(col)
     parsed = F.try_to_date(text, MONTH_DAY_YEAR_FORMAT)
     return _typed(text, parsed, text.rlike(MONTH_DAY_YEAR_SHAPE), name, on_error, "date")
+
+
+def well_formed(col: Column | str, kind: str) -> Column:
+    """True where the text is NULL, empty or valid for ``kind``; fails the job otherwise.
+
+    ``kind`` is one of ``integer``, ``date``, ``timestamp``. Used as a filter to
+    validate columns that a job reads but does not keep.
+    """
+    text = _col(col)
+    if kind == "integer":
+        valid = text.rlike(INTEGER_SHAPE) & text.try_cast("bigint").isNotNull()
+    elif kind == "date":
+        valid = text.rlike(DATE_SHAPE) & text.try_cast("date").isNotNull()
+    elif kind == "timestamp":
+        valid = text.rlike(TIMESTAMP_SHAPE) & text.try_cast("timestamp_ntz").isNotNull()
+    else:
+        raise ValueError(f"unknown kind {kind!r}")
+    ok = text.isNull() | (text == F.lit("")) | valid
+    return F.when(ok, F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit(f"malformed {kind}: "), text)).cast("boolean")
+    )

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.config import TOTALS_LABEL
-from peerlens.functions.durations import iso_duration_seconds
+from peerlens.functions.durations import is_iso_duration, iso_duration_seconds
 from peerlens.functions.typing import (
     DATE_SHAPE,
     blank_to_null,
+    well_formed,
     to_decimal,
     to_iso_date,
     to_iso_timestamp,
@@ -134,32 +135,62 @@ def clean_self_content(raw: DataFrame, on_error: str = "fail") -> DataFrame:
     ).select(*CLEAN_SELF_CONTENT_COLUMNS)
 
 
+# Typed feed columns and the kind of text each one holds.
+TYPED_KINDS = {
+    "published_at": "date",
+    "collected_at": "timestamp",
+    "channel_subscriber_count": "integer",
+    "view_count": "integer",
+    "like_count": "integer",
+    "comment_count": "integer",
+}
+
+
 def typed_competitor_lines(raw: DataFrame, on_error: str = "fail",
-                           order: tuple[str, ...] = ARRIVAL_ORDER) -> DataFrame:
-    """Record lines of the feed, typed, with duration seconds and the ``order`` columns."""
+                           order: tuple[str, ...] = ARRIVAL_ORDER,
+                           keep: tuple[str, ...] | None = None) -> DataFrame:
+    """Record lines of the feed, typed, with duration seconds and the ``order`` columns.
+
+    ``keep`` narrows the clean columns returned. Typed columns left out are still
+    checked on every line when ``on_error`` is ``fail``, so a narrow read fails
+    exactly where the full one does.
+    """
     lines = drop_non_records(raw)
+    cols = [c for c in CLEAN_COMPETITOR_COLUMNS if keep is None or c in keep]
+    if keep is not None and on_error == "fail":
+        for c, kind in TYPED_KINDS.items():
+            if c not in cols:
+                lines = lines.where(well_formed(c, kind))
+        if "duration_seconds" not in cols:
+            d = F.col("duration")
+            ok = d.isNull() | (d == F.lit("")) | is_iso_duration(d)
+            lines = lines.where(F.when(ok, F.lit(True)).otherwise(
+                F.raise_error(F.concat(F.lit("malformed duration: "), d)).cast("boolean")))
     typed = type_columns(lines, on_error)
     return typed.select(
         *[
             iso_duration_seconds("duration", on_error).alias("duration_seconds")
             if c == "duration_seconds"
             else F.col(c)
-            for c in CLEAN_COMPETITOR_COLUMNS
+            for c in cols
         ],
         *[F.col(c) for c in order],
     )
 
 
 def clean_competitor(raw: DataFrame, on_error: str = "fail",
-                     order: tuple[str, ...] = ARRIVAL_ORDER) -> DataFrame:
+                     order: tuple[str, ...] = ARRIVAL_ORDER,
+                     keep: tuple[str, ...] | None = None) -> DataFrame:
     """Typed competitor videos, one row per (video_id, strategy_segment).
 
     The earliest line in arrival order wins. Footage searches and long videos stay;
-    the cohort selects later. Text is kept exactly.
+    the cohort selects later. Text is kept exactly. ``keep`` returns only those
+    clean columns; the dedup shuffle then carries only them, while every typed
+    column is still validated.
     """
-    typed = typed_competitor_lines(raw, on_error, order)
+    typed = typed_competitor_lines(raw, on_error, order, keep)
     first = dedup_per_segment(typed, order)
-    return first.select(*CLEAN_COMPETITOR_COLUMNS)
+    return first.select(*[c for c in CLEAN_COMPETITOR_COLUMNS if keep is None or c in keep])
 
 
 def latest_snapshot(raw: DataFrame, on_error: str = "fail") -> DataFrame:

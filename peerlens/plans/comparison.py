@@ -17,8 +17,13 @@ from peerlens.sources import responses
 def comparison_from_clean(spark: SparkSession, folder: str, clean_rows: DataFrame,
                           rules: KeywordRules) -> DataFrame:
     """The strategy comparison over given clean competitor rows."""
+    return comparison_from_cohort(spark, folder, cohort.competitor_cohort(clean_rows, rules))
+
+
+def comparison_from_cohort(spark: SparkSession, folder: str, comparable: DataFrame) -> DataFrame:
+    """The strategy comparison over a given competitor cohort."""
     return marts.strategy_comparison(
-        cohort.competitor_cohort(clean_rows, rules),
+        comparable,
         inputs.clean_self_content_of(spark, folder),
         inputs.latest_subscribers_of(spark, folder),
     )
@@ -26,8 +31,7 @@ def comparison_from_clean(spark: SparkSession, folder: str, clean_rows: DataFram
 
 def strategy_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Own videos against own-strategy and mainstream competitors, per video type."""
-    rules = inputs.keyword_rules(spark, folder)
-    return comparison_from_clean(spark, folder, inputs.clean_competitor_of(spark, folder), rules)
+    return comparison_from_cohort(spark, folder, inputs.mart_cohort_of(spark, folder))
 
 
 def comparison_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,14 +43,14 @@ def comparison_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """The comparison when each competitor video keeps only its first landed line."""
     rules = inputs.keyword_rules(spark, folder)
     first = dedup.dedup_first_seen(inputs.raw_competitor(spark, folder))
-    return comparison_from_clean(spark, folder, clean.clean_competitor(first), rules)
+    return comparison_from_clean(spark, folder, clean.clean_competitor(first, keep=inputs.MART_COLUMNS), rules)
 
 
 def stack_segments(spark: SparkSession, folder: str) -> DataFrame:
     """The competitor and own halves of the comparison, stacked."""
     rules = inputs.keyword_rules(spark, folder)
     own = marts.own_audience(inputs.latest_subscribers_of(spark, folder))
-    competitor_rows = marts.competitor_comparison(inputs.cohort_of(spark, folder, rules), own)
+    competitor_rows = marts.competitor_comparison(inputs.mart_cohort_of(spark, folder, rules), own)
     self_rows = marts.self_summary(inputs.clean_self_content_of(spark, folder), own)
     return marts.stack_segments(competitor_rows, self_rows)
 
@@ -59,13 +63,13 @@ def self_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_own_audience(spark: SparkSession, folder: str) -> DataFrame:
     """Competitor segment rows with the own channel's latest subscriber count."""
-    stats = marts.competitor_segment(inputs.cohort_of(spark, folder))
+    stats = marts.competitor_segment(inputs.mart_cohort_of(spark, folder))
     return marts.attach_own_audience(stats, inputs.latest_subscribers_of(spark, folder))
 
 
 def normalize_by_audience(spark: SparkSession, folder: str) -> DataFrame:
     """Regular competitor mean views scaled to the own channel's audience."""
-    stats = marts.competitor_segment(inputs.cohort_of(spark, folder))
+    stats = marts.competitor_segment(inputs.mart_cohort_of(spark, folder))
     return marts.normalize_by_audience(stats, inputs.latest_subscribers_of(spark, folder))
 
 
@@ -88,7 +92,7 @@ def responses_to_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """The whole chain from stored API responses to the strategy comparison."""
     rules = inputs.keyword_rules(spark, folder)
     raw = responses_feed_as_raw(spark, folder, rules)
-    clean_rows = clean.clean_competitor(raw, order=feed.HIT_ORDER)
+    clean_rows = clean.clean_competitor(raw, order=feed.HIT_ORDER, keep=inputs.MART_COLUMNS)
     return comparison_from_clean(spark, folder, clean_rows, rules)
 
 

@@ -75,12 +75,12 @@ def competitor_cohort(spark: SparkSession, folder: str) -> DataFrame:
 
 def competitor_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and exact means per segment and video type."""
-    return marts.competitor_segment(inputs.cohort_of(spark, folder))
+    return marts.competitor_segment(inputs.mart_cohort_of(spark, folder))
 
 
 def similar_scale_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Mean views and counts over channels of at most 400 subscribers."""
-    return marts.similar_scale_stats(inputs.cohort_of(spark, folder))
+    return marts.similar_scale_stats(inputs.mart_cohort_of(spark, folder))
 
 
 def attach_peer_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +88,7 @@ def attach_peer_stats(spark: SparkSession, folder: str) -> DataFrame:
 
     Both figures come from one aggregate over the cohort rather than a join of two.
     """
-    stats = marts.segment_peer_stats(inputs.cohort_of(spark, folder))
+    stats = marts.segment_peer_stats(inputs.mart_cohort_of(spark, folder))
     return stats.select(
         "strategy_segment", "video_type", "avg_view_count", "video_count",
         "similar_scale_avg_view_count", "similar_scale_video_count",
@@ -104,7 +104,7 @@ def filter_genre(spark: SparkSession, folder: str) -> DataFrame:
 def genre_subset_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Segment figures with genre-subset means and counts beside them."""
     rules = inputs.keyword_rules(spark, folder)
-    return analysis.genre_subset_stats(inputs.cohort_of(spark, folder, rules), rules.genre)
+    return analysis.genre_subset_stats(inputs.mart_cohort_of(spark, folder, rules), rules.genre)
 
 
 def keyword_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,12 +125,12 @@ def approx_audience_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_channels(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct channels per cohort group."""
-    return analysis.approx_distinct_channels(inputs.cohort_of(spark, folder))
+    return analysis.approx_distinct_channels(inputs.mart_cohort_of(spark, folder))
 
 
 def segment_size_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Segment video counts with a column per video type."""
-    return analysis.segment_size_pivot(marts.competitor_segment(inputs.cohort_of(spark, folder)))
+    return analysis.segment_size_pivot(marts.competitor_segment(inputs.mart_cohort_of(spark, folder)))
 
 
 def assign_period(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +142,7 @@ def assign_period(spark: SparkSession, folder: str) -> DataFrame:
 def comparison_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Cohort figures per collection period."""
     rules = inputs.keyword_rules(spark, folder)
-    return analysis.comparison_by_period(inputs.cohort_of(spark, folder, rules), rules.periods)
+    return analysis.comparison_by_period(inputs.mart_cohort_of(spark, folder, rules), rules.periods)
 
 
 def channel_roster(spark: SparkSession, folder: str) -> DataFrame:

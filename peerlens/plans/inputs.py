@@ -57,6 +57,20 @@ def cohort_of(spark: SparkSession, folder: str, rules: KeywordRules | None = Non
     return competitor_cohort(clean_competitor_of(spark, folder), rules)
 
 
+# Clean columns that the segment marts and the comparison read.
+MART_COLUMNS = (
+    "video_id", "title", "published_at", "channel_id", "channel_subscriber_count", "view_count",
+    "like_count", "comment_count", "duration_seconds", "strategy_segment",
+)
+
+
+def mart_cohort_of(spark: SparkSession, folder: str, rules: KeywordRules | None = None) -> DataFrame:
+    """The cohort with only the columns the marts read, so the dedup shuffle is narrower."""
+    rules = rules or keyword_rules(spark, folder)
+    narrow = clean_competitor(raw_competitor(spark, folder), keep=MART_COLUMNS)
+    return competitor_cohort(narrow, rules)
+
+
 def clean_self_daily_of(spark: SparkSession, folder: str) -> DataFrame:
     return clean_self_daily(raw_self_daily(spark, folder))
 

@@ -91,3 +91,18 @@ def test_totals_line_wins_unless_dated_only(spark):
 def test_no_subscriber_count_empties_comparison(spark, rules):
     blank = fx.raw_daily(spark).withColumn("channel_subscribers", F.lit(None).cast("string"))
     assert comparison(spark, rules, daily=blank).count() == 0
+
+
+@pytest.mark.parametrize("column, bad", [("collected_at", "2026-03-01 09:00"), ("published_at", "2024-02-30"),
+                                         ("view_count", "1,234"), ("duration", "PT1.5S")])
+def test_malformed_value_fails_full_and_narrow_reads(spark, rules, column, bad):
+    raw = fx.raw_competitor(spark).withColumn(
+        column, F.when(F.col("line_no") == 3, F.lit(bad)).otherwise(F.col(column)))
+    with pytest.raises(Exception, match="malformed"):
+        clean.clean_competitor(raw).collect()
+    narrow = clean.clean_competitor(raw, keep=("video_id", "title", "strategy_segment", "duration_seconds"))
+    if column != "duration":
+        with pytest.raises(Exception, match="malformed"):
+            narrow.collect()
+    with pytest.raises(Exception, match="malformed"):
+        clean.clean_competitor(raw, keep=("video_id", "title", "strategy_segment")).collect()
