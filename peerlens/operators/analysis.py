@@ -243,3 +243,51 @@ def comparison_by_period(cohort: DataFrame, periods, max_subscribers: int = SIMI
             "similar_scale_video_count"
         ),
     )
+
+
+def competitor_weekly(cohort_rows: DataFrame) -> DataFrame:
+    """Comparable competitor videos per publish week (Monday start), segment and type.
+
+    ``video_count`` and the exact mean views of the videos published that week;
+    weeks without videos are absent. Videos without a publish date drop out.
+    """
+    dated = cohort_rows.where(F.col("published_at").isNotNull())
+    return dated.groupBy(
+        F.trunc("published_at", "week").alias("week_start"), *SEGMENT_KEYS
+    ).agg(
+        F.count(F.lit(1)).alias("video_count"),
+        exact_mean("view_count").alias("avg_view_count"),
+    )
+
+
+def channel_concentration(cohort_rows: DataFrame) -> DataFrame:
+    """How much of each segment's comparable videos and views its largest channel holds.
+
+    Per segment: distinct channels, videos, total views, the channel with the
+    most views (ties to the smaller channel id) and its shares of the segment's
+    videos and views. Videos are first summed per (segment, channel) inside each
+    map task, so a channel with a third of all rows shuffles one row per task.
+    """
+    per_channel = cohort_rows.groupBy("strategy_segment", "channel_id").agg(
+        F.count(F.lit(1)).alias("videos"),
+        F.coalesce(F.sum("view_count"), F.lit(0)).cast("decimal(38,0)").alias("views"),
+    )
+    per_segment = per_channel.groupBy("strategy_segment").agg(
+        F.count(F.lit(1)).alias("channel_count"),
+        F.sum("videos").cast("bigint").alias("video_count"),
+        F.sum("views").cast("decimal(38,0)").alias("total_views"),
+        # The smallest (-views, channel_id) is the most viewed channel, ties to the smaller id.
+        F.min(F.struct((-F.col("views")).alias("_neg_views"), F.col("channel_id").alias("_rank_id"),
+                       F.col("views").alias("views"), F.col("videos").alias("videos"))).alias("_top"),
+    )
+    return per_segment.select(
+        "strategy_segment",
+        "channel_count",
+        "video_count",
+        F.col("total_views").cast("bigint").alias("total_views"),
+        F.col("_top._rank_id").alias("top_channel_id"),
+        F.round(F.col("_top.videos") / F.col("video_count"), 4).cast("double").alias("top_video_share"),
+        F.round(F.try_divide(F.col("_top.views").cast("double"), F.col("total_views").cast("double")), 4).alias(
+            "top_view_share"
+        ),
+    )

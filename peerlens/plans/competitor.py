@@ -155,6 +155,16 @@ def segment_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.segment_overlap(inputs.clean_competitor_of(spark, folder))
 
 
+def competitor_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Comparable competitor videos and their mean views per publish week."""
+    return analysis.competitor_weekly(inputs.mart_cohort_of(spark, folder))
+
+
+def channel_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest channel's share of each segment's comparable videos and views."""
+    return analysis.channel_concentration(inputs.mart_cohort_of(spark, folder))
+
+
 # DuckDB statements of what the jobs above return, over the input tables.
 
 TYPE_COLUMNS_SQL = """
@@ -276,3 +286,20 @@ SELECT p.segment_a, p.segment_b,
    WHERE a.strategy_segment = p.segment_a AND b.strategy_segment = p.segment_b) AS shared_videos
 FROM (VALUES ('footage_search', 'mainstream'), ('footage_search', 'own_strategy'),
              ('mainstream', 'own_strategy')) p(segment_a, segment_b)""", "clean_comp")
+
+COMPETITOR_WEEKLY_SQL = _with(f"""
+SELECT CAST(date_trunc('week', published_at) AS DATE) AS week_start, strategy_segment, video_type,
+  count(*) AS video_count, {_mean('view_count')} AS avg_view_count
+FROM cohort WHERE published_at IS NOT NULL
+GROUP BY 1, strategy_segment, video_type""", "cohort")
+
+CHANNEL_CONCENTRATION_SQL = _with("""
+SELECT strategy_segment, count(*) AS channel_count, sum(videos)::BIGINT AS video_count,
+  sum(views)::BIGINT AS total_views,
+  arg_min(channel_id, (-views, channel_id)) AS top_channel_id,
+  round(arg_min(videos, (-views, channel_id)) / sum(videos), 4)::DOUBLE AS top_video_share,
+  round(CASE WHEN sum(views) = 0 THEN NULL ELSE arg_min(views, (-views, channel_id))::DOUBLE / sum(views)::DOUBLE END, 4)
+    AS top_view_share
+FROM (SELECT strategy_segment, channel_id, count(*) AS videos, coalesce(sum(view_count), 0)::HUGEINT AS views
+      FROM cohort GROUP BY strategy_segment, channel_id)
+GROUP BY strategy_segment""", "cohort")

@@ -40,6 +40,8 @@ def oracle_queries() -> dict[str, str]:
         "comparison_by_period": competitor.COMPARISON_BY_PERIOD_SQL,
         "channel_roster": competitor.CHANNEL_ROSTER_SQL,
         "segment_overlap": competitor.SEGMENT_OVERLAP_SQL,
+        "competitor_weekly": competitor.COMPETITOR_WEEKLY_SQL,
+        "channel_concentration": competitor.CHANNEL_CONCENTRATION_SQL,
         "keep_dated_rows": own_channel.KEEP_DATED_ROWS_SQL,
         "derive_activity_metrics": own_channel.DERIVE_ACTIVITY_METRICS_SQL,
         "clean_self_daily": own_channel.CLEAN_SELF_DAILY_SQL,

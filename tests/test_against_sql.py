@@ -41,6 +41,8 @@ JOBS = {
     "comparison_by_period": (competitor.comparison_by_period, competitor.COMPARISON_BY_PERIOD_SQL),
     "channel_roster": (competitor.channel_roster, competitor.CHANNEL_ROSTER_SQL),
     "segment_overlap": (competitor.segment_overlap, competitor.SEGMENT_OVERLAP_SQL),
+    "competitor_weekly": (competitor.competitor_weekly, competitor.COMPETITOR_WEEKLY_SQL),
+    "channel_concentration": (competitor.channel_concentration, competitor.CHANNEL_CONCENTRATION_SQL),
     "keep_dated_rows": (own_channel.keep_dated_rows, own_channel.KEEP_DATED_ROWS_SQL),
     "derive_activity_metrics": (own_channel.derive_activity_metrics, own_channel.DERIVE_ACTIVITY_METRICS_SQL),
     "clean_self_daily": (own_channel.clean_self_daily, own_channel.CLEAN_SELF_DAILY_SQL),
