@@ -72,8 +72,3 @@ def exact_ratio(numerator_units: Column, denominator_units: Column, places: int
 def scaled_units(dec: Column, places: int = 2) -> Column:
     """The unscaled integer of a decimal with ``places`` places (12.34 -> 1234)."""
     return (dec * F.lit(10**places)).cast(_SUM_TYPE)
-
-
-def round_half_away(dec: Column, places: int) -> Column:
-    """Round a decimal half away from zero (Spark's ``round`` on decimals does this)."""
-    return F.round(dec, places)

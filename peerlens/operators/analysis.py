@@ -86,8 +86,8 @@ def audience_profile(clean: DataFrame) -> DataFrame:
 
     return ranked.groupBy("strategy_segment").agg(
         (
-            (F.max(F.when(covers(low_rank), F.col("channel_subscriber_count")))
-             + F.max(F.when(covers(high_rank), F.col("channel_subscriber_count")))).cast("double")
+            (F.max(F.when(covers(low_rank), F.col("channel_subscriber_count"))).cast("double")
+             + F.max(F.when(covers(high_rank), F.col("channel_subscriber_count"))).cast("double"))
             / 2
         ).alias("median_subscribers"),
         F.max("channel_subscriber_count").alias("max_subscribers"),

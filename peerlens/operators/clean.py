@@ -204,8 +204,3 @@ def latest_snapshot(raw: DataFrame, on_error: str = "fail") -> DataFrame:
         typed, ["video_id", "strategy_segment"], ["collected_at", *ARRIVAL_ORDER], latest=True
     )
     return latest.select(*CLEAN_COMPETITOR_COLUMNS)
-
-
-def blank_text(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
-    """Replace empty text by NULL in ``cols``."""
-    return df.select(*[blank_to_null(c).alias(c) if c in cols else F.col(c) for c in df.columns])

@@ -147,10 +147,13 @@ def duplicate_appends(raw: DataFrame, columns: Sequence[str] = FEED_COLUMNS) ->
         F.col("source_file") != F.col("earlier_file")
     ).select("source_file", "earlier_file", "lines")
 
+    # Only files that are repeated, and the files they repeat, reach the
+    # line-by-line comparison; all other lines are dropped before its shuffle.
     mine = lines.select("source_file", "line_no", *columns).join(
         candidates.select("source_file", "earlier_file"), "source_file"
     )
-    theirs = lines.select(
+    originals = candidates.select(F.col("earlier_file").alias("source_file")).distinct()
+    theirs = lines.join(originals, "source_file", "left_semi").select(
         F.col("source_file").alias("earlier_file"),
         F.col("line_no"),
         *[F.col(c).alias(f"_e_{c}") for c in columns],

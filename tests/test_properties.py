@@ -118,3 +118,27 @@ def test_cohort_never_relabels_segments(spark, odd_folder):
     assert joined.count() == 0
     assert chosen.where(~F.col("strategy_segment").isin("own_strategy", "mainstream")).count() == 0
     assert clean.clean_competitor(inputs.raw_competitor(spark, odd_folder)).count() == clean_rows.count()
+
+
+def test_duplicate_appends_on_invented_files(spark):
+    from peerlens.operators.quality import duplicate_appends
+    from peerlens.schemas import FEED_COLUMNS
+
+    def line(vid, views):
+        return (vid, f"title {vid}", "2024-01-01", "UCx", "ch", "10", views, "1", "0", "PT1S",
+                "own_strategy", "2026-03-01T00:00:00")
+
+    base = [line("a", "1"), line("b", None), line("c", "3")]
+    files = {
+        "f1": base,
+        "f2": base,                                   # a repeat of f1
+        "f3": [base[0], line("b", "2"), base[2]],     # NULL against a value: not a repeat
+        "f4": [base[1], base[0], base[2]],            # same lines, another order: not a repeat
+        "f5": base,                                   # repeats f1 (and f2); f1 is the earliest
+        "f6": base[:2],                               # shorter: not a repeat
+    }
+    rows = [l + (f, i) for f, ls in files.items() for i, l in enumerate(ls, start=1)]
+    schema = ", ".join(f"`{c}` string" for c in FEED_COLUMNS) + ", source_file string, line_no bigint"
+    raw = spark.createDataFrame(rows, schema)
+    got = sorted(tuple(r) for r in duplicate_appends(raw).collect())
+    assert got == [("f2", "f1", 3), ("f5", "f1", 3)]
