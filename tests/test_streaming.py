@@ -131,3 +131,41 @@ def test_stream_self_weekly_takes_late_days(spark, work):
         os.utime(path, (1_000_000_000 + i, 1_000_000_000 + i))
     out = jobs.stream_self_weekly(spark, landing, f"{work}/weekly", f"{work}/cp", 1)
     assert rows(out) == rows(marts.self_weekly(clean.clean_self_daily(fx.raw_daily(spark))), out.columns)
+
+
+def _forget_last_commit(checkpoint: str) -> None:
+    """Drop the newest commit record, as if the driver died after the sink wrote
+    a batch but before the stream recorded it; the restart replays that batch."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        path = os.path.join(commits, name)
+        if os.path.exists(path):
+            os.remove(path)
+
+
+def test_ingest_replayed_batch_is_not_repeated(spark, work):
+    landed_files(work)
+    target, checkpoint = f"{work}/raw", f"{work}/cp"
+    first = rows(jobs.ingest_incremental(spark, f"{work}/landing", target, checkpoint, 1))
+    _forget_last_commit(checkpoint)
+    again = rows(jobs.ingest_incremental(spark, f"{work}/landing", target, checkpoint, 1))
+    assert again == first and len(first) == 13
+
+
+def test_first_seen_replayed_batch_is_not_repeated(spark, work):
+    landed_files(work)
+    out, checkpoint = f"{work}/out", f"{work}/cp"
+    first = rows(jobs.stream_first_seen(spark, f"{work}/landing", out, checkpoint, 1))
+    _forget_last_commit(checkpoint)
+    again = rows(jobs.stream_first_seen(spark, f"{work}/landing", out, checkpoint, 1))
+    assert again == first
+
+
+def test_snapshot_replayed_batch_changes_nothing(spark, work):
+    landed_files(work)
+    snap, checkpoint = f"{work}/snap", f"{work}/cp"
+    first = rows(jobs.upsert_competitor_snapshot(spark, f"{work}/landing", snap, checkpoint, 1))
+    _forget_last_commit(checkpoint)
+    again = rows(jobs.upsert_competitor_snapshot(spark, f"{work}/landing", snap, checkpoint, 1))
+    assert again == first
