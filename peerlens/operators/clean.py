@@ -13,7 +13,6 @@ from peerlens.config import TOTALS_LABEL
 from peerlens.functions.durations import is_iso_duration, iso_duration_seconds
 from peerlens.functions.typing import (
     DATE_SHAPE,
-    blank_to_null,
     well_formed,
     to_decimal,
     to_iso_date,

@@ -248,13 +248,20 @@ def stack_segments(competitor_rows: DataFrame, self_rows: DataFrame) -> DataFram
     return competitor_rows.select(*cols).unionByName(self_rows.select(*cols))
 
 
-def strategy_comparison(cohort: DataFrame, content: DataFrame, latest: DataFrame) -> DataFrame:
+def strategy_comparison(cohort: DataFrame, content: DataFrame, latest: DataFrame | None,
+                        own_subscribers: int | None = None) -> DataFrame:
     """Up to six rows: own-strategy, mainstream and own videos per video type.
 
     Plain means, audience-normalized mean views for regular videos, and
-    similar-scale figures. Empty when the own subscriber count is unknown.
+    similar-scale figures. The own subscriber count comes from ``latest``, or
+    from ``own_subscribers`` when given; the result is empty when it is unknown.
     """
-    own = own_audience(latest)
+    if own_subscribers is not None:
+        own = F.lit(int(own_subscribers)).cast("bigint")
+    elif latest is not None:
+        own = own_audience(latest)
+    else:
+        raise ValueError("give the latest subscriber rows or own_subscribers")
     return stack_segments(competitor_comparison(cohort, own), self_summary(content, own))
 
 

@@ -142,3 +142,12 @@ def test_duplicate_appends_on_invented_files(spark):
     raw = spark.createDataFrame(rows, schema)
     got = sorted(tuple(r) for r in duplicate_appends(raw).collect())
     assert got == [("f2", "f1", 3), ("f5", "f1", 3)]
+
+
+def test_dedup_reduces_before_its_shuffle(spark, small_folder):
+    plan = _plan_text(competitor.clean_competitor(spark, small_folder))
+    physical = plan.split("== Physical Plan ==")[-1]
+    assert "partial_min(struct(source_file" in physical
+    assert physical.count("Arguments: hashpartitioning(video_id") == 1
+    assert sum(1 for line in physical.splitlines() if line.strip().startswith("+- Exchange")) == 1
+    assert "Window" not in physical

@@ -106,3 +106,12 @@ def test_malformed_value_fails_full_and_narrow_reads(spark, rules, column, bad):
             narrow.collect()
     with pytest.raises(Exception, match="malformed"):
         clean.clean_competitor(raw, keep=("video_id", "title", "strategy_segment")).collect()
+
+
+def test_explicit_own_subscribers_override(spark, rules):
+    clean_rows = clean.clean_competitor(fx.raw_competitor(spark))
+    content = clean.clean_self_content(fx.raw_content(spark))
+    rows = {(r.segment, r.video_type): r for r in marts.strategy_comparison(
+        cohort.competitor_cohort(clean_rows, rules), content, None, own_subscribers=402).collect()}
+    assert rows[("own_strategy", "regular")].normalized_avg_view_count == D("1506.12")
+    assert rows[("self", "shorts")].avg_channel_subscriber_count == D("402.00")
