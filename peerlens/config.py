@@ -13,7 +13,8 @@ The rules come from a small configuration table with columns ``rule_id``, ``role
 * ``period`` - ``segment`` is the period name, ``keyword`` the UTC date range
   ``YYYY-MM-DD/YYYY-MM-DD``, both ends inclusive
 
-Keywords are trimmed of surrounding spaces, and blank keywords are ignored. The
+Keywords are trimmed of surrounding whitespace (full-width spaces included), and
+blank keywords are ignored. The
 table is configuration, so it is read once to the driver behind a size check and
 turned into literal predicates that Catalyst folds into the scan's projection.
 """
@@ -52,7 +53,8 @@ ROLES = ("game", "topic", "attribute", "skill", "footage", "exclude", "genre", "
 
 
 def _clean(keyword: str | None) -> str:
-    return (keyword or "").strip(" ")
+    """The keyword without surrounding whitespace, full-width spaces included."""
+    return (keyword or "").strip()
 
 
 def _unique(values: list[str]) -> tuple[str, ...]:
@@ -106,8 +108,7 @@ class KeywordRules:
             elif role == "period" and segment:
                 start, _, end = word.partition("/")
                 periods.append(
-                    Period(segment, dt.date.fromisoformat(start.strip(" ")),
-                           dt.date.fromisoformat(end.strip(" ")))
+                    Period(segment, dt.date.fromisoformat(start.strip()), dt.date.fromisoformat(end.strip()))
                 )
             else:
                 by_role[role].append(word)

@@ -145,3 +145,18 @@ def test_keyword_matching_is_literal_and_case_folded(spark):
     exact = [r.h for r in df.select(contains_any("t", ["orbit"], ignore_case=False).alias("h")).collect()]
     assert exact == [False, False, False, None]
     assert [r.h for r in df.select(contains_any("t", []).alias("h")).collect()] == [False] * 4
+
+
+def test_keyword_rules_trim_and_skip_blanks():
+    from peerlens.config import KeywordRules
+
+    rules = KeywordRules.from_rows([
+        (3, "skill", None, "AIM"), (1, "skill", None, " aim"), (2, "genre", None, "ハイライト　"),
+        (4, "exclude", None, "   "), (5, "attribute", "own_strategy", "fast "),
+        (6, "period", "active", "2024-07-01/2026-02-28"),
+    ])
+    assert rules.skill == ("aim", "AIM")
+    assert rules.genre == ("ハイライト",)
+    assert rules.exclude == ()
+    assert rules.attributes == {"own_strategy": ("fast",)}
+    assert rules.periods[0].name == "active" and str(rules.periods[0].end) == "2026-02-28"
