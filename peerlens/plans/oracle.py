@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from peerlens.plans import comparison, competitor, own_channel, responses, warehouse
+from peerlens.sources import csv
+from peerlens.streaming import jobs
 
 
 def oracle_queries() -> dict[str, str]:
@@ -66,11 +68,11 @@ def oracle_queries() -> dict[str, str]:
         "export_feed_csv": responses.EXPORT_FEED_CSV_SQL,
         "coverage_gaps": responses.COVERAGE_GAPS_SQL,
         "collection_progress": responses.COLLECTION_PROGRESS_SQL,
-        "load_raw_csv": "SELECT * FROM raw_competitor",
-        "ingest_incremental": "SELECT * FROM raw_competitor",
-        "stream_first_seen": competitor.DEDUP_FIRST_SEEN_SQL,
-        "stream_segment_stats": competitor.COMPETITOR_SEGMENT_SQL,
-        "stream_self_weekly": own_channel.SELF_WEEKLY_SQL,
-        "stream_feed_from_responses": responses.COLLECT_COMPETITOR_FEED_SQL,
-        "upsert_competitor_snapshot": competitor.LATEST_SNAPSHOT_SQL,
+        "load_raw_csv": csv.LOAD_RAW_CSV_SQL,
+        "ingest_incremental": jobs.INGEST_INCREMENTAL_SQL,
+        "stream_first_seen": jobs.STREAM_FIRST_SEEN_SQL,
+        "stream_segment_stats": jobs.STREAM_SEGMENT_STATS_SQL,
+        "stream_self_weekly": jobs.STREAM_SELF_WEEKLY_SQL,
+        "stream_feed_from_responses": jobs.STREAM_FEED_FROM_RESPONSES_SQL,
+        "upsert_competitor_snapshot": jobs.UPSERT_COMPETITOR_SNAPSHOT_SQL,
     }

@@ -19,6 +19,9 @@ from peerlens.config import KeywordRules
 from peerlens.operators import clean, cohort, dedup, feed, marts
 from peerlens.operators.dedup import keep_extreme
 from peerlens.schemas import CLEAN_COMPETITOR_COLUMNS, FEED_COLUMNS, RAW_COMPETITOR_COLUMNS, feed_schema_ddl
+from peerlens.plans import competitor as _competitor_sql
+from peerlens.plans import own_channel as _own_channel_sql
+from peerlens.plans import responses as _responses_sql
 from peerlens.sources import responses
 from peerlens.streaming.batches import BATCH_COLUMN, read_batches, run_available, write_batch
 from peerlens.streaming.sources import (
@@ -214,3 +217,13 @@ def _empty_feed(spark: SparkSession) -> DataFrame:
         "channel_subscriber_count bigint, view_count bigint, like_count bigint, comment_count bigint, "
         "duration string, strategy_segment string, collected_at string",
     )
+
+
+# DuckDB statements of what each incremental job holds once every file has
+# arrived: the batch result over the whole input tables.
+INGEST_INCREMENTAL_SQL = "SELECT * FROM raw_competitor"
+STREAM_FIRST_SEEN_SQL = _competitor_sql.DEDUP_FIRST_SEEN_SQL
+STREAM_SEGMENT_STATS_SQL = _competitor_sql.COMPETITOR_SEGMENT_SQL
+STREAM_SELF_WEEKLY_SQL = _own_channel_sql.SELF_WEEKLY_SQL
+STREAM_FEED_FROM_RESPONSES_SQL = _responses_sql.COLLECT_COMPETITOR_FEED_SQL
+UPSERT_COMPETITOR_SNAPSHOT_SQL = _competitor_sql.LATEST_SNAPSHOT_SQL
