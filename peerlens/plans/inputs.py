@@ -24,8 +24,24 @@ def keyword_rules(spark: SparkSession, folder: str) -> KeywordRules:
     return KeywordRules.from_table(rules_table(spark, folder))
 
 
+def spread_if_narrow(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    Typing the feed is CPU-heavy, and a table stored as a few large row groups
+    scans as that many tasks. A large table has far more splits than cores and
+    is left as it is; a narrow one is spread round-robin before the work.
+    """
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Spark Connect sessions expose neither; their planner sizes the scan.
+        return df
+    return df.repartition(cores) if splits < cores else df
+
+
 def raw_competitor(spark: SparkSession, folder: str) -> DataFrame:
-    return read_input(spark, folder, "raw_competitor")
+    return spread_if_narrow(spark, read_input(spark, folder, "raw_competitor"))
 
 
 def raw_self_daily(spark: SparkSession, folder: str) -> DataFrame:

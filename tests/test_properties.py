@@ -149,5 +149,8 @@ def test_dedup_reduces_before_its_shuffle(spark, small_folder):
     physical = plan.split("== Physical Plan ==")[-1]
     assert "partial_min(struct(source_file" in physical
     assert physical.count("Arguments: hashpartitioning(video_id") == 1
-    assert sum(1 for line in physical.splitlines() if line.strip().startswith("+- Exchange")) == 1
+    assert physical.count("Arguments: hashpartitioning(") == 1
+    # A narrow sample scan may be spread round-robin first; nothing else shuffles.
+    exchanges = sum(1 for line in physical.splitlines() if line.strip().startswith("+- Exchange"))
+    assert exchanges - physical.count("Arguments: RoundRobinPartitioning") == 1
     assert "Window" not in physical
