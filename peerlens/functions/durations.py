@@ -48,3 +48,37 @@ def is_iso_duration(col: Column | str) -> Column:
     """True where the text is a valid duration of the accepted form."""
     c = F.col(col) if isinstance(col, str) else col
     return c.rlike(ISO_DURATION_PATTERN)
+
+
+def _unit_seconds(text: Column) -> Column:
+    total = F.lit(0).cast("bigint")
+    for unit, weight in zip(UNITS, UNIT_SECONDS):
+        part = F.nullif(F.regexp_extract(text, rf"(\d+){unit}", 1), F.lit(""))
+        total = total + F.coalesce(part.try_cast("bigint"), F.lit(0)) * F.lit(weight)
+    return total
+
+
+def is_valid_duration(col: Column | str) -> Column:
+    """True for NULL, empty or valid duration text."""
+    text = F.col(col) if isinstance(col, str) else col
+    return text.isNull() | (text == F.lit("")) | text.rlike(ISO_DURATION_PATTERN)
+
+
+def require_valid_duration(col: Column | str, what: str = "duration") -> Column:
+    """A filter condition: true for NULL, empty or valid durations; fails the job otherwise."""
+    text = F.col(col) if isinstance(col, str) else col
+    ok = text.isNull() | (text == F.lit("")) | text.rlike(ISO_DURATION_PATTERN)
+    failure = F.raise_error(F.concat(F.lit(f"malformed {what}: "), text)).cast("boolean")
+    return F.when(ok, F.lit(True)).otherwise(failure)
+
+
+def duration_seconds_checked(col: Column | str) -> Column:
+    """Seconds of a duration that ``require_valid_duration`` has let through."""
+    text = F.col(col) if isinstance(col, str) else col
+    return F.when(text != F.lit(""), _unit_seconds(text))
+
+
+def duration_seconds_or_null(col: Column | str) -> Column:
+    """Seconds of a valid duration; NULL for NULL, empty or malformed text."""
+    text = F.col(col) if isinstance(col, str) else col
+    return F.when(text.rlike(ISO_DURATION_PATTERN), _unit_seconds(text))

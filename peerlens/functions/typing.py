@@ -93,22 +93,84 @@ def to_month_day_year(col: Column | str, on_error: str = "fail", name: str = "da
     return _typed(text, parsed, text.rlike(MONTH_DAY_YEAR_SHAPE), name, on_error, "date")
 
 
-def well_formed(col: Column | str, kind: str) -> Column:
-    """True where the text is NULL, empty or valid for ``kind``; fails the job otherwise.
+# Casts for text already known to be valid, by kind.
+KINDS = ("integer", "decimal", "date", "timestamp", "month_day_year")
 
-    ``kind`` is one of ``integer``, ``date``, ``timestamp``. Used as a filter to
-    validate columns that a job reads but does not keep.
-    """
+
+# Up to 18 digits always fits a 64-bit integer; only 19-digit values need a cast
+# to test the range, and longer ones never fit.
+SHORT_INTEGER_SHAPE = r"^-?[0-9]{1,18}\z"
+NINETEEN_DIGIT_SHAPE = r"^-?[0-9]{19}\z"
+
+
+def is_valid(col: Column | str, kind: str, dtype: str = "decimal(18,6)") -> Column:
+    """True where the text is NULL, empty, or a valid value of ``kind``."""
     text = _col(col)
+    missing = text.isNull() | (text == F.lit(""))
     if kind == "integer":
-        valid = text.rlike(INTEGER_SHAPE) & text.try_cast("bigint").isNotNull()
-    elif kind == "date":
-        valid = text.rlike(DATE_SHAPE) & text.try_cast("date").isNotNull()
-    elif kind == "timestamp":
-        valid = text.rlike(TIMESTAMP_SHAPE) & text.try_cast("timestamp_ntz").isNotNull()
-    else:
-        raise ValueError(f"unknown kind {kind!r}")
-    ok = text.isNull() | (text == F.lit("")) | valid
-    return F.when(ok, F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit(f"malformed {kind}: "), text)).cast("boolean")
-    )
+        long_ok = text.rlike(NINETEEN_DIGIT_SHAPE) & text.try_cast("bigint").isNotNull()
+        return missing | text.rlike(SHORT_INTEGER_SHAPE) | long_ok
+    return missing | (_shape(text, kind) & _cast(text, kind, dtype).isNotNull())
+
+
+def _shape(text: Column, kind: str) -> Column:
+    patterns = {
+        "integer": INTEGER_SHAPE,
+        "decimal": DECIMAL_SHAPE,
+        "date": DATE_SHAPE,
+        "timestamp": TIMESTAMP_SHAPE,
+        "month_day_year": MONTH_DAY_YEAR_SHAPE,
+    }
+    if kind not in patterns:
+        raise ValueError(f"unknown kind {kind!r}; expected one of {KINDS}")
+    return text.rlike(patterns[kind])
+
+
+def _cast(text: Column, kind: str, dtype: str = "decimal(18,6)") -> Column:
+    if kind == "integer":
+        return text.try_cast("bigint")
+    if kind == "decimal":
+        return text.try_cast(dtype)
+    if kind == "date":
+        return text.try_cast("date")
+    if kind == "timestamp":
+        return text.try_cast("timestamp_ntz")
+    if kind == "month_day_year":
+        return F.try_to_date(text, MONTH_DAY_YEAR_FORMAT)
+    raise ValueError(f"unknown kind {kind!r}; expected one of {KINDS}")
+
+
+def cast_checked(col: Column | str, kind: str, dtype: str = "decimal(18,6)") -> Column:
+    """The typed value of text that ``require_valid`` has let through; empty is NULL."""
+    text = _col(col)
+    return F.when(text != F.lit(""), _cast(text, kind, dtype))
+
+
+def cast_or_null(col: Column | str, kind: str, dtype: str = "decimal(18,6)") -> Column:
+    """The typed value, or NULL for NULL, empty or malformed text."""
+    text = _col(col)
+    return F.when(_shape(text, kind), _cast(text, kind, dtype))
+
+
+def require_all_valid(checks: list[tuple[str, Column, Column]]) -> Column:
+    """A filter condition over several ``(name, text, valid)`` checks: true when all
+    hold, else the job fails naming each malformed value. The message is built
+    only for a failing row."""
+    ok = checks[0][2]
+    for _, _, valid in checks[1:]:
+        ok = ok & valid
+    bad = [F.when(~valid, F.concat(F.lit(f"{name}="), text)) for name, text, valid in checks]
+    message = F.concat(F.lit("malformed values: "), F.concat_ws(", ", *bad))
+    return F.when(ok, F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+
+
+def require_valid(col: Column | str, kind: str, what: str, dtype: str = "decimal(18,6)") -> Column:
+    """A filter condition that is true for valid text and fails the job otherwise.
+
+    Used as a ``where`` condition rather than inside the projection: Catalyst
+    drops projected columns that nothing reads, but never a filter, so a job that
+    reads only some columns still fails on a malformed value in the others.
+    """
+    text = _col(col)
+    failure = F.raise_error(F.concat(F.lit(f"malformed {what}: "), text)).cast("boolean")
+    return F.when(is_valid(text, kind, dtype), F.lit(True)).otherwise(failure)

@@ -115,3 +115,16 @@ def test_explicit_own_subscribers_override(spark, rules):
         cohort.competitor_cohort(clean_rows, rules), content, None, own_subscribers=402).collect()}
     assert rows[("own_strategy", "regular")].normalized_avg_view_count == D("1506.12")
     assert rows[("self", "shorts")].avg_channel_subscriber_count == D("402.00")
+
+
+def test_jobs_reading_only_keys_still_fail_on_malformed_values(spark):
+    from peerlens.operators import analysis
+
+    raw = fx.raw_competitor(spark).withColumn(
+        "like_count", F.when(F.col("line_no") == 5, F.lit("1,5")).otherwise(F.col("like_count")))
+    with pytest.raises(Exception, match="malformed values: like_count=1,5"):
+        analysis.segment_overlap(clean.clean_competitor(raw)).collect()
+    with pytest.raises(Exception, match="malformed values: like_count=1,5"):
+        clean.clean_competitor(raw).count()
+    lenient = clean.clean_competitor(raw, on_error="null")
+    assert lenient.where(F.col("video_id") == "v5").first().like_count is None
