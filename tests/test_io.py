@@ -90,3 +90,18 @@ def test_warehouse_rerun_is_identical_and_repeated_keys_are_refused(spark, small
                                            fx.rules_table(spark))
     # The refused table and every later one keep their earlier content.
     assert sorted((tuple(r) for r in spark.table("mart.strategy_comparison").collect()), key=str) == snapshot
+
+
+def test_legacy_thirteen_column_file_loads_when_asked(spark, scratch):
+    from peerlens.schemas import LEGACY_FEED_COLUMNS
+
+    root = fresh(scratch, "legacy13")
+    values = [f"{c}-1" for c in LEGACY_FEED_COLUMNS]
+    write_text(root, "feed.csv", ",".join(LEGACY_FEED_COLUMNS) + "\n" + ",".join(values) + "\n")
+    loaded = csv.load_raw_csv(spark, root, legacy=True)
+    assert loaded.columns == list(FEED_COLUMNS) + ["source_file", "line_no"]
+    row = loaded.first()
+    assert row.collected_at == "collected_at-1" and row.strategy_segment == "strategy_segment-1"
+    assert (row.source_file, row.line_no) == ("feed.csv", 1)
+    with pytest.raises(Exception):
+        csv.load_raw_csv(spark, root).collect()
