@@ -75,8 +75,8 @@ def stream_segment_stats(spark: SparkSession, landing: str, work: str, checkpoin
 
     A key (video, segment) counts once, with its earliest record line (lines
     without an id or title never count): each batch keeps the first line of keys
-    not counted before, records those keys, runs the
-    cohort selection on them, and stores the group sums and counts. The mart is
+    not counted before, stores those lines as the counted keys, runs the cohort
+    selection on them, and stores the group sums and counts. The mart is
     the exact mean of the accumulated sums, rewritten after every batch.
     """
     keys_table, acc_table, mart_table = f"{work}/keys", f"{work}/accumulators", f"{work}/mart"
@@ -89,8 +89,11 @@ def stream_segment_stats(spark: SparkSession, landing: str, work: str, checkpoin
             firsts = firsts.join(
                 counted.select("video_id", "strategy_segment"), ["video_id", "strategy_segment"], "left_anti"
             )
-        write_batch(firsts.select("video_id", "strategy_segment"), keys_table, batch_id)
-        chosen = cohort.competitor_cohort(clean.clean_competitor(firsts), rules)
+        # The counted keys are stored with their first line, and the cohort reads
+        # that stored batch back, so the batch's dedup runs once.
+        write_batch(firsts, keys_table, batch_id)
+        stored = spark.read.parquet(f"{keys_table}/{BATCH_COLUMN}={batch_id}")
+        chosen = cohort.competitor_cohort(clean.clean_competitor(stored), rules)
         write_batch(marts.segment_accumulators(chosen), acc_table, batch_id)
         total = marts.merge_accumulators(read_batches(spark, acc_table, upto=batch_id).drop(BATCH_COLUMN))
         marts.segment_from_accumulators(total).write.mode("overwrite").parquet(mart_table)
@@ -181,7 +184,8 @@ def stream_feed_from_responses(spark: SparkSession, search_landing: str, video_l
 
     def recompute(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, pages_table, batch_id)
-        touched = batch.select("work_seq").distinct()
+        # Read the stored batch back rather than the source files a second time.
+        touched = spark.read.parquet(f"{pages_table}/{BATCH_COLUMN}={batch_id}").select("work_seq").distinct()
         stored = read_batches(spark, pages_table, upto=batch_id).join(touched, "work_seq", "left_semi")
         by_kind = {k: stored.where(F.col("kind") == F.lit(k)).drop("kind", BATCH_COLUMN)
                    for k in ("search", "videos", "channels")}
