@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from peerlens.llm.chain import Adam, run_chain
 from peerlens.llm.samples import fold, labelled_texts
-from peerlens.llm.words import BY_SPACE, slices, split_words, text_bytes
+from peerlens.llm.words import BY_SPACE, keep_rows, slices, split_words, text_bytes
 
 TEXTS_PER_LABEL = 1500
 #: Odd: as many edges follow the good lines as the bad ones.
@@ -80,6 +80,14 @@ class LineModel:
         """The probability that each line is good."""
         return self.chain(lines, self.bins(lines)).marginals()[:, 1]
 
+    def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's quality, and its numbers of lines and of bad lines."""
+        lines = read_lines(texts)
+        good = self.good(lines) if len(lines.sizes) else np.zeros(0)
+        total = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[lines.starts])
+        quality = np.clip(total(good * lines.sizes) / np.maximum(total(lines.sizes), 1), 0, 1)
+        return quality, np.diff(lines.starts), total(good < 0.5)
+
     def chain(self, lines: Lines, bins: np.ndarray):
         score = self.weights[bins].sum(axis=1)
         return run_chain(np.stack([np.zeros_like(score), score], axis=1), lines.first(), self.transitions)
@@ -146,19 +154,18 @@ def score_quality(docs: DataFrame, model: LineModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            lines = read_lines(batch.column("text"))
-            good = model.good(lines) if len(lines.sizes) else np.zeros(0)
-            total = lambda x: np.diff(np.concatenate([[0.0], np.cumsum(x)])[lines.starts])
-            counts = np.diff(lines.starts)
-            quality = np.clip(total(good * lines.sizes) / np.maximum(total(lines.sizes), 1), 0, 1)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(quality), pa.array(counts), pa.array(total(good < 0.5).astype(np.int64)),
-            ], schema=kind)
+            quality, lines, bad = model.judge(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(quality), pa.array(lines), pa.array(bad)], schema=kind)
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(score, "doc_id bigint, quality double, n_lines bigint, n_bad_lines bigint")
 
 
+def keep_good(docs: DataFrame, model: LineModel, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` with a quality of ``least`` or more."""
+    return keep_rows(docs, lambda texts: model.judge(texts)[0] >= least)
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = TEXTS_PER_LABEL) -> LineModel:
     """Learn from ``labels`` (doc_id, quality), held-out ids aside."""
     known = labels.where(fold("doc_id", HELD_OUT_PARTS) != 1).select("doc_id", F.col("quality").alias("label"))

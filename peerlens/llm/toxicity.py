@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from peerlens.llm.chain import Adam
 from peerlens.llm.samples import fold, labelled_texts
-from peerlens.llm.words import BY_SYMBOL, Words, slices, split_words
+from peerlens.llm.words import BY_SYMBOL, Words, keep_rows, slices, split_words
 
 TEXTS_PER_LABEL = 3000
 #: A word or stem of fewer training texts has no vector of its own: it would only name those texts.
@@ -224,18 +224,27 @@ def _threshold(odds: np.ndarray, truth: np.ndarray) -> float:
     return float((odds[cut] + odds[cut + 1]) / 2)
 
 
+def toxicity(texts: pa.Array, model: TextModel | None) -> np.ndarray:
+    """Each text's score from 0 to 1."""
+    words = split_words(texts, BY_SYMBOL)
+    filled, scores = np.diff(words.starts) > 0, np.zeros(len(texts))
+    if model is not None and filled.any():
+        scores[filled] = 1 / (1 + np.exp(-np.clip(model.evidence(words)[filled], -30, 30)))
+    return scores
+
+
+def keep_civil(docs: DataFrame, model: TextModel | None, below: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` with a toxicity below ``below``."""
+    return keep_rows(docs, lambda texts: toxicity(texts, model) < below)
+
+
 def score_toxicity(docs: DataFrame, model: TextModel | None) -> DataFrame:
     """doc_id and toxicity (0 to 1; from 0.5 on the text counts as toxic) of every row of ``docs``."""
     kind = pa.schema([("doc_id", pa.int64()), ("toxicity", pa.float64())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            scores = np.zeros(batch.num_rows)
-            words = split_words(batch.column("text"), BY_SYMBOL)
-            filled = np.diff(words.starts) > 0
-            if model is not None and filled.any():
-                scores[filled] = 1 / (1 + np.exp(-np.clip(model.evidence(words)[filled], -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], schema=kind)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(toxicity(batch.column("text"), model))], schema=kind)
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(score, "doc_id bigint, toxicity double")

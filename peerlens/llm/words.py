@@ -7,13 +7,14 @@ a single text is never cut.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 4 << 20
 
@@ -79,3 +80,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int =
             end = max(begin + 1, int(np.searchsorted(sizes, before + most, side="right")))
             yield batch.slice(begin, end - begin)
             begin = end
+
+
+def keep_rows(docs: DataFrame, wanted: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` whose texts are ``wanted``, unchanged and where they are."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(wanted(batch.column("text")), pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
