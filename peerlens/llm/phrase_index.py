@@ -15,7 +15,8 @@ is not listed. An empty benchmark leaves every document clean. Other columns pla
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from peerlens.sources.storage import new_work_folder
 
 WINDOW_WORDS = 10
 #: Text of one index segment, and words of one block of benchmark items (held in memory by a task).
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 4 << 20
 BLOCK_WORDS = 500_000
 
 _INDEX = pa.schema([
@@ -132,29 +133,33 @@ def _windows(starts: np.ndarray, window: int) -> dict[int, tuple[np.ndarray, np.
     return found
 
 
-def _blocks(items: DataFrame) -> Iterator[tuple[list[int | None], list[str]]]:
-    """The benchmark's (item_id, text) rows in blocks of about ``BLOCK_WORDS`` words."""
+def _blocks(items: DataFrame) -> list[Callable[[], tuple[list[int | None], list[str]]]]:
+    """Readers of the benchmark's (item_id, text) rows in blocks of about ``BLOCK_WORDS`` words."""
     items = items.select(F.col("item_id").cast("bigint").alias("item_id"), F.col("text").cast("string").alias("text"))
     letters = items.agg(F.sum(F.length("text"))).first()[0] or 0
     count = 1 + letters // (5 * BLOCK_WORDS)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-    for number in range(count):
+
+    def read(number: int) -> tuple[list[int | None], list[str]]:
         rows = items.where(block == number).collect()
-        yield [row.item_id for row in rows], [row.text for row in rows]
+        return [row.item_id for row in rows], [row.text for row in rows]
+
+    return [partial(read, number) for number in range(count)]
 
 
 def find_phrases(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``index`` with every word marked that lies in an occurrence of ``window`` consecutive item words.
+    """One row per indexed document: doc_id, n_words, n_hit and the items found in it.
 
-    Items are searched block by block, so a task holds one block whatever the benchmark's
-    size; from the second block on, the marked index is written between blocks.
+    A word is hit if it lies in an occurrence of ``window`` consecutive item words. Items
+    are searched block by block, so a task holds one block whatever the benchmark's size;
+    between blocks, the index is written with its hits so far.
     """
-    spark = index.sparkSession
-    for number, (ids, texts) in enumerate(_blocks(items)):
-        if number:
-            index = _stored(spark, index)
-        index = index.mapInArrow(_search(ids, texts, window), _INDEX_SQL)
-    return index
+    *earlier, last = _blocks(items)
+    for read in earlier:
+        index = _stored(index.mapInArrow(_search(*read(), window), _INDEX_SQL))
+    search = _search(*last(), window)
+    # One pass, and so one Python process for each task, searches and reports.
+    return index.mapInArrow(lambda batches: _document_hits(search(batches)), "doc_id bigint, n_words bigint, n_hit bigint, items array<bigint>")
 
 
 def _search(ids: list[int | None], texts: list[str], window: int):
@@ -186,39 +191,31 @@ def _search(ids: list[int | None], texts: list[str], window: int):
     return search
 
 
-def document_hits(index: DataFrame) -> DataFrame:
-    """One row per indexed document: its words, its marked words, and the items found in it."""
+def _document_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.int64()))])
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                row = {name: batch.column(name)[at] for name in batch.schema.names}
-                ids, starts = (np.frombuffer(row[name].as_buffer() or b"", np.int64) for name in ("doc_ids", "starts"))
-                hit = np.unpackbits(np.frombuffer(row["hits"].as_buffer() or b"", np.uint8), count=starts[-1]).astype(np.int64)
-                marked = np.concatenate([[0], np.cumsum(hit)])[starts]
-                items: list[set[int]] = [set() for _ in ids]
-                for doc, item in zip(row["found_docs"].as_py(), row["found_items"].as_py()):
-                    items[doc].add(item)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(ids), pa.array(np.diff(starts)), pa.array(np.diff(marked)),
-                    pa.array([sorted(x) for x in items], pa.list_(pa.int64())),
-                ], schema=kind)
-
-    return index.select("doc_ids", "starts", "hits", "found_docs", "found_items").mapInArrow(
-        unpack, "doc_id bigint, n_words bigint, n_hit bigint, items array<bigint>"
-    )
-
-
-def _stored(spark: SparkSession, index: DataFrame) -> DataFrame:
-    folder = new_work_folder(spark, "phrase-index")
+    for batch in batches:
+        for at in range(batch.num_rows):
+            row = {name: batch.column(name)[at] for name in batch.schema.names}
+            ids, starts = (np.frombuffer(row[name].as_buffer() or b"", np.int64) for name in ("doc_ids", "starts"))
+            hit = np.unpackbits(np.frombuffer(row["hits"].as_buffer() or b"", np.uint8), count=starts[-1]).astype(np.int64)
+            marked = np.concatenate([[0], np.cumsum(hit)])[starts]
+            items: list[set[int]] = [set() for _ in ids]
+            for doc, item in zip(row["found_docs"].as_py(), row["found_items"].as_py()):
+                items[doc].add(item)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(ids), pa.array(np.diff(starts)), pa.array(np.diff(marked)), pa.array([sorted(x) for x in items], pa.list_(pa.int64())),
+            ], schema=kind)
+
+
+def _stored(index: DataFrame) -> DataFrame:
+    folder = new_work_folder(index.sparkSession, "phrase-index")
     index.write.parquet(folder)
-    return spark.read.parquet(folder)
+    return index.sparkSession.read.parquet(folder)
 
 
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row per document of ``docs``: doc_id, n_words, n_hit and the benchmark items found."""
-    return document_hits(find_phrases(_stored(docs.sparkSession, build_index(docs)), items))
+    return find_phrases(_stored(build_index(docs)), items)
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

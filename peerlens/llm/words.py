@@ -80,6 +80,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int =
             end = max(begin + 1, int(np.searchsorted(sizes, before + most, side="right")))
             yield batch.slice(begin, end - begin)
             begin = end
+            pa.default_memory_pool().release_unused()
 
 
 def keep_rows(docs: DataFrame, wanted: Callable[[pa.Array], np.ndarray]) -> DataFrame:

@@ -40,8 +40,7 @@ def test_hits_equal_brute_force(spark, monkeypatch):
     items_df = spark.createDataFrame(items, "item_id bigint, text string")
     for block in (500_000, 5):  # one block of items, then several
         monkeypatch.setattr(phrase_index, "BLOCK_WORDS", block)
-        index = phrase_index.find_phrases(phrase_index.build_index(docs_df), items_df, window=4)
-        rows = phrase_index.document_hits(index).collect()
+        rows = phrase_index.find_phrases(phrase_index.build_index(docs_df), items_df, window=4).collect()
         assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in rows} == expected
 
 
