@@ -168,8 +168,10 @@ def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     return _rows(docs).withColumn("bucket", bucket("doc_id")).mapInArrow(sets, "id bigint, grams binary")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough. Only their texts are turned into sets again."""
+    pairs = stored(pairs, "pairs")
+    sets = stored(_sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), size), "ngram-sets")
     side = lambda name: sets.select(F.col("id").alias(name), F.col("grams").alias(f"{name}_grams"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,12 +193,11 @@ def similar_groups(docs: DataFrame, size: int = NGRAM_WORDS, percent: int = LEAS
     keys = ["digest", "digest2", "size"]
     equal = entries.where("size > 0").groupBy(*keys).agg(F.min("doc_id").alias("id"))
     lists = stored(_postings(entries.join(equal.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")), "ngram-lists")
-    sets = stored(_sets_of(docs, lists, size), "ngram-sets")
 
     # The most typical member of each list answers first.
     leaders = lists.groupBy("ngram").agg(F.max(F.struct("common", "id", "size", "left")).alias("leader")).select("ngram", "leader.*")
     led = lists.alias("x").join(leaders.alias("y"), "ngram").where((F.col("x.id") != F.col("y.id")) & _can_link(percent))
-    links = stored(_linked(_pairs(led), sets, percent), "links")
+    links = stored(_linked(_pairs(led), docs, size, percent), "links")
 
     # Then the members whose answers still differ.
     answers = components(links)
@@ -207,7 +208,7 @@ def similar_groups(docs: DataFrame, size: int = NGRAM_WORDS, percent: int = LEAS
     rest = open_.alias("x").join(open_.alias("y"), "ngram").where(
         (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component")) & _can_link(percent)
     )
-    links = stored(links.unionByName(_linked(_pairs(rest), sets, percent)), "links")
+    links = stored(links.unionByName(_linked(_pairs(rest), docs, size, percent)), "links")
 
     named = equal.join(components(links), "id", "left").select(*keys, F.coalesce("component", "id").alias("component"))
     grouped = entries.select("doc_id", *keys).join(named, keys, "left")
