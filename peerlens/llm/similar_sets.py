@@ -10,6 +10,10 @@ keep that index small:
   the others answers first; those that link to it take over its answer, and a list whose
   members all share one answer is done. Only members that still differ are compared.
 
+A candidate pair is first held against its parity sketches: each bit says whether a set has
+an odd number of n-grams in a bucket, and every bit in which two sets differ stands for at
+least one n-gram that only one of them has. Only pairs that pass are compared in full.
+
 So thousands of near copies cost one comparison each, not one for every pair, and no link
 between different groups is lost. N-grams that are frequent anywhere are counted first and
 ordered last, which keeps passages that many documents share out of the index.
@@ -39,6 +43,8 @@ FREQUENT_IN_PART = 3
 #: The n-grams ordered by their count, the most frequent ones; all others count as rare.
 FREQUENT_NGRAMS = 1 << 17
 ID_BUCKETS = 1 << 20
+#: Bits of a set's parity sketch.
+SKETCH_BITS = 1024
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -106,6 +112,9 @@ def index_entries(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], size
             often = np.where(known[at] == everything, counts[at], 0)
             mixed = (everything ^ (everything >> np.uint64(31))) * _MIX
             starts = np.concatenate([[0], np.cumsum(lengths)])
+            cells = np.repeat(np.arange(len(sets)), lengths) * SKETCH_BITS + (everything & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+            parity = np.packbits((np.bincount(cells, minlength=len(sets) * SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64)
+            sketches = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * (SKETCH_BITS // 64), pa.int32()), pa.array(parity))
             digests, common, first, rare = np.zeros((2, len(sets)), np.uint64), np.zeros(len(sets)), [], []
             for row, (start, end) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())):
                 own, seen = everything[start:end], often[start:end]
@@ -119,10 +128,11 @@ def index_entries(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], size
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(lengths), pa.array(digests[0].view(np.int64)), pa.array(digests[1].view(np.int64)),
                 pa.array(common), pa.array(rare, pa.int32()), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(first))),
-            ], ["doc_id", "size", "digest", "digest2", "common", "rare", "ngrams"])
+                sketches,
+            ], ["doc_id", "size", "digest", "digest2", "common", "rare", "ngrams", "sketch"])
 
     return _rows(docs).mapInArrow(
-        entries, "doc_id bigint, size bigint, digest bigint, digest2 bigint, common double, rare int, ngrams array<bigint>"
+        entries, "doc_id bigint, size bigint, digest bigint, digest2 bigint, common double, rare int, ngrams array<bigint>, sketch array<bigint>"
     )
 
 
@@ -168,6 +178,14 @@ def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     return _rows(docs).withColumn("bucket", bucket("doc_id")).mapInArrow(sets, "id bigint, grams binary")
 
 
+def _may_link(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches do not rule them out."""
+    side = lambda name: entries.select(F.col("doc_id").alias(name), F.col("size").alias(f"{name}_size"), F.col("sketch").alias(f"{name}_sketch"))
+    differing = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    return both.where(differing * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)).select("a", "b")
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough. Only their texts are turned into sets again."""
     pairs = stored(pairs, "pairs")
@@ -197,7 +215,7 @@ def similar_groups(docs: DataFrame, size: int = NGRAM_WORDS, percent: int = LEAS
     # The most typical member of each list answers first.
     leaders = lists.groupBy("ngram").agg(F.max(F.struct("common", "id", "size", "left")).alias("leader")).select("ngram", "leader.*")
     led = lists.alias("x").join(leaders.alias("y"), "ngram").where((F.col("x.id") != F.col("y.id")) & _can_link(percent))
-    links = stored(_linked(_pairs(led), docs, size, percent), "links")
+    links = stored(_linked(_may_link(_pairs(led), entries, percent), docs, size, percent), "links")
 
     # Then the members whose answers still differ.
     answers = components(links)
@@ -208,7 +226,7 @@ def similar_groups(docs: DataFrame, size: int = NGRAM_WORDS, percent: int = LEAS
     rest = open_.alias("x").join(open_.alias("y"), "ngram").where(
         (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component")) & _can_link(percent)
     )
-    links = stored(links.unionByName(_linked(_pairs(rest), docs, size, percent)), "links")
+    links = stored(links.unionByName(_linked(_may_link(_pairs(rest), entries, percent), docs, size, percent)), "links")
 
     named = equal.join(components(links), "id", "left").select(*keys, F.coalesce("component", "id").alias("component"))
     grouped = entries.select("doc_id", *keys).join(named, keys, "left")
