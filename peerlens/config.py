@@ -103,8 +103,8 @@ class KeywordRules:
                 continue
             if role == "attribute" and segment:
                 attributes.setdefault(segment, []).append(word)
-            elif role == "footage" and segment:
-                footage.setdefault(segment, []).append(word)
+            elif role == "footage":
+                footage.setdefault(segment or "", []).append(word)
             elif role == "period" and segment:
                 start, _, end = word.partition("/")
                 periods.append(

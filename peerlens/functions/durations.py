@@ -18,6 +18,8 @@ ISO_DURATION_PATTERN = (
 # Unit letters and their seconds: week, day, hour, minute and second.
 UNITS = "WDHMS"
 UNIT_SECONDS = (604800, 86400, 3600, 60, 1)
+# Numbers of fewer digits cannot exceed a 64-bit integer in any unit.
+LONG_NUMBER = r"\d{13}"
 
 
 def iso_duration_seconds(col: Column | str, on_error: str = "fail") -> Column:
@@ -29,14 +31,8 @@ def iso_duration_seconds(col: Column | str, on_error: str = "fail") -> Column:
     if on_error not in ON_ERROR_MODES:
         raise ValueError(f"on_error must be one of {ON_ERROR_MODES}, got {on_error!r}")
     text = F.col(col) if isinstance(col, str) else col
-    # Once the whole value matches the pattern, each unit letter occurs at most
-    # once and 'M' can only mean minutes, so a short unanchored pattern per unit
-    # finds its number; that is much cheaper than re-running the full pattern.
-    total = F.lit(0).cast("bigint")
-    for unit, weight in zip(UNITS, UNIT_SECONDS):
-        part = F.nullif(F.regexp_extract(text, rf"(\d+){unit}", 1), F.lit(""))
-        total = total + F.coalesce(part.try_cast("bigint"), F.lit(0)) * F.lit(weight)
-    valid = text.rlike(ISO_DURATION_PATTERN)
+    total = _unit_seconds(text)
+    valid = is_iso_duration(text)
     if on_error == "null":
         return F.when(valid, total)
     failure = F.raise_error(F.concat(F.lit("malformed duration: "), text)).cast("bigint")
@@ -45,35 +41,40 @@ def iso_duration_seconds(col: Column | str, on_error: str = "fail") -> Column:
 
 
 def is_iso_duration(col: Column | str) -> Column:
-    """True where the text is a valid duration of the accepted form."""
+    """True where the text is a valid duration whose seconds fit a 64-bit integer."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.rlike(ISO_DURATION_PATTERN)
+    return c.rlike(ISO_DURATION_PATTERN) & (~c.rlike(LONG_NUMBER) | _exact_seconds(c).isNotNull())
+
+
+def _numbers(text: Column) -> list[Column]:
+    """Each unit's digits, or NULL. A valid value has each unit letter at most once and
+    'M' can only mean minutes, so a short pattern per unit finds its number."""
+    return [F.nullif(F.regexp_extract(text, rf"(\d+){unit}", 1), F.lit("")) for unit in UNITS]
+
+
+def _exact_seconds(text: Column) -> Column:
+    """Seconds of a duration with numbers of any length; NULL beyond a 64-bit integer."""
+    total = F.lit(0).cast("decimal(38,0)")
+    for part, weight in zip(_numbers(text), UNIT_SECONDS):
+        total = total + F.when(part.isNull(), F.lit(0).cast("decimal(30,0)")).otherwise(part.try_cast("decimal(30,0)")) * F.lit(weight)
+    return total.try_cast("bigint")
 
 
 def _unit_seconds(text: Column) -> Column:
     total = F.lit(0).cast("bigint")
-    for unit, weight in zip(UNITS, UNIT_SECONDS):
-        part = F.nullif(F.regexp_extract(text, rf"(\d+){unit}", 1), F.lit(""))
+    for part, weight in zip(_numbers(text), UNIT_SECONDS):
         total = total + F.coalesce(part.try_cast("bigint"), F.lit(0)) * F.lit(weight)
-    return total
+    return F.when(text.rlike(LONG_NUMBER), _exact_seconds(text)).otherwise(total)
 
 
 def is_valid_duration(col: Column | str) -> Column:
     """True for NULL, empty or valid duration text."""
     text = F.col(col) if isinstance(col, str) else col
-    return text.isNull() | (text == F.lit("")) | text.rlike(ISO_DURATION_PATTERN)
-
-
-def require_valid_duration(col: Column | str, what: str = "duration") -> Column:
-    """A filter condition: true for NULL, empty or valid durations; fails the job otherwise."""
-    text = F.col(col) if isinstance(col, str) else col
-    ok = text.isNull() | (text == F.lit("")) | text.rlike(ISO_DURATION_PATTERN)
-    failure = F.raise_error(F.concat(F.lit(f"malformed {what}: "), text)).cast("boolean")
-    return F.when(ok, F.lit(True)).otherwise(failure)
+    return text.isNull() | (text == F.lit("")) | is_iso_duration(text)
 
 
 def duration_seconds_checked(col: Column | str) -> Column:
-    """Seconds of a duration that ``require_valid_duration`` has let through."""
+    """Seconds of a duration already known to be valid."""
     text = F.col(col) if isinstance(col, str) else col
     return F.when(text != F.lit(""), _unit_seconds(text))
 

@@ -97,10 +97,9 @@ def to_month_day_year(col: Column | str, on_error: str = "fail", name: str = "da
 KINDS = ("integer", "decimal", "date", "timestamp", "month_day_year")
 
 
-# Up to 18 digits always fits a 64-bit integer; only 19-digit values need a cast
-# to test the range, and longer ones never fit.
+# Up to 18 digits always fits a 64-bit integer; only longer values need a cast to
+# test the range.
 SHORT_INTEGER_SHAPE = r"^-?[0-9]{1,18}\z"
-NINETEEN_DIGIT_SHAPE = r"^-?[0-9]{19}\z"
 
 
 def is_valid(col: Column | str, kind: str, dtype: str = "decimal(18,6)") -> Column:
@@ -108,7 +107,7 @@ def is_valid(col: Column | str, kind: str, dtype: str = "decimal(18,6)") -> Colu
     text = _col(col)
     missing = text.isNull() | (text == F.lit(""))
     if kind == "integer":
-        long_ok = text.rlike(NINETEEN_DIGIT_SHAPE) & text.try_cast("bigint").isNotNull()
+        long_ok = text.rlike(INTEGER_SHAPE) & text.try_cast("bigint").isNotNull()
         return missing | text.rlike(SHORT_INTEGER_SHAPE) | long_ok
     return missing | (_shape(text, kind) & _cast(text, kind, dtype).isNotNull())
 
@@ -141,7 +140,7 @@ def _cast(text: Column, kind: str, dtype: str = "decimal(18,6)") -> Column:
 
 
 def cast_checked(col: Column | str, kind: str, dtype: str = "decimal(18,6)") -> Column:
-    """The typed value of text that ``require_valid`` has let through; empty is NULL."""
+    """The typed value of text already known to be valid; empty is NULL."""
     text = _col(col)
     return F.when(text != F.lit(""), _cast(text, kind, dtype))
 
@@ -162,15 +161,3 @@ def require_all_valid(checks: list[tuple[str, Column, Column]]) -> Column:
     bad = [F.when(~valid, F.concat(F.lit(f"{name}="), text)) for name, text, valid in checks]
     message = F.concat(F.lit("malformed values: "), F.concat_ws(", ", *bad))
     return F.when(ok, F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
-
-
-def require_valid(col: Column | str, kind: str, what: str, dtype: str = "decimal(18,6)") -> Column:
-    """A filter condition that is true for valid text and fails the job otherwise.
-
-    Used as a ``where`` condition rather than inside the projection: Catalyst
-    drops projected columns that nothing reads, but never a filter, so a job that
-    reads only some columns still fails on a malformed value in the others.
-    """
-    text = _col(col)
-    failure = F.raise_error(F.concat(F.lit(f"malformed {what}: "), text)).cast("boolean")
-    return F.when(is_valid(text, kind, dtype), F.lit(True)).otherwise(failure)

@@ -24,6 +24,7 @@ from peerlens.functions.durations import (
     iso_duration_seconds,
 )
 from peerlens.functions.typing import (
+    blank_to_null,
     DATE_SHAPE,
     ON_ERROR_MODES,
     cast_checked,
@@ -117,13 +118,13 @@ def drop_non_records(
     df: DataFrame,
     required: tuple[str, ...] = ("video_id", "title"),
     id_col: str = "video_id",
-    total_label: str = TOTALS_LABEL,
+    total_label: str | None = TOTALS_LABEL,
 ) -> DataFrame:
-    """Drop lines missing a required field (NULL or empty) and the totals line."""
+    """Drop lines missing a required field (NULL or empty) and, if it has a label, the totals line."""
     cond = F.lit(True)
     for c in required:
         cond = cond & F.col(c).isNotNull() & (F.col(c) != F.lit(""))
-    return df.where(cond & (F.col(id_col) != F.lit(total_label)))
+    return df.where(cond if total_label is None else cond & (F.col(id_col) != F.lit(total_label)))
 
 
 def type_columns(raw: DataFrame, on_error: str = "fail") -> DataFrame:
@@ -228,11 +229,12 @@ def typed_competitor_lines(raw: DataFrame, on_error: str = "fail",
     """
     strict = _mode(on_error)
     kinds = {c: (k, None) for c, k in TYPED_KINDS.items()}
-    lines = _validated(drop_non_records(raw), kinds, on_error, durations=("duration",))
+    lines = _validated(drop_non_records(raw, total_label=None), kinds, on_error, durations=("duration",))
     cast = _caster(on_error)
     seconds = duration_seconds_checked("duration") if strict else duration_seconds_or_null("duration")
     typed = {c: cast(c, kind) for c, kind in TYPED_KINDS.items()}
     typed["duration_seconds"] = seconds
+    typed |= {c: blank_to_null(c) for c in ("channel_id", "channel_title")}
     cols = [c for c in CLEAN_COMPETITOR_COLUMNS if keep is None or c in keep]
     return lines.select(
         *[typed[c].alias(c) if c in typed else F.col(c) for c in cols],

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.functions.durations import ISO_DURATION_PATTERN
+from peerlens.functions.durations import is_iso_duration
 from peerlens.functions.typing import DATE_SHAPE, INTEGER_SHAPE, TIMESTAMP_SHAPE
 from peerlens.schemas import FEED_COLUMNS
 
@@ -91,7 +91,7 @@ def _valid(col: Column, kind: str) -> Column:
         return col.rlike(TIMESTAMP_SHAPE) & col.try_cast("timestamp_ntz").isNotNull()
     if kind == "integer":
         return col.rlike(INTEGER_SHAPE) & col.try_cast("bigint").isNotNull()
-    return col.rlike(ISO_DURATION_PATTERN)
+    return is_iso_duration(col)
 
 
 def cast_failures(raw: DataFrame) -> DataFrame:

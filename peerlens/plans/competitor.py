@@ -193,10 +193,10 @@ QUALIFY row_number() OVER (PARTITION BY video_id, strategy_segment ORDER BY sour
 CLEAN_COMPETITOR_SQL = _with("SELECT * FROM clean_comp", "clean_comp")
 
 LATEST_SNAPSHOT_SQL = _with(f"""
-SELECT {_TYPED} FROM record_lines
+SELECT {_TYPED} FROM titled_lines
 QUALIFY row_number() OVER (PARTITION BY video_id, strategy_segment
                            ORDER BY CAST(collected_at AS TIMESTAMP) DESC, source_file DESC, line_no DESC) = 1""",
-    "record_lines")
+    "titled_lines")
 
 EXCLUDE_KEYWORDS_SQL = _with(f"SELECT * FROM clean_comp c WHERE NOT {_kw('c.title', 'exclude')}",
                              "clean_comp", "kw")

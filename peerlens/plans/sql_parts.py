@@ -53,7 +53,7 @@ def contains_keyword_sql(text: str, role: str, segment_expr: str | None = None)
 TYPED_COMPETITOR_COLUMNS = """
     video_id, title,
     CAST(nullif(published_at, '') AS DATE) AS published_at,
-    channel_id, channel_title,
+    nullif(channel_id, '') AS channel_id, nullif(channel_title, '') AS channel_title,
     CAST(nullif(channel_subscriber_count, '') AS BIGINT) AS channel_subscriber_count,
     CAST(nullif(view_count, '') AS BIGINT) AS view_count,
     CAST(nullif(like_count, '') AS BIGINT) AS like_count,
@@ -73,8 +73,10 @@ RELATIONS: dict[str, tuple[tuple[str, ...], str]] = {
         SELECT * FROM raw_competitor
         WHERE video_id IS NOT NULL AND video_id <> '' AND title IS NOT NULL AND title <> ''
           AND video_id <> '合計'"""),
-    "first_lines": (("record_lines",), """
-        SELECT * FROM record_lines
+    "titled_lines": ((), """
+        SELECT * FROM raw_competitor WHERE video_id <> '' AND title <> ''"""),
+    "first_lines": (("titled_lines",), """
+        SELECT * FROM titled_lines
         QUALIFY row_number() OVER (PARTITION BY video_id, strategy_segment ORDER BY source_file, line_no) = 1"""),
     "clean_comp": (("first_lines",), f"SELECT {TYPED_COMPETITOR_COLUMNS} FROM first_lines"),
     "cohort": (("clean_comp", "kw"), f"""

@@ -40,7 +40,14 @@ def publish_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Point catalog table ``name`` at ``location``, creating its layer if missing."""
     layer, table = _split(name)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-    spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{table}`")
+    if spark.catalog.tableExists(f"{layer}.{table}"):
+        if spark.table(f"`{layer}`.`{table}`").schema == spark.read.parquet(location).schema:
+            # One catalog change: readers see the old rows or the new ones, never no table.
+            path = location.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE `{layer}`.`{table}` SET LOCATION '{path}'")
+            spark.catalog.refreshTable(f"{layer}.{table}")
+            return spark.table(f"`{layer}`.`{table}`")
+        spark.sql(f"DROP TABLE `{layer}`.`{table}`")
     spark.catalog.createTable(f"{layer}.{table}", path=location, source="parquet")
     return spark.table(f"`{layer}`.`{table}`")
 

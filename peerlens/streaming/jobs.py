@@ -82,7 +82,7 @@ def stream_segment_stats(spark: SparkSession, landing: str, work: str, checkpoin
     keys_table, acc_table, mart_table = f"{work}/keys", f"{work}/accumulators", f"{work}/mart"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        records = clean.drop_non_records(batch.select(*RAW_COMPETITOR_COLUMNS))
+        records = clean.drop_non_records(batch.select(*RAW_COMPETITOR_COLUMNS), total_label=None)
         firsts = dedup.dedup_per_segment(records)
         counted = read_batches(spark, keys_table, before=batch_id)
         if counted is not None:

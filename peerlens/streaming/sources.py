@@ -13,6 +13,9 @@ STREAM_FEED_SCHEMA = feed_schema_ddl(FEED_COLUMNS) + ", `line_no` bigint, `sourc
 RESPONSE_SCHEMA = (
     "work_key string, work_seq bigint, page_no int, strategy_segment string, collected_at string, body string"
 )
+# Spark skips files this much older than the newest one it has read. A file may land at
+# any age, so the limit lies beyond any real delay.
+MAX_FILE_AGE = "36500d"
 SELF_DAILY_SCHEMA = feed_schema_ddl(SELF_DAILY_COLUMNS)
 
 
@@ -22,7 +25,7 @@ def feed_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
     Files live in ``source_file=`` folders, so each line carries its landing
     file's name, and hold the 12 feed columns and the line number.
     """
-    reader = spark.readStream.schema(STREAM_FEED_SCHEMA).options(**READ_OPTIONS)
+    reader = spark.readStream.schema(STREAM_FEED_SCHEMA).options(**READ_OPTIONS).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.csv(landing)
@@ -31,7 +34,7 @@ def feed_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
 def parquet_file_stream(spark: SparkSession, landing: str, schema: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed Parquet files with the given schema as a stream, oldest file first."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing)
