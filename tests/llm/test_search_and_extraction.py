@@ -62,14 +62,14 @@ def test_long_and_deep_pages():
 
 def test_license_notices(spark):
     texts = [
-        "Some words. Released under the MIT License. More words.", "released under the new MIT license",
+        "Some words. Released under the MIT License. More words.", "licensed under the Apache license, version NEW 2.0",  # four words in a row are enough to find it
         "x\nLicensed under CC BY-NC 4.0.\ny\nLicensed under CC BY-NC 4.0.", "Released under water, the license of fish", None, "", "the " * 50_000 + licenses.NOTICES["GPL-3.0 header"],
     ]
     df = spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)], "doc_id bigint, text string, license string")
     got = sorted(tuple(r) for r in licenses.find_notices(df).collect())
     size = len(licenses.NoticeIndex(licenses.NOTICES).words[list(licenses.NOTICES).index("GPL-3.0 header")])
     assert got == [
-        (0, "MIT", 1.0, 2, 7), (1, "MIT", 1.0, 0, 6), (2, "CC-BY-NC-4.0", 1.0, 1, 8), (2, "CC-BY-NC-4.0", 1.0, 9, 16),
+        (0, "MIT", 1.0, 2, 7), (1, "Apache-2.0", 1.0, 0, 9), (2, "CC-BY-NC-4.0", 1.0, 1, 8), (2, "CC-BY-NC-4.0", 1.0, 9, 16),
         (6, "GPL-3.0 header", 1.0, 50_000, 50_000 + size),
     ]
     with pytest.raises(ValueError, match="fewer than"):
