@@ -4,7 +4,7 @@ overlap and period splits."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.config import (
@@ -20,6 +20,7 @@ from peerlens.functions.text import contains_any
 from peerlens.functions.typing import to_iso_timestamp, to_long
 from peerlens.operators.cohort import assign_period
 from peerlens.operators.marts import SEGMENT_KEYS
+from peerlens.operators.medians import exact_medians
 
 
 def genre_subset_stats(cohort: DataFrame, genre: tuple[str, ...]) -> DataFrame:
@@ -51,47 +52,16 @@ def keyword_hit_rate(clean: DataFrame, keywords: tuple[str, ...]) -> DataFrame:
     )
 
 
-def _with_overall(df: DataFrame, segment_col: str) -> DataFrame:
-    """Rows per segment plus the same rows again under a NULL (overall) segment."""
-    return df.unionByName(df.withColumn(segment_col, F.lit(None).cast("string")))
-
-
 def audience_profile(clean: DataFrame) -> DataFrame:
-    """Exact median and largest channel subscribers of video rows, per segment and overall.
-
-    Values are first counted per (segment, value), so the shuffle carries distinct
-    values rather than rows; the median is then read off cumulative counts. An
-    even count averages the two middle values.
-    """
-    subs = clean.where(F.col("channel_subscriber_count").isNotNull())
-    per_value = subs.groupBy("strategy_segment", "channel_subscriber_count").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    per_value = _with_overall(per_value, "strategy_segment").groupBy(
-        "strategy_segment", "channel_subscriber_count"
-    ).agg(F.sum("n").alias("n"))
-    w = Window.partitionBy("strategy_segment").orderBy("channel_subscriber_count")
-    ranked = per_value.select(
+    """Exact median and largest channel subscribers of video rows, per segment and overall
+    (NULL segment). Rows without a subscriber count are left out."""
+    sizes = clean.select("strategy_segment", "channel_subscriber_count")
+    overall = sizes.withColumn("strategy_segment", F.lit(None).cast("string"))
+    return exact_medians(sizes.unionByName(overall), ["strategy_segment"], "channel_subscriber_count").select(
         "strategy_segment",
-        "channel_subscriber_count",
-        "n",
-        F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("upto"),
-        F.sum("n").over(Window.partitionBy("strategy_segment")).alias("total"),
-    )
-    low_rank = F.floor((F.col("total") + 1) / 2)
-    high_rank = F.floor(F.col("total") / 2) + 1
-
-    def covers(rank: Column) -> Column:
-        return (F.col("upto") - F.col("n") < rank) & (rank <= F.col("upto"))
-
-    return ranked.groupBy("strategy_segment").agg(
-        (
-            (F.max(F.when(covers(low_rank), F.col("channel_subscriber_count"))).cast("double")
-             + F.max(F.when(covers(high_rank), F.col("channel_subscriber_count"))).cast("double"))
-            / 2
-        ).alias("median_subscribers"),
-        F.max("channel_subscriber_count").alias("max_subscribers"),
-        F.sum("n").cast("bigint").alias("video_count"),
+        F.col("median").alias("median_subscribers"),
+        F.col("largest").alias("max_subscribers"),
+        F.col("row_count").alias("video_count"),
     )
 
 

@@ -115,12 +115,12 @@ def keyword_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def audience_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median and maximum channel size of competitor videos."""
-    return analysis.audience_profile(inputs.clean_competitor_of(spark, folder))
+    return analysis.audience_profile(inputs.channel_sizes_of(spark, folder))
 
 
 def approx_audience_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, exact maximum channel size of competitor videos."""
-    return analysis.approx_audience_profile(inputs.clean_competitor_of(spark, folder))
+    return analysis.approx_audience_profile(inputs.channel_sizes_of(spark, folder))
 
 
 def approx_distinct_channels(spark: SparkSession, folder: str) -> DataFrame:

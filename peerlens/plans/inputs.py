@@ -52,6 +52,11 @@ def clean_competitor_of(spark: SparkSession, folder: str) -> DataFrame:
     return clean_competitor(raw_competitor(spark, folder))
 
 
+def channel_sizes_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean competitor videos with only their segment and channel size."""
+    return clean_competitor(raw_competitor(spark, folder), keep=("video_id", "strategy_segment", "channel_subscriber_count"))
+
+
 def cohort_of(spark: SparkSession, folder: str, rules: KeywordRules | None = None) -> DataFrame:
     rules = rules or keyword_rules(spark, folder)
     return competitor_cohort(clean_competitor_of(spark, folder), rules)

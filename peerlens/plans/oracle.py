@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from peerlens.plans import comparison, competitor, own_channel, responses, warehouse
+from peerlens.plans import comparison, competitor, own_channel, reports, responses, warehouse
 from peerlens.sources import csv
 from peerlens.streaming import jobs
 
@@ -44,6 +44,11 @@ def oracle_queries() -> dict[str, str]:
         "segment_overlap": competitor.SEGMENT_OVERLAP_SQL,
         "competitor_weekly": competitor.COMPETITOR_WEEKLY_SQL,
         "channel_concentration": competitor.CHANNEL_CONCENTRATION_SQL,
+        "analyst_handover": reports.ANALYST_HANDOVER_SQL,
+        "competitor_view_history": reports.COMPETITOR_VIEW_HISTORY_SQL,
+        "search_yield": reports.SEARCH_YIELD_SQL,
+        "self_video_ranking": reports.SELF_VIDEO_RANKING_SQL,
+        "views_vs_channel_norm": reports.VIEWS_VS_CHANNEL_NORM_SQL,
         "keep_dated_rows": own_channel.KEEP_DATED_ROWS_SQL,
         "derive_activity_metrics": own_channel.DERIVE_ACTIVITY_METRICS_SQL,
         "clean_self_daily": own_channel.CLEAN_SELF_DAILY_SQL,
@@ -69,6 +74,7 @@ def oracle_queries() -> dict[str, str]:
         "coverage_gaps": responses.COVERAGE_GAPS_SQL,
         "collection_progress": responses.COLLECTION_PROGRESS_SQL,
         "load_raw_csv": csv.LOAD_RAW_CSV_SQL,
+        "warehouse_from_csv": comparison.STRATEGY_COMPARISON_SQL,
         "ingest_incremental": jobs.INGEST_INCREMENTAL_SQL,
         "stream_first_seen": jobs.STREAM_FIRST_SEEN_SQL,
         "stream_segment_stats": jobs.STREAM_SEGMENT_STATS_SQL,

@@ -10,6 +10,8 @@ written.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.config import KeywordRules
@@ -18,8 +20,11 @@ from peerlens.plans import inputs
 from peerlens.plans.sql_parts import (
     with_relations as _with,
 )
-from peerlens.schemas import RAW_COMPETITOR_COLUMNS, TABLE_KEYS
+from peerlens.schemas import RAW_COMPETITOR_COLUMNS, SELF_CONTENT_COLUMNS, SELF_DAILY_COLUMNS, TABLE_KEYS
 from peerlens.sources.catalog import refresh_table
+from peerlens.sources.csv import load_raw_csv
+
+log = logging.getLogger(__name__)
 
 WAREHOUSE_TABLES = (
     "raw.self_daily", "raw.self_content", "raw.competitor",
@@ -76,6 +81,24 @@ def refresh_warehouse_tables(
     return quality.row_counts({name: published[name] for name in WAREHOUSE_TABLES})
 
 
+def refresh_from_csv(
+    spark: SparkSession, daily_path: str, content_path: str, competitor_path: str, rules_table: DataFrame, root: str | None = None
+) -> DataFrame:
+    """Rebuild all nine tables from the three exported CSV feeds; returns the published comparison.
+
+    Columns are bound by position, and a line of another width fails the run. Row counts,
+    days with missing values and repeated competitor keys are logged.
+    """
+    daily = load_raw_csv(spark, daily_path, SELF_DAILY_COLUMNS).select(*SELF_DAILY_COLUMNS)
+    content = load_raw_csv(spark, content_path, SELF_CONTENT_COLUMNS).select(*SELF_CONTENT_COLUMNS)
+    counts = refresh_warehouse_tables(spark, daily, content, load_raw_csv(spark, competitor_path), rules_table, root)
+    for table, rows in counts.collect():
+        log.info("%s: %d rows", table, rows)
+    log.info("days missing date, views or watch minutes: %d", quality.null_audit(spark.table("clean.self_daily")).first()[0])
+    log.info("competitor videos landed more than once in a segment: %d", quality.duplicate_keys(spark.table("raw.competitor")).count())
+    return spark.table("mart.strategy_comparison")
+
+
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the warehouse from the input folder and return its row-count audit."""
     return refresh_warehouse_tables(

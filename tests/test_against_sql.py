@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from peerlens.plans import comparison, competitor, own_channel, responses, warehouse
+from peerlens.plans import comparison, competitor, own_channel, reports, responses, warehouse
 from tests.sql_check import compare, duckdb_over
 
 JOBS = {
@@ -43,6 +43,11 @@ JOBS = {
     "segment_overlap": (competitor.segment_overlap, competitor.SEGMENT_OVERLAP_SQL),
     "competitor_weekly": (competitor.competitor_weekly, competitor.COMPETITOR_WEEKLY_SQL),
     "channel_concentration": (competitor.channel_concentration, competitor.CHANNEL_CONCENTRATION_SQL),
+    "analyst_handover": (reports.analyst_handover, reports.ANALYST_HANDOVER_SQL),
+    "competitor_view_history": (reports.competitor_view_history, reports.COMPETITOR_VIEW_HISTORY_SQL),
+    "search_yield": (reports.search_yield, reports.SEARCH_YIELD_SQL),
+    "self_video_ranking": (reports.self_video_ranking, reports.SELF_VIDEO_RANKING_SQL),
+    "views_vs_channel_norm": (reports.views_vs_channel_norm, reports.VIEWS_VS_CHANNEL_NORM_SQL),
     "keep_dated_rows": (own_channel.keep_dated_rows, own_channel.KEEP_DATED_ROWS_SQL),
     "derive_activity_metrics": (own_channel.derive_activity_metrics, own_channel.DERIVE_ACTIVITY_METRICS_SQL),
     "clean_self_daily": (own_channel.clean_self_daily, own_channel.CLEAN_SELF_DAILY_SQL),
