@@ -13,11 +13,20 @@ TRAINING_CHARS = 20_000
 def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> pa.Table:
     """Up to ``per_label`` texts of each label as (text, label, lang), the same rows on every run.
 
-    ``labels`` has doc_id and label. Rows are chosen on those two narrow columns, so the
-    text of other documents never moves.
+    ``labels`` has doc_id and label. The rows with the smallest hashes are chosen on those
+    two narrow columns, so the text of other documents never moves. Each label's count
+    tells below which hash they lie; only rows below it are put in order, so a label that
+    most documents share costs no more than a rare one.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labels.select("doc_id", "label").dropna().withColumn("place", F.row_number().over(order))
+    known = labels.select("doc_id", "label").dropna()
+    place = F.xxhash64("doc_id")
+    limit = F.lit(None).cast("bigint")
+    for label, rows in known.groupBy("label").count().collect():
+        share = (1.2 * per_label + 200) / rows
+        if share < 1:
+            limit = F.when(F.col("label") == label, F.lit(int(share * 2**64) - 2**63)).otherwise(limit)
+    order = Window.partitionBy("label").orderBy(place, "doc_id")
+    chosen = known.where(limit.isNull() | (place < limit)).withColumn("place", F.row_number().over(order))
     chosen = chosen.where(F.col("place") <= per_label).select("doc_id", "label")
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     texts = texts.where(F.length("text").between(1, TRAINING_CHARS))
