@@ -12,7 +12,8 @@ keep that index small:
 
 A candidate pair is first held against its parity sketches: each bit says whether a set has
 an odd number of n-grams in a bucket, and every bit in which two sets differ stands for at
-least one n-gram that only one of them has. Only pairs that pass are compared in full.
+least one n-gram that only one of them has. A sketch has at least one bit for each n-gram, so
+long sets are told apart as well as short ones. Only pairs that pass are compared in full.
 
 So thousands of near copies cost one comparison each, not one for every pair, and no link
 between different groups is lost. N-grams that are frequent anywhere are counted first and
@@ -43,8 +44,8 @@ FREQUENT_IN_PART = 3
 #: The n-grams ordered by their count, the most frequent ones; all others count as rare.
 FREQUENT_NGRAMS = 1 << 17
 ID_BUCKETS = 1 << 20
-#: Bits of a set's parity sketch.
-SKETCH_BITS = 1024
+#: The shortest parity sketch, in bits: one array entry.
+LEAST_SKETCH_BITS = 64
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -96,6 +97,15 @@ def frequent_ngrams(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
     return grams[order], counts[order]
 
 
+def parity_sketches(grams: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """Each set's sketch: as many bits as n-grams, rounded up to a power of two."""
+    bits = np.maximum(LEAST_SKETCH_BITS, 2 ** np.ceil(np.log2(np.maximum(lengths, 1))).astype(np.int64))
+    bounds = np.concatenate([[0], np.cumsum(bits)])
+    cells = np.repeat(bounds[:-1], lengths) + (grams.view(np.int64) & (np.repeat(bits, lengths) - 1))
+    parity = np.packbits((np.bincount(cells, minlength=bounds[-1]) & 1).astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(bounds // 64, pa.int32()), pa.array(parity))
+
+
 def index_entries(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], size: int, percent: int) -> DataFrame:
     """Per document: its set's size and digest, how common its n-grams are, and its rarest ones in order.
 
@@ -112,9 +122,7 @@ def index_entries(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], size
             often = np.where(known[at] == everything, counts[at], 0)
             mixed = (everything ^ (everything >> np.uint64(31))) * _MIX
             starts = np.concatenate([[0], np.cumsum(lengths)])
-            cells = np.repeat(np.arange(len(sets)), lengths) * SKETCH_BITS + (everything & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
-            parity = np.packbits((np.bincount(cells, minlength=len(sets) * SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64)
-            sketches = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * (SKETCH_BITS // 64), pa.int32()), pa.array(parity))
+            sketches = parity_sketches(everything, lengths)
             digests, common, first, rare = np.zeros((2, len(sets)), np.uint64), np.zeros(len(sets)), [], []
             for row, (start, end) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())):
                 own, seen = everything[start:end], often[start:end]
@@ -178,10 +186,20 @@ def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     return _rows(docs).withColumn("bucket", bucket("doc_id")).mapInArrow(sets, "id bigint, grams binary")
 
 
+def _folded(sketch: str, length: Column) -> Column:
+    """The sketch as it would be with only ``length`` entries; both lengths are powers of two."""
+    entry = lambda at: F.aggregate(
+        F.sequence(at, F.size(sketch), length), F.lit(0).cast("bigint"), lambda bits, place: bits.bitwiseXOR(F.element_at(sketch, place))
+    )
+    return F.when(F.size(sketch) == length, F.col(sketch)).otherwise(F.transform(F.sequence(F.lit(1), length), entry))
+
+
 def _may_link(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sketches do not rule them out."""
     side = lambda name: entries.select(F.col("doc_id").alias(name), F.col("size").alias(f"{name}_size"), F.col("sketch").alias(f"{name}_sketch"))
-    differing = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    length = F.least(F.size("a_sketch"), F.size("b_sketch"))
+    differing = F.zip_with(_folded("a_sketch", length), _folded("b_sketch", length), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     return both.where(differing * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)).select("a", "b")
 

@@ -42,6 +42,8 @@ def near_copies(seed):
             for _ in range(rng.choice([0, 0, 1, 1, 2, 4])):
                 copy[rng.randrange(len(copy))] = f"new{rng.randint(0, 9999)}"
             docs.append(" ".join(copy))
+    long = sentence(1010)  # and a longer copy, whose sketch has twice as many bits
+    docs += [" ".join(long), " ".join(long + sentence(50))]
     docs += ["One two", "one  two", "one", None, "", "  ", "long " * 20_000]
     return list(enumerate(docs))
 
