@@ -16,6 +16,11 @@ from peerlens.llm import line_quality, mixing, phrase_index, similar_sets, toxic
 from peerlens.llm.components import stored
 
 
+def numbered(docs: DataFrame, label: str) -> DataFrame:
+    """The documents with ``row_number``, which no two rows share. They are written, so that each row keeps its number."""
+    return stored(docs.withColumn("row_number", F.monotonically_increasing_id()), label)
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of mostly bad lines."""
     return line_quality.keep_good(docs, line_quality.fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet")))
@@ -40,8 +45,10 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that every source has its share of words."""
-    copies = mixing.mix(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return docs.join(copies, "doc_id")
+    rows = numbered(docs, "mixed-documents")
+    uses = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
+    copies = mixing.mix(rows, row="row_number").where("copies > 0").select("row_number", uses)
+    return rows.join(copies, "row_number").drop("row_number")
 
 
 STAGES = [

@@ -86,12 +86,17 @@ def _class_copies(most: int) -> Column:
     return F.aggregate("classes", start, take, lambda state: state["copies"])
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
-    """``docs`` (doc_id, text, source) as (doc_id, source, size, source_size, target, copies)."""
+def mix(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, most: int = MOST_COPIES, row: str | None = None) -> DataFrame:
+    """``docs`` (doc_id, text, source) as (doc_id, source, size, source_size, target, copies).
+
+    ``row`` names a column of row numbers, which is then returned as well: it tells apart
+    rows that share an id or have none.
+    """
+    keys = ["doc_id"] + [row] * (row is not None)
     spark = docs.sparkSession
     folder = new_work_folder(spark, "mix-sizes")
     # Written once, so that texts are read once and a lost executor repeats no count.
-    docs.select("doc_id", F.col("source").cast("string").alias("source"), token_count(F.col("text")).alias("size")).write.parquet(folder)
+    docs.select(*keys, F.col("source").cast("string").alias("source"), token_count(F.col("text")).alias("size")).write.parquet(folder)
     sized = spark.read.parquet(folder)
     lengths = sized.groupBy("source", "size").agg(F.count("*").alias("docs"))
     sources = lengths.groupBy("source").agg(
@@ -106,13 +111,13 @@ def mix(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, most: int =
 
     # A common length is split into groups by hash, so that no ranking grows with the input.
     rows = sized.join(plan, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("size") == F.col("of_size")))
-    rows = rows.withColumn("parts", F.ceil(F.col("docs") / GROUP_DOCS)).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
-    place = F.row_number().over(Window.partitionBy("source", "size", "part").orderBy("doc_id"))
+    rows = rows.withColumn("parts", F.ceil(F.col("docs") / GROUP_DOCS)).withColumn("part", F.pmod(F.xxhash64(F.coalesce(*keys)), F.col("parts")))
+    place = F.row_number().over(Window.partitionBy("source", "size", "part").orderBy(*keys))
     # Several groups start at different fractions, so that their roundings cancel out.
     begin = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("source", "size", "part"), F.col("docs"))).otherwise(0)
     upto = lambda rank: F.floor((rank * F.col("planned") + begin) / F.col("docs"))
     return rows.withColumn("place", place).select(
-        "doc_id", "source", "size", "source_size", "target", (upto(F.col("place")) - upto(F.col("place") - 1)).alias("copies")
+        *keys, "source", "size", "source_size", "target", (upto(F.col("place")) - upto(F.col("place") - 1)).alias("copies")
     )
 
 
