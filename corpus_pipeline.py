@@ -32,9 +32,17 @@ def drop_toxic_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = similar_sets.similar_groups(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    """Keep one row of each group of near duplicates, the one with the smallest id, and one row of each id.
+
+    Rows are grouped by their numbers, so those that repeat an id or have none are grouped as well.
+    """
+    rows = numbered(docs, "numbered-documents")
+    groups = similar_sets.similar_groups(rows.select(F.col("row_number").alias("doc_id"), "text"))
+    ids = rows.select("row_number", "doc_id").join(groups.select(F.col("doc_id").alias("row_number"), "component_id"), "row_number")
+    ids = stored(ids, "grouped-rows")
+    first = ids.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")).alias("first")).select("first.*")
+    kept = first.groupBy("doc_id", F.when(F.col("unnamed"), F.col("row_number"))).agg(F.min("row_number").alias("row_number"))
+    return rows.join(ids.join(kept, "row_number", "left_anti").select("row_number"), "row_number", "left_anti").drop("row_number")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,6 +12,17 @@ def words(name, count=30):
     return " ".join(f"{name}{i}" for i in range(count))
 
 
+def test_one_row_of_each_group_and_id(spark):
+    rows = [(1, words("a"), "x")] * 3 + [(2, words("a"), "x"), (None, words("a"), "x"), (3, words("b"), "x"), (3, words("c"), "x")]
+    rows += [(None, words("d"), "x"), (None, words("d"), "y"), (None, words("e"), "x"), (4, None, "x"), (4, None, "x"), (5, "", "x")]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    kept = kept.collect()
+    assert Counter(r.doc_id for r in kept) == {1: 1, 3: 1, 4: 1, 5: 1, None: 2}
+    assert {r.text for r in kept if r.doc_id is None} == {words("d"), words("e")}
+
+
 def test_mix_uses_each_row_as_planned(spark):
     rows = [(7, words(f"r{i}_", 10), "a") for i in range(40)] + [(None, words(f"n{i}_", 10), "b") for i in range(40)]
     rows += [(100 + i, words(f"u{i}_", 10), "c") for i in range(40)]
