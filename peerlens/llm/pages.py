@@ -2,12 +2,15 @@
 
 Every block element of a page gets a density: its characters per tag, raised where few
 of them are links. A node's density sum adds up its children, so the element that holds
-the article's paragraphs stands out against any single dense block. The lowest density on
-the way from the body to that element is the bar for further parts of the same article.
-Elements that name themselves as menus, adverts, comments and the like are taken out first.
+the article's paragraphs stands out against any single dense block. Headings and blocks
+with few links beside it belong to the same article.
 
-Defined results: a null or empty page, or one without text outside such elements, gives
-an empty text. Unclosed and stray tags are tolerated. Repeated rows are each extracted,
+Elements that name themselves as menus, adverts, comments and the like count for little in
+that choice and are left out, unless the article turns out to stand inside them. Within the
+article, a name only counts as a whole and on an element that is thin or full of links.
+
+Defined results: a null or empty page, or one with text only in menus, footers and the
+like, gives an empty text. Unclosed and stray tags are tolerated. Repeated rows are each extracted,
 and other columns are ignored.
 """
 
@@ -30,10 +33,12 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split()
 )
 #: Elements without readable article text.
-SKIPPED = frozenset("aside button canvas datalist dialog fieldset footer form head iframe menu nav noscript object select svg template".split())
+SKIPPED = frozenset("aside button canvas datalist dialog footer head iframe menu nav noscript object select svg template".split())
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title xmp".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements left out unless they hold the article, as a form around a whole page does.
+FORMS = frozenset(("form", "fieldset"))
 #: Words in a class, id or role that say an element is not part of the article.
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
@@ -44,6 +49,11 @@ ASIDE_WORDS = frozenset(
 #: Elements that an opening tag closes first, when they are open in the same container.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "option": {"option"}}
 
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+#: How an element is marked as no part of the article, and what its text then counts in the choice.
+PLAIN, PART_NAMED, NAMED, FORM = range(4)
+WEIGHTS = (1.0, 0.1, 0.01, 0.01)
+
 _TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
@@ -52,28 +62,32 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
 class Block:
     """A block element: its text and child blocks in page order, and what its density needs."""
 
-    __slots__ = ("tag", "parent", "content", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "content", "skipped", "mark", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Block | None, skipped: bool):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: Block | None, skipped: bool = False, mark: int = PLAIN):
+        self.tag, self.parent, self.skipped, self.mark = tag, parent, skipped, mark
         self.content: list[str | Block] = []
         self.chars = self.link_chars = self.link_tags = 0
         self.tags = 1
         self.density = self.total = 0.0
 
 
-def is_aside(tag: str, attributes: str, inside: Block) -> bool:
-    """Whether an element is by its name not part of the article. A header inside an article is its headline."""
-    if tag in SKIPPED:
-        return True
-    in_article = tag in ("article", "main", "body", "html") or any(above.tag in ("article", "main") for above in _upwards(inside))
-    if tag == "header" and not in_article:
-        return True
-    if tag in ("article", "main", "body", "html") or not attributes:
-        return False
-    words = {word for value in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", value.lower())}
-    found = words & ASIDE_WORDS
-    return bool(found - {"header"} if in_article else found) or bool(_HIDDEN.search(attributes))
+def is_unread(tag: str, attributes: str) -> bool:
+    """Whether an element is never article text: by its tag, or because it is hidden."""
+    return tag in SKIPPED or tag not in ("article", "main", "body", "html") and bool(_HIDDEN.search(attributes))
+
+
+def mark_of(tag: str, attributes: str) -> int:
+    """How an element's tag or names speak against it. Headings often have ids made from their text."""
+    if tag in FORMS:
+        return FORM
+    if tag in HEADINGS or tag in ("article", "main", "body", "html"):
+        return PLAIN
+    tokens = {token for value in _NAMES.findall(attributes) for token in value.lower().strip("\"'").split()}
+    if tokens & (ASIDE_WORDS - {"header"}):
+        return NAMED
+    parts = {part for token in tokens for part in re.split(r"[^a-z]+", token)} - {"header"}
+    return PART_NAMED if tag == "header" or "header" in tokens or parts & ASIDE_WORDS else PLAIN
 
 
 def _upwards(block: Block | None) -> Iterator[Block]:
@@ -82,9 +96,9 @@ def _upwards(block: Block | None) -> Iterator[Block]:
         block = block.parent
 
 
-def parse(page: str) -> Block:
-    """The page's tree of blocks. Inline elements leave only their text and their part in the counts."""
-    root = block = Block("html", None, False)
+def parse(page: str) -> list[Block]:
+    """The page's blocks, parents first. Inline elements leave only their text and their part in the counts."""
+    root = block = Block("html", None)
     blocks = [root]
     links, muted, at = 0, [], 0
     while at < len(page):
@@ -112,7 +126,7 @@ def parse(page: str) -> Block:
                     del muted[len(muted) - 1 - muted[::-1].index(tag):]
                 links = max(0, links - 1) if tag == "a" else links
                 continue
-            elif muted or is_aside(tag, attributes, block):
+            elif muted or is_unread(tag, attributes):
                 muted.append(tag)
             elif tag == "a":
                 links, block.link_tags = links + 1, block.link_tags + 1
@@ -125,19 +139,18 @@ def parse(page: str) -> Block:
             closed = CLOSED_BY.get(tag, {"p"})
             if block.tag in closed or block.tag == "p":
                 block = block.parent or block
-            block.content.append(child := Block(tag, block, block.skipped or is_aside(tag, attributes, block)))
+            block.content.append(child := Block(tag, block, is_unread(tag, attributes), mark_of(tag, attributes)))
             blocks.append(child)
             if tag not in VOID:
                 block = child
-    _measure(blocks)
-    return root
+    return blocks
 
 
 def _measure(blocks: list[Block]) -> None:
     """Composite densities and their sums, children before parents."""
     own = {id(block): block.chars for block in blocks}
     for block in reversed(blocks):
-        if block.parent and not block.skipped:
+        if block.parent and not block.skipped and not block.mark:
             for name in ("chars", "tags", "link_chars", "link_tags"):
                 setattr(block.parent, name, getattr(block.parent, name) + getattr(block, name))
     whole = blocks[0]
@@ -153,38 +166,63 @@ def _measure(blocks: list[Block]) -> None:
         if not block.skipped:
             block.density = density(block.chars, block.tags, block.link_chars, block.link_tags)
             block.total += density(own[id(block)], 1, 0, 0) if any(isinstance(part, Block) for part in block.content) else block.density
-            if block.parent:
+            if block.parent and not block.mark:
                 block.parent.total += block.density
 
 
-def _inside(block: Block) -> Iterator[Block]:
-    waiting = [block]
+def _densest(root: Block) -> Block:
+    """The block with the largest density sum, each mark on the way to it weighed in."""
+    best, most, waiting = root, -1.0, [(root, 1.0)]
     while waiting:
-        found = waiting.pop()
-        if not found.skipped:
-            yield found
-            waiting += [part for part in found.content if isinstance(part, Block)]
-
-
-def main_blocks(root: Block) -> set[int]:
-    """The ids of the subtrees that hold the article."""
-    best = max(_inside(root), key=lambda block: block.total)
+        block, weight = waiting.pop()
+        if not block.skipped:
+            weight *= WEIGHTS[block.mark]
+            if block.total * weight > most:
+                best, most = block, block.total * weight
+            waiting += [(part, weight) for part in block.content if isinstance(part, Block)]
+    return best
+
+
+def main_blocks(blocks: list[Block]) -> tuple[set[int], set[int], set[int]]:
+    """The ids of the subtrees that hold the article, of the blocks around them whose own text belongs to it, and of those left out."""
+    counts = [(block.chars, block.tags, block.link_chars, block.link_tags) for block in blocks]
+    while True:
+        _measure(blocks)
+        best = _densest(blocks[0])
+        around = [block for block in _upwards(best) if block.mark]
+        if not around:
+            break
+        # The article stands inside marked elements, so their names speak of something else.
+        for block in around:
+            block.mark = PLAIN
+        for block, (block.chars, block.tags, block.link_chars, block.link_tags) in zip(blocks, counts):
+            block.density = block.total = 0.0
+    home = next((block for block in reversed(list(_upwards(best))) if block.tag in ("article", "main")), best)
+    within, left_out = {id(home)}, set()
+    for block in blocks:
+        if block.parent and id(block.parent) in within:
+            within.add(id(block))
+        thin = block.density < home.density or 2 * block.link_chars > block.chars
+        if block.skipped or block.mark == FORM or block.mark and (id(block) not in within or block.mark == NAMED and thin):
+            left_out.add(id(block))
+    kept, inner = {id(best)}, best
     bar = min(block.density for block in _upwards(best))
-    named = [block for block in _upwards(best) if block.tag in ("article", "main")]
-    best = named[-1] if named else best
-    kept = {id(best)}
-    # Parts beside the best subtree belong to it if they are as dense as the way to it.
+    above_best = {id(block) for block in _upwards(best.parent)}
+    loose = {id(block) for block, (chars, _, link_chars, _) in zip(blocks, counts) if id(block) in above_best and 3 * link_chars <= chars}
     for above in _upwards(best.parent):
-        kept |= {id(part) for part in above.content if isinstance(part, Block) and not part.skipped and part.density >= bar > 0}
-    return kept
+        for part in above.content:
+            if isinstance(part, Block) and part is not inner and (part.tag in HEADINGS or 3 * part.link_chars <= part.chars or part.density >= bar > 0):
+                kept.add(id(part))
+        inner = above
+    return kept, loose, left_out
 
 
 def main_text(page: str | None) -> str:
     """The article's blocks, white space evened out, with an empty line between them."""
-    root = parse(page or "")
-    kept = main_blocks(root)
+    blocks = parse(page or "")
+    kept, loose, left_out = main_blocks(blocks)
     texts: list[str] = []
-    waiting: list[tuple[str | Block | None, bool]] = [(root, False)]
+    waiting: list[tuple[str | Block | None, bool]] = [(blocks[0], False)]
     current: list[str] = []
     while waiting:
         part, inside = waiting.pop()
@@ -194,10 +232,10 @@ def main_text(page: str | None) -> str:
             continue
         texts.append(" ".join("".join(current).split()))
         current = []
-        if part is not None and not part.skipped:
+        if part is not None and id(part) not in left_out:
             inside = inside or id(part) in kept
             waiting.append((None, inside))
-            waiting += [(child, inside) for child in reversed(part.content)]
+            waiting += [(child, inside or id(part) in loose and isinstance(child, str)) for child in reversed(part.content)]
     return "\n\n".join(filter(None, texts))
 
 

@@ -54,6 +54,33 @@ def test_page_texts(spark):
     assert pages.extract_text(df.limit(0)).count() == 0
 
 
+LONG = [f"Paragraph {i} has a good number of words, as the paragraphs of an article do." for i in range(10)]
+PARAGRAPHS = "".join(f"<p>{text}</p>" for text in LONG)
+
+
+def test_names_do_not_drop_the_article():
+    inner = f"<h2 id='search-algorithms'>Search</h2>{PARAGRAPHS}<pre>x = 1 <span class='hljs-comment'># one</span></pre><div class='share'><a href=x>Share</a></div>"
+    text = "\n\n".join(["Search", *LONG, "x = 1 # one"])
+    for tag in ("article", "div"):
+        for around in ("<div class='layout has-sidebar'>", "<div class='widget'>", "<form id=page>"):
+            page = f"<body>{around}<{tag}>{inner}</{tag}><div class=sidebar><p>Other things to read</p></div></{around[1:5].strip()}><p><a href=y>Top</a></p>"
+            assert pages.main_text(page) == text, (tag, around)
+
+
+def test_titles_and_short_sections_beside_the_densest_block():
+    page = f"<body><nav>Menu</nav><div><h1>Title</h1>Loose words.<div>{PARAGRAPHS}</div><section><p>Short end.</p></section><ul><li><a href=x>Next page</a></ul></div>"
+    assert pages.main_text(page) == "\n\n".join(["Title", "Loose words.", *LONG, "Short end."])
+
+
+def test_sample_pages_without_article_tags(data_root):
+    import pyarrow.parquet as pq
+
+    for page in pq.read_table(data_root / "sf0.01" / "pages.parquet")["html"].to_pylist():
+        article = page[page.index("<article>"):page.index("</article>") + 10]
+        renamed = page.replace("<article>", "<div>").replace("</article>", "</div>")
+        assert pages.main_text(renamed) == pages.main_text(page) == pages.main_text(article)
+
+
 def test_long_and_deep_pages():
     paragraphs = [f"paragraph {i} with some words" for i in range(20_000)]
     assert pages.main_text("<article>" + "".join(f"<p>{text}</p>" for text in paragraphs) + "</article>") == "\n\n".join(paragraphs)
