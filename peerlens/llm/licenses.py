@@ -6,6 +6,10 @@ fingerprint. An inverted index from fingerprint to notice and position picks can
 places in a text, and a banded alignment there reports how much of the notice is present
 and where, with words changed, missing or added along the way.
 
+Versions and variants of a license differ in few words. A short notice is therefore only
+named if its name, its version number and words such as Lesser or NC are in the text, and no such
+word of another variant is. Full texts are told apart by how many of their words match.
+
 The notices are a small table that every task holds; ``MOST_NOTICE_WORDS`` checks it.
 Texts never move between tasks.
 
@@ -16,8 +20,9 @@ Notices shorter than a run cannot be found and are an error. Other columns are i
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +37,16 @@ BAND = 6
 LEAST_COVERAGE = 0.8
 MOST_NOTICE_WORDS = 200_000
 
+#: Notices from this length on are full texts.
+FULL_TEXT_WORDS = 120
+#: The least share of a full text's words that start a fingerprint found in line with the others. With
+#: ``LEAST_COVERAGE`` of the words in place there are about twice as many.
+LEAST_IN_LINE = 0.05
+#: Words that stand for a variant of a license.
+VARIANT_WORDS = "lesser library affero documentation sa nc nd sharealike noncommercial noderivatives noderivs"
+#: Names that a notice does not go without.
+NAME_WORDS = "apache bsd cc creative gnu isc mit mozilla"
+
 #: License notices as they stand in documents and source files.
 NOTICES = {
     "All rights reserved": "All rights reserved.",
@@ -54,6 +69,34 @@ NOTICES = {
     ),
 }
 
+_CC_PARTS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+for _kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+    for _version in ("2.0", "2.5", "3.0", "4.0"):
+        NOTICES[f"CC-{_kind}-{_version}"] = f"Licensed under CC {_kind} {_version}."
+        NOTICES[f"CC-{_kind}-{_version} name"] = f"Creative Commons {'-'.join(_CC_PARTS[part] for part in _kind.split('-'))} {_version}"
+for _short, _name, _versions in (("GPL", "", "123"), ("LGPL", "Lesser ", ("2.1", "3")), ("LGPL", "Library ", "2"), ("AGPL", "Affero ", "3")):
+    for _version in _versions:
+        _id = f"{_short}-{_version}" + ".0" * ("." not in _version)
+        NOTICES[_id] = f"This work is licensed under the GNU {_name}General Public License, version {_version}."
+        _thing = "library" if _short == "LGPL" else "program"
+        NOTICES[f"{_id} header"] = (
+            f"This {_thing} is free software: you can redistribute it and/or modify it under the terms of the GNU {_name}General Public "
+            f"License as published by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version."
+        )
+NOTICES |= {
+    "BSD-2-Clause": "Licensed under the BSD 2-Clause License.",
+    "BSD-3-Clause": "Licensed under the BSD 3-Clause License.",
+    "BSD": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+    "ISC": "Licensed under the ISC License.",
+    "MPL-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+}
+# What follows the terms, as instructions for use, is often left out.
+NOTICES |= {
+    f"{path.stem} text": path.read_text(encoding="utf-8").split("END OF TERMS AND CONDITIONS")[0]
+    for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
+}
+
 
 def _runs(hashes: np.ndarray) -> np.ndarray:
     """A hash of every run of ``RUN`` words, by its first word."""
@@ -74,6 +117,10 @@ class NoticeIndex:
             raise ValueError(f"more than {MOST_NOTICE_WORDS} words of notices")
         self.words, found = [], []
         hashes = words.hashes()
+        self.variants = set(split_words(pa.array([VARIANT_WORDS]), BY_SYMBOL).hashes().tolist())
+        numbers = {code for code, word in enumerate(words.vocabulary.to_pylist()) if word.isdigit()}
+        names = set(split_words(pa.array([NAME_WORDS]), BY_SYMBOL).hashes().tolist())
+        needed = self.variants | names | {int(hash_) for hash_, code in zip(hashes, words.codes.tolist()) if code in numbers}
         for notice, (start, end) in enumerate(zip(words.starts, words.starts[1:])):
             runs = _runs(hashes[start:end])
             if not len(runs):
@@ -86,6 +133,14 @@ class NoticeIndex:
         for run, notice, at in found:
             self.places[run].append((notice, at))
         self.fingerprints = np.unique(np.array([run for run, _, _ in found], np.uint64))
+        self.telling = [set(own) & needed for own in self.words]
+
+    def fits(self, notice: int, span: list[int]) -> bool:
+        """Whether the words in a text are those of this variant of the license."""
+        if len(self.words[notice]) >= FULL_TEXT_WORDS:
+            return True
+        there = set(span)
+        return self.telling[notice] <= there and there & self.variants <= self.telling[notice]
 
 
 def align(notice: list[int], text: list[int], start: int, band: int) -> tuple[int, int, int]:
@@ -138,10 +193,10 @@ def find_notices(docs: DataFrame, notices: Mapping[str, str] | None = None, leas
             runs = _runs(hashes)
             hits = np.flatnonzero(np.isin(runs, index.fingerprints))
             owners = np.searchsorted(words.starts, hits, side="right") - 1
-            begins: dict[tuple[int, int], set[int]] = defaultdict(set)
+            begins: dict[tuple[int, int], Counter[int]] = defaultdict(Counter)
             for hit, owner in zip(hits.tolist(), owners.tolist()):
                 for notice, at in index.places[int(runs[hit])]:
-                    begins[owner, notice].add(hit - at)
+                    begins[owner, notice][hit - at] += 1
             found = []
             for (owner, notice), starts in begins.items():
                 low, high = int(words.starts[owner]), int(words.starts[owner + 1])
@@ -150,11 +205,13 @@ def find_notices(docs: DataFrame, notices: Mapping[str, str] | None = None, leas
                 for start in sorted(starts):
                     if last is not None and start - last <= band:
                         continue  # the same place, seen through another fingerprint
+                    if size >= FULL_TEXT_WORDS and sum(starts[start + shift] for shift in range(-band, band + 1)) < LEAST_IN_LINE * size:
+                        continue  # a few common phrases
                     last = start
                     left = max(low, start - band)
                     text = hashes[left : min(high, start + size + band)].tolist()
                     count, first, end = align(index.words[notice], text, start - left, band)
-                    if count >= least * size:
+                    if count >= least * size and index.fits(notice, text[first:end]):
                         found.append((owner, count, first - end, left + first - low, left + end - low, notice))
             rows = [(ids[owner], index.names[notice], count / len(index.words[notice]), first, end) for owner, count, _, first, end, notice in _best(found)]
             columns = zip(*rows) if rows else [[]] * len(kind)

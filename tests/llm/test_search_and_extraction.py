@@ -103,6 +103,19 @@ def test_license_notices(spark):
         licenses.find_notices(df, {"short": "two words"})
 
 
+def test_license_variants_and_full_texts(spark):
+    texts = {
+        "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.", "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+        "LGPL-2.1 header": licenses.NOTICES["LGPL-2.1 header"], "GPL-2.0 header": licenses.NOTICES["GPL-2.0 header"],
+        "MPL-2.0": licenses.NOTICES["MPL-2.0"], "CC-BY-NC-3.0 name": "under a Creative Commons Attribution-NonCommercial 3.0 license",
+    }
+    texts |= {name: f"Before. {text} After." for name, text in licenses.NOTICES.items() if name.endswith(" text")}
+    unknown = ["This work is licensed under the GNU General Public License, version 7.", "Licensed under CC BY-SA 9.0.", "Released under the Fish License."]
+    df = spark.createDataFrame(list(enumerate([*texts.values(), *unknown])), "doc_id bigint, text string")
+    assert {(r.doc_id, r.license) for r in licenses.find_notices(df).collect() if r.coverage == 1} == set(enumerate(texts))
+    assert licenses.find_notices(df.where(f"doc_id >= {len(texts)}")).count() == 0
+
+
 def test_alignment_with_changed_missing_and_added_words():
     notice = list(range(10))
     assert licenses.align(notice, [99, 0, 1, 2, 77, 4, 5, 6, 88, 7, 8, 9, 99], 1, 3) == (9, 1, 12)
