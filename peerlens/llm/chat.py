@@ -121,10 +121,24 @@ def canonical_turns(table: DataFrame, conversation: str = "conv_id") -> DataFram
     layouts = matching_layouts(table.schema)
     if not layouts:
         raise ValueError(f"no chat layout fits the fields {sorted(field_paths(table.schema))}")
-    if layouts[0].ordered_by:
-        turn = F.struct(F.col(layouts[0].ordered_by).alias("turn"), layouts[0].turns()[0].alias("said"))
-        grouped = table.groupBy(F.col(conversation).alias("conv_id")).agg(F.array_sort(F.collect_list(turn)).alias("rows"))
-        return grouped.select("conv_id", F.col("rows.said").cast(_TURNS).alias("turns"))
+    others = [layout for layout in layouts if not layout.ordered_by]
+    if layouts[0].ordered_by and others:
+        # A turn may lack its text or number, so rows that fill no other layout are turns if they hold anything of one.
+        some = reduce(lambda x, y: x | y, [F.col(path).isNotNull() for path in layouts[0].paths])
+        is_turn = layouts[0].filled() | some & ~reduce(lambda x, y: x | y, [layout.filled() for layout in others])
+        return _gathered(table.where(is_turn), layouts[0], conversation).union(_in_place(table.where(~is_turn), others, conversation))
+    return _gathered(table, layouts[0], conversation) if layouts[0].ordered_by else _in_place(table, layouts, conversation)
+
+
+def _gathered(table: DataFrame, layout: Layout, conversation: str) -> DataFrame:
+    """Turn rows by conversation."""
+    turn = F.struct(F.col(layout.ordered_by).alias("turn"), layout.turns()[0].alias("said"))
+    grouped = table.groupBy(F.col(conversation).alias("conv_id")).agg(F.array_sort(F.collect_list(turn)).alias("rows"))
+    return grouped.select("conv_id", F.col("rows.said").cast(_TURNS).alias("turns"))
+
+
+def _in_place(table: DataFrame, layouts: list[Layout], conversation: str) -> DataFrame:
+    """Rows that each hold a conversation, by the first of the layouts that they fill."""
     turns = F.coalesce(*[F.when(layout.filled(), layout.turns().cast(_TURNS)) for layout in layouts], F.array().cast(_TURNS))
     return table.select(F.col(conversation).alias("conv_id"), turns.alias("turns"))
 

@@ -54,3 +54,12 @@ def test_layouts(spark, kind, row, turns):
 def test_unknown_layout_is_an_error(spark):
     with pytest.raises(ValueError, match="no chat layout"):
         chat.canonical_turns(spark.range(1).withColumnRenamed("id", "conv_id"))
+
+
+def test_turn_rows_beside_another_layout(spark):
+    # Made-up conversations.
+    rows = [(1, 1, "assistant", "Hello", None), (1, 0, "user", "Hi", None), (1, 2, "user", None, None),
+            (2, None, None, None, [("user", "Why?"), ("assistant", "So.")]), (3, None, None, None, None)]
+    table = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string, messages array<struct<role: string, content: string>>")
+    got = {r.conv_id: [tuple(turn) for turn in r.turns] for r in chat.canonical_turns(table).collect()}
+    assert got == {1: [("user", "Hi"), ("assistant", "Hello"), ("user", "")], 2: [("user", "Why?"), ("assistant", "So.")], 3: []}
