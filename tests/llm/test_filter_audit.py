@@ -61,7 +61,7 @@ def test_report_of_small_documents(spark, tmp_path):
     rows = [  # id, text, source, failed letters
         (1, long, "a", ""), (2, long, "a", "E"), (2, long, None, "E"), (1, long, "b", ""), (3, long + " |", "a", "D"),
         (4, "one " * 300, "a", "B"), (5, long.replace("w", "W"), "b", "C"), (6, "", "a", "A"), (7, None, "", "AE"), (None, "", "b", "A"),
-        (8, "A A A A *", None, "ABCD"), (9, "A A A A *", "b", "ABCDE"), (10, "語 " * 150 + long, "a", "B"), (11, " ".join("abcdef"), "b", "A"),
+        (8, "A A A A *", None, "ABCD"), (9, "A A A A *", "b", "ABCDE"), (10, "語 " * 300 + long, "a", "B"), (11, " ".join("abcdef"), "b", "A"),
     ]
     labels = [(2, 1, 0), (2, 0, 0), (4, 1, None), (5, 0, 1), (8, None, 1), (9, 1, 1), (None, 1, 1), (77, 1, 1)]
     spark.createDataFrame([(i, t, s, 0, "x") for i, t, s, _ in rows], "doc_id bigint, text string, source string, failed int, part string").write.parquet(f"{tmp_path}/documents.parquet")
