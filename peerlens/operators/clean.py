@@ -234,7 +234,7 @@ def typed_competitor_lines(raw: DataFrame, on_error: str = "fail",
     seconds = duration_seconds_checked("duration") if strict else duration_seconds_or_null("duration")
     typed = {c: cast(c, kind) for c, kind in TYPED_KINDS.items()}
     typed["duration_seconds"] = seconds
-    typed |= {c: blank_to_null(c) for c in ("channel_id", "channel_title")}
+    typed |= {c: blank_to_null(c) for c in ("channel_id", "channel_title", "strategy_segment")}
     cols = [c for c in CLEAN_COMPETITOR_COLUMNS if keep is None or c in keep]
     return lines.select(
         *[typed[c].alias(c) if c in typed else F.col(c) for c in cols],

@@ -50,15 +50,18 @@ def segment_rule(rules: KeywordRules, segments: tuple[str, ...] = COMPARED_SEGME
     return F.coalesce(reduce(lambda a, b: a | b, terms), F.lit(False))
 
 
+def ruled_segments(rules: KeywordRules, segments: tuple[str, ...] = COMPARED_SEGMENTS) -> list[str]:
+    """The segments that have attribute keywords; only their rows can pass a rule."""
+    return [s for s in segments if rules.attributes.get(s)]
+
+
 def match_segment_rules(df: DataFrame, rules: KeywordRules,
                         segments: tuple[str, ...] = COMPARED_SEGMENTS) -> DataFrame:
     """Keep rows that satisfy their own segment's attribute-and-skill rule.
 
     Rows are never relabeled, so a video may pass in one segment and fail in another.
-    The segment test is also stated on its own: it depends only on a grouping key
-    of the clean table's dedup, so Catalyst pushes it below the dedup into the scan.
     """
-    ruled = [s for s in segments if rules.attributes.get(s)]
+    ruled = ruled_segments(rules, segments)
     if not ruled:
         return df.where(F.lit(False))
     return df.where(F.col("strategy_segment").isin(*ruled) & segment_rule(rules, tuple(ruled)))

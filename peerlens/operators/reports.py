@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from peerlens.config import MAINSTREAM, OWN_STRATEGY, SELF_SEGMENT, SIMILAR_SCALE_MAX_SUBSCRIBERS, KeywordRules
 from peerlens.functions.text import contains_any, contains_none
 from peerlens.functions.typing import to_iso_timestamp, to_long
+from peerlens.operators.clean import drop_non_records
+from peerlens.operators.clean import drop_non_records
 from peerlens.operators.cohort import classify_video_type, period_of, segment_rule
 from peerlens.operators.marts import SEGMENT_KEYS
 from peerlens.operators.medians import exact_medians
@@ -54,7 +56,7 @@ def view_history(raw: DataFrame) -> DataFrame:
     repeated lines and files change nothing. A video has one row per collection, however
     many lines it has, before its rows are put in order.
     """
-    readings = raw.where(F.col("video_id").isNotNull() & F.col("title").isNotNull()).select(
+    readings = drop_non_records(raw, total_label=None).select(
         "video_id",
         to_iso_timestamp("collected_at", "fail", "collected_at").alias("collected_at"),
         to_long("view_count", "fail", "view_count").alias("view_count"),

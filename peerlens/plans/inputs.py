@@ -8,10 +8,11 @@ columns and pushes filters through the whole chain.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peerlens.config import KeywordRules
 from peerlens.operators.clean import clean_competitor, clean_self_content, clean_self_daily
-from peerlens.operators.cohort import competitor_cohort
+from peerlens.operators.cohort import competitor_cohort, ruled_segments
 from peerlens.operators.marts import latest_subscribers
 from peerlens.sources.tables import read_input
 
@@ -57,9 +58,17 @@ def channel_sizes_of(spark: SparkSession, folder: str) -> DataFrame:
     return clean_competitor(raw_competitor(spark, folder), keep=("video_id", "strategy_segment", "channel_subscriber_count"))
 
 
+def ruled_lines(spark: SparkSession, folder: str, rules: KeywordRules) -> DataFrame:
+    """Landed lines of the segments that have a cohort rule.
+
+    The landed text is tested, before any cleaning, so that the test reaches the scan.
+    """
+    return raw_competitor(spark, folder).where(F.col("strategy_segment").isin(*ruled_segments(rules)))
+
+
 def cohort_of(spark: SparkSession, folder: str, rules: KeywordRules | None = None) -> DataFrame:
     rules = rules or keyword_rules(spark, folder)
-    return competitor_cohort(clean_competitor_of(spark, folder), rules)
+    return competitor_cohort(clean_competitor(ruled_lines(spark, folder, rules)), rules)
 
 
 # Clean columns that the segment marts and the comparison read.
@@ -72,7 +81,7 @@ MART_COLUMNS = (
 def mart_cohort_of(spark: SparkSession, folder: str, rules: KeywordRules | None = None) -> DataFrame:
     """The cohort with only the columns the marts read, so the dedup shuffle is narrower."""
     rules = rules or keyword_rules(spark, folder)
-    narrow = clean_competitor(raw_competitor(spark, folder), keep=MART_COLUMNS)
+    narrow = clean_competitor(ruled_lines(spark, folder, rules), keep=MART_COLUMNS)
     return competitor_cohort(narrow, rules)
 
 

@@ -15,9 +15,19 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "batch_id"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
     """Write ``df`` as batch ``batch_id`` of ``table``, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
+    df.write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}", partitionBy=partition_by)
+
+
+def read_batch(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+    """One batch of ``table``, found without listing the others; None if it was not written."""
+    try:
+        return spark.read.parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return None
+        raise
 
 
 def read_batches(spark: SparkSession, table: str, before: int | None = None,

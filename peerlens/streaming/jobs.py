@@ -5,25 +5,34 @@ from arriving stored responses.
 Every job reads its landing folder as a file stream with
 ``trigger(availableNow=True)``: one run processes all files not yet recorded in
 its checkpoint and stops, and a run that is stopped part-way resumes from the
-checkpoint without losing or repeating a file. State that must outlive a batch
-(ids already emitted, keys already counted, the current snapshot) is kept in
-written tables under the job's folder, never in driver memory.
+checkpoint without losing or repeating a file. No batch scans what earlier ones
+wrote: which videos have been seen is kept in the stream's own state store, running
+totals are carried from batch to batch, and the snapshot rewrites only the buckets
+that a batch changes.
+
+The state store holds the first line of every video. Beyond some millions of videos,
+set ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider, which
+keeps state on disk, and choose ``spark.sql.shuffle.partitions`` before the first run,
+since it stays fixed for a checkpoint.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens.config import KeywordRules
-from peerlens.operators import clean, cohort, dedup, feed, marts
+from peerlens.functions.typing import blank_to_null
+from peerlens.operators import clean, cohort, feed, marts
 from peerlens.operators.dedup import keep_extreme
 from peerlens.schemas import CLEAN_COMPETITOR_COLUMNS, FEED_COLUMNS, RAW_COMPETITOR_COLUMNS, feed_schema_ddl
 from peerlens.plans import competitor as _competitor_sql
 from peerlens.plans import own_channel as _own_channel_sql
 from peerlens.plans import responses as _responses_sql
 from peerlens.sources import responses
-from peerlens.streaming.batches import BATCH_COLUMN, read_batches, run_available, write_batch
+from peerlens.streaming import merge_table
+from peerlens.streaming.batches import BATCH_COLUMN, read_batch, read_batches, run_available, write_batch
 from peerlens.streaming.sources import (
     RESPONSE_SCHEMA,
     SELF_DAILY_SCHEMA,
@@ -47,24 +56,29 @@ def ingest_incremental(spark: SparkSession, landing: str, target: str, checkpoin
     return spark.read.parquet(target).select(*RAW_COMPETITOR_COLUMNS)
 
 
+def new_first_lines(lines: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The stream's first line of each key, in the batch that brings the key, and never again.
+
+    The state store keeps each key's earliest line with the times of the first and the latest
+    batch that had it; they are equal only in the batch that brings the key. Spark logs a
+    batch's time before running it, so a batch repeated after a failure gives the same lines.
+    """
+    columns = [*ARRIVAL, *[c for c in lines.columns if c not in (*ARRIVAL, *keys)]]
+    timed = lines.select(*keys, F.struct(*columns).alias("line"), F.current_timestamp().alias("at"))
+    known = timed.groupBy(*keys).agg(F.min("line").alias("line"), F.min("at").alias("first"), F.max("at").alias("latest"))
+    return known.where("first = latest").select(*keys, "line.*").select(*lines.columns)
+
+
 def stream_first_seen(spark: SparkSession, landing: str, target: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Emit each video's first landed line once, as files arrive in arrival order.
 
-    Per batch: the earliest line of each video within the batch, minus videos
-    already emitted by earlier batches (read back from the target), is appended
-    as that batch's output.
+    Each batch appends the lines of videos that no earlier batch had.
     """
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        firsts = dedup.dedup_first_seen(batch.select(*RAW_COMPETITOR_COLUMNS))
-        seen = read_batches(spark, target, before=batch_id)
-        if seen is not None:
-            firsts = firsts.join(seen.select("video_id"), "video_id", "left_anti")
-        write_batch(firsts.select(*RAW_COMPETITOR_COLUMNS), target, batch_id)
-
-    stream = feed_file_stream(spark, landing, max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(emit), checkpoint)
+    lines = feed_file_stream(spark, landing, max_files_per_trigger).select(*RAW_COMPETITOR_COLUMNS)
+    firsts = new_first_lines(lines.where(F.col("video_id").isNotNull()), ("video_id",))
+    emit = lambda batch, batch_id: write_batch(batch, target, batch_id)
+    run_available(firsts.writeStream.outputMode("update").foreachBatch(emit), checkpoint)
     out = read_batches(spark, target)
     return _empty_raw(spark) if out is None else out.select(*RAW_COMPETITOR_COLUMNS)
 
@@ -73,38 +87,26 @@ def stream_segment_stats(spark: SparkSession, landing: str, work: str, checkpoin
                          rules: KeywordRules, max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the competitor segment mart while feed files land.
 
-    A key (video, segment) counts once, with its earliest record line (lines
-    without an id or title never count): each batch keeps the first line of keys
-    not counted before, stores those lines as the counted keys, runs the cohort
-    selection on them, and stores the group sums and counts. The mart is
-    the exact mean of the accumulated sums, rewritten after every batch.
+    A key (video, segment) counts once, with its earliest record line (lines without an id or
+    title never count). Each batch runs the cohort selection on the first lines of new keys,
+    adds their sums and counts to the totals of the batch before, and rewrites the mart.
     """
-    keys_table, acc_table, mart_table = f"{work}/keys", f"{work}/accumulators", f"{work}/mart"
+    totals, mart_table = f"{work}/totals", f"{work}/mart"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        records = clean.drop_non_records(batch.select(*RAW_COMPETITOR_COLUMNS), total_label=None)
-        firsts = dedup.dedup_per_segment(records)
-        counted = read_batches(spark, keys_table, before=batch_id)
-        if counted is not None:
-            firsts = firsts.join(
-                counted.select("video_id", "strategy_segment"), ["video_id", "strategy_segment"], "left_anti"
-            )
-        # The counted keys are stored with their first line, and the cohort reads
-        # that stored batch back, so the batch's dedup runs once.
-        write_batch(firsts, keys_table, batch_id)
-        stored = spark.read.parquet(f"{keys_table}/{BATCH_COLUMN}={batch_id}")
-        chosen = cohort.competitor_cohort(clean.clean_competitor(stored), rules)
-        write_batch(marts.segment_accumulators(chosen), acc_table, batch_id)
-        total = marts.merge_accumulators(read_batches(spark, acc_table, upto=batch_id).drop(BATCH_COLUMN))
-        marts.segment_from_accumulators(total).write.mode("overwrite").parquet(mart_table)
+        chosen = cohort.competitor_cohort(clean.clean_competitor(batch), rules)
+        added, before = marts.segment_accumulators(chosen), read_batch(spark, totals, batch_id - 1)
+        write_batch(marts.merge_accumulators(added if before is None else before.unionByName(added)), totals, batch_id)
+        marts.segment_from_accumulators(read_batch(spark, totals, batch_id)).write.mode("overwrite").parquet(mart_table)
 
-    stream = feed_file_stream(spark, landing, max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(update), checkpoint)
-    acc = read_batches(spark, acc_table)
-    if acc is None:
-        return marts.competitor_segment(cohort.competitor_cohort(
-            clean.clean_competitor(_empty_raw(spark)), rules))
-    return marts.segment_from_accumulators(marts.merge_accumulators(acc.drop(BATCH_COLUMN)))
+    lines = feed_file_stream(spark, landing, max_files_per_trigger).select(*RAW_COMPETITOR_COLUMNS)
+    records = clean.drop_non_records(lines, total_label=None).withColumn("strategy_segment", blank_to_null("strategy_segment"))
+    firsts = new_first_lines(records, ("video_id", "strategy_segment"))
+    run_available(firsts.writeStream.outputMode("update").foreachBatch(update), checkpoint)
+    try:
+        return spark.read.parquet(mart_table)
+    except AnalysisException:  # no file has landed yet
+        return marts.competitor_segment(cohort.competitor_cohort(clean.clean_competitor(_empty_raw(spark)), rules))
 
 
 def stream_self_weekly(spark: SparkSession, landing: str, target: str, checkpoint: str,
@@ -127,36 +129,23 @@ def stream_self_weekly(spark: SparkSession, landing: str, target: str, checkpoin
 
 
 def upsert_competitor_snapshot(spark: SparkSession, landing: str, work: str, checkpoint: str,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None, buckets: int = merge_table.BUCKETS) -> DataFrame:
     """Merge landed files into a snapshot keyed by (video, segment), newest collection winning.
 
-    Each batch's typed lines are merged with the previous snapshot version: the
-    greatest ``collected_at`` wins and equal times go to the later line in
-    arrival order, so incoming lines replace stored ones at equal times and a
-    repeated batch changes nothing. Each batch writes a new snapshot version;
-    the stream's checkpoint records the merged files.
+    The greatest ``collected_at`` wins and equal times go to the later line in arrival order,
+    so incoming lines replace stored ones at equal times and a repeated batch changes nothing.
+    A batch rewrites only the buckets of the snapshot that its videos fall into.
     """
-    versions = f"{work}/versions"
-    order = ["collected_at", *ARRIVAL]
-    keys = ["video_id", "strategy_segment"]
+    snapshot = f"{work}/snapshot"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         incoming = clean.typed_competitor_lines(batch.select(*RAW_COMPETITOR_COLUMNS))
-        incoming = keep_extreme(incoming, keys, order, latest=True)
-        previous = read_batches(spark, versions, before=batch_id)
-        if previous is not None:
-            newest = previous.agg(F.max(BATCH_COLUMN)).scalar()
-            last = previous.where(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
-            incoming = keep_extreme(last.unionByName(incoming), keys, order, latest=True)
-        write_batch(incoming, versions, batch_id)
+        merge_table.merge_rows(snapshot, batch_id, incoming, ["video_id", "strategy_segment"], ["collected_at", *ARRIVAL], buckets)
 
     stream = feed_file_stream(spark, landing, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(merge), checkpoint)
-    out = read_batches(spark, versions)
-    if out is None:
-        return clean.latest_snapshot(_empty_raw(spark))
-    newest = out.agg(F.max(BATCH_COLUMN)).scalar()
-    return out.where(F.col(BATCH_COLUMN) == newest).select(*CLEAN_COMPETITOR_COLUMNS)
+    merged = merge_table.merged_rows(spark, snapshot)
+    return clean.latest_snapshot(_empty_raw(spark)) if merged is None else merged.select(*CLEAN_COMPETITOR_COLUMNS)
 
 
 def stream_feed_from_responses(spark: SparkSession, search_landing: str, video_landing: str,

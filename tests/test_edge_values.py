@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from peerlens.config import KeywordRules
 from peerlens.functions.durations import iso_duration_seconds
 from peerlens.functions.typing import is_valid
-from peerlens.operators import clean
+from peerlens.operators import clean, reports
 from peerlens.schemas import RAW_COMPETITOR_COLUMNS
 from peerlens.sources import csv, responses
 from peerlens.streaming import sources
@@ -32,6 +32,19 @@ def test_clean_competitor_keeps_every_titled_line(spark):
     assert clean.drop_non_records(raw).count() == 0
 
 
+def test_empty_segment_id_and_title(spark):
+    def line(video, title, segment, views, number):
+        return (video, title, "2024-01-01", "UC1", "c", "1", views, "3", "4", "PT5S", segment, f"2026-03-0{number}T00:00:00", "f", number)
+
+    rows = [line("a", "t", "", "10", 1), line("a", "t", None, "20", 2), line("", "t", "mainstream", "30", 3), line("b", "", "mainstream", "40", 4), line("b", " ", "mainstream", "50", 5)]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COMPETITOR_COLUMNS[:-1]) + ", line_no bigint")
+    values = lambda df: sorted((r.video_id, r.strategy_segment or "-", r.view_count) for r in df.collect())
+    assert values(clean.clean_competitor(raw)) == [("a", "-", 10), ("b", "mainstream", 50)]
+    assert values(clean.latest_snapshot(raw)) == [("a", "-", 20), ("b", "mainstream", 50)]
+    history = reports.view_history(raw).orderBy("video_id", "collected_at").collect()
+    assert [(r.video_id, r.view_count, r.views_gained, r.views_per_day) for r in history] == [("a", 10, None, None), ("a", 20, 10, 10.0), ("b", 50, None, None)]
+
+
 def test_cut_off_page_does_not_finish_a_search(spark):
     bodies = ['{"items": []}', '{"nextPageToken": "x", "items": []}', '{"items": [{"id": {"vid', '{"nextPageToken": "x", "ite']
     pages = spark.createDataFrame([(f"k{i}", i, 1, body) for i, body in enumerate(bodies)], "work_key string, work_seq bigint, page_no int, body string")

@@ -169,3 +169,47 @@ def test_snapshot_replayed_batch_changes_nothing(spark, work):
     _forget_last_commit(checkpoint)
     again = rows(jobs.upsert_competitor_snapshot(spark, f"{work}/landing", snap, checkpoint, 1))
     assert again == first
+
+
+def test_seen_videos_are_kept_in_the_checkpoint_not_in_the_output(spark, work):
+    landing, lines = Landing(f"{work}/landing"), feed_lines()
+    landing.land("feed-001.csv", lines[0:4])
+    first = jobs.stream_first_seen(spark, landing.root, f"{work}/out", f"{work}/cp")
+    landing.land("feed-002.csv", lines[0:4] + lines[4:])
+    later = jobs.stream_first_seen(spark, landing.root, f"{work}/other", f"{work}/cp")
+    assert {r.video_id for r in first.collect()} == {"v1", "v2", "v3", "v4"}
+    assert {r.video_id for r in later.collect()} == {"v5", "v6", "v7", "v8", "v9", "v10"}
+
+
+def test_segment_stats_replayed_batch_counts_once(spark, work):
+    landed_files(work)
+    rules = KeywordRules.from_table(fx.rules_table(spark))
+    run = lambda: rows(jobs.stream_segment_stats(spark, f"{work}/landing", f"{work}/mart", f"{work}/cp", rules, 1))
+    first = run()
+    _forget_last_commit(f"{work}/cp")
+    assert run() == first
+
+
+def test_weekly_totals_replayed_batch_counts_once(spark, work):
+    fx.raw_daily(spark).repartition(3).write.parquet(f"{work}/daily")
+    run = lambda: rows(jobs.stream_self_weekly(spark, f"{work}/daily", f"{work}/weekly", f"{work}/cp", 1))
+    first = run()
+    _forget_last_commit(f"{work}/cp")
+    assert run() == first == rows(marts.self_weekly(clean.clean_self_daily(fx.raw_daily(spark))))
+
+
+def test_snapshot_rewrites_only_touched_buckets(spark, work):
+    landing, lines = Landing(f"{work}/landing"), feed_lines()
+    landing.land("feed-001.csv", lines)
+    run = lambda: jobs.upsert_competitor_snapshot(spark, landing.root, f"{work}/snap", f"{work}/cp", buckets=16)
+    versions = lambda: sorted(os.path.relpath(folder, f"{work}/snap/snapshot/rows") for folder, _, names in os.walk(f"{work}/snap/snapshot/rows")
+                              if any(n.endswith(".parquet") for n in names))
+    assert run().count() == 11
+    before = versions()
+    changed = list(lines[0])
+    changed[6], changed[11] = "123456", "2026-04-01T00:00:00"
+    landing.land("feed-002.csv", [tuple(changed)])
+    after = run()
+    assert {(r.video_id, r.view_count) for r in after.where("strategy_segment = 'own_strategy' and video_id in ('v1', 'v2')").collect()} == {("v1", 123456), ("v2", 2001)}
+    assert after.count() == 11 and len(before) > 4
+    assert set(before) < set(versions()) and len(versions()) == len(before) + 1
