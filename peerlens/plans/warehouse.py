@@ -13,15 +13,16 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from peerlens.config import KeywordRules
+from peerlens.config import FOOTAGE_SEARCH, KeywordRules
 from peerlens.operators import clean, cohort, marts, quality
 from peerlens.plans import inputs
 from peerlens.plans.sql_parts import (
     with_relations as _with,
 )
 from peerlens.schemas import RAW_COMPETITOR_COLUMNS, SELF_CONTENT_COLUMNS, SELF_DAILY_COLUMNS, TABLE_KEYS
-from peerlens.sources.catalog import refresh_table
+from peerlens.sources.catalog import Version, publish_table, refresh_table, stage_table
 from peerlens.sources.csv import load_raw_csv
 
 log = logging.getLogger(__name__)
@@ -33,13 +34,12 @@ WAREHOUSE_TABLES = (
 )
 
 
-def _key_check(name: str):
-    keys = TABLE_KEYS[name]
-
-    def check(staged: DataFrame) -> None:
-        quality.assert_valid_keys(name, staged, keys)
-
-    return check
+def staged_version(name: str, df: DataFrame, root: str | None) -> Version:
+    """``df`` written as a version of table ``name``; a clean or mart table with a NULL or repeated key is refused."""
+    version = stage_table(df, name, root)
+    if name in TABLE_KEYS:
+        quality.assert_valid_keys(name, df.sparkSession.read.parquet(version.location), TABLE_KEYS[name])
+    return version
 
 
 def refresh_warehouse_tables(
@@ -52,33 +52,33 @@ def refresh_warehouse_tables(
 ) -> DataFrame:
     """Rebuild all nine tables from the feeds and return ``(table_name, row_count)``.
 
-    A rerun over the same inputs replaces every table with identical content.
+    A rerun over the same inputs replaces every table with identical content. The rows are
+    counted while they are written.
     """
     rules = KeywordRules.from_table(rules_table)
-    published: dict[str, DataFrame] = {}
+    rows: dict[str, int] = {}
 
-    def publish(name: str, df: DataFrame, checked: bool) -> DataFrame:
-        table = refresh_table(df, name, root, _key_check(name) if checked else None)
-        published[name] = table
-        return table
+    def publish(name: str, df: DataFrame) -> DataFrame:
+        version = staged_version(name, df, root)
+        rows[name] = version.rows
+        return publish_table(spark, name, version.location)
 
-    daily = publish("raw.self_daily", raw_daily, False)
-    content = publish("raw.self_content", raw_content, False)
-    competitor = publish("raw.competitor", raw_competitor.select(*RAW_COMPETITOR_COLUMNS), False)
+    daily = publish("raw.self_daily", raw_daily)
+    content = publish("raw.self_content", raw_content)
+    competitor = publish("raw.competitor", raw_competitor.select(*RAW_COMPETITOR_COLUMNS))
 
-    clean_daily = publish("clean.self_daily", clean.clean_self_daily(daily), True)
-    clean_content = publish("clean.self_content", clean.clean_self_content(content), True)
-    clean_comp = publish("clean.competitor", clean.clean_competitor(competitor), True)
+    clean_daily = publish("clean.self_daily", clean.clean_self_daily(daily))
+    clean_content = publish("clean.self_content", clean.clean_self_content(content))
+    clean_comp = publish("clean.competitor", clean.clean_competitor(competitor))
 
     comparable = cohort.competitor_cohort(clean_comp, rules)
-    publish("mart.self_weekly", marts.self_weekly(clean_daily), True)
-    publish("mart.competitor_segment", marts.competitor_segment(comparable), True)
+    publish("mart.self_weekly", marts.self_weekly(clean_daily))
+    publish("mart.competitor_segment", marts.competitor_segment(comparable))
     publish(
         "mart.strategy_comparison",
         marts.strategy_comparison(comparable, clean_content, marts.latest_subscribers(daily)),
-        True,
     )
-    return quality.row_counts({name: published[name] for name in WAREHOUSE_TABLES})
+    return spark.createDataFrame([(name, rows[name]) for name in WAREHOUSE_TABLES], "table_name string, row_count bigint")
 
 
 def refresh_from_csv(
@@ -115,6 +115,24 @@ def refresh_clean_competitor(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_table(inputs.clean_competitor_of(spark, folder), "clean.competitor")
 
 
+def migrate_legacy_feed(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
+    """Move the stored competitor table ``name`` from the retired layout to the present one.
+
+    The flag column ``has_footage`` goes, and the segment that had its name becomes
+    ``footage_search``; every line and all other values stay. The old version stays published
+    until the new one is complete and has as many lines, and can then be restored. A table
+    in the present layout is left alone.
+    """
+    stored = spark.table(name)
+    if "has_footage" not in stored.columns:
+        return stored
+    segment = F.when(F.col("strategy_segment") == "has_footage", F.lit(FOOTAGE_SEARCH)).otherwise(F.col("strategy_segment"))
+    version = stage_table(stored.withColumn("strategy_segment", segment).select(*RAW_COMPETITOR_COLUMNS), name, root)
+    if version.rows != stored.count():
+        raise RuntimeError(f"{name} changed while it was migrated; its old version stays")
+    return publish_table(spark, name, version.location)
+
+
 def warehouse_views(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The nine warehouse tables as unpublished DataFrames over the inputs."""
     rules = inputs.keyword_rules(spark, folder)
