@@ -46,8 +46,9 @@ SIMILAR_SCALE_MAX_SUBSCRIBERS = 400
 # Label of the totals line in the own channel's exports.
 TOTALS_LABEL = "合計"
 
-# More rules than this is not configuration any more, and is refused.
-MAX_RULES = 10_000
+# All rules are held by the driver and in every plan that reads them, some 100 bytes each.
+# A larger table is refused.
+MAX_RULES = 1_000_000
 
 ROLES = ("game", "topic", "attribute", "skill", "footage", "exclude", "genre", "period")
 

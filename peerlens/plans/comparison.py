@@ -31,7 +31,7 @@ def comparison_from_cohort(spark: SparkSession, folder: str, comparable: DataFra
 
 def strategy_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Own videos against own-strategy and mainstream competitors, per video type."""
-    return comparison_from_cohort(spark, folder, inputs.mart_cohort_of(spark, folder))
+    return comparison_from_cohort(spark, folder, inputs.cohort_measures_of(spark, folder))
 
 
 def comparison_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +50,7 @@ def stack_segments(spark: SparkSession, folder: str) -> DataFrame:
     """The competitor and own halves of the comparison, stacked."""
     rules = inputs.keyword_rules(spark, folder)
     own = marts.own_audience(inputs.latest_subscribers_of(spark, folder))
-    competitor_rows = marts.competitor_comparison(inputs.mart_cohort_of(spark, folder, rules), own)
+    competitor_rows = marts.competitor_comparison(inputs.cohort_measures_of(spark, folder, rules), own)
     self_rows = marts.self_summary(inputs.clean_self_content_of(spark, folder), own)
     return marts.stack_segments(competitor_rows, self_rows)
 
@@ -63,13 +63,13 @@ def self_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_own_audience(spark: SparkSession, folder: str) -> DataFrame:
     """Competitor segment rows with the own channel's latest subscriber count."""
-    stats = marts.competitor_segment(inputs.mart_cohort_of(spark, folder))
+    stats = marts.competitor_segment(inputs.cohort_measures_of(spark, folder))
     return marts.attach_own_audience(stats, inputs.latest_subscribers_of(spark, folder))
 
 
 def normalize_by_audience(spark: SparkSession, folder: str) -> DataFrame:
     """Regular competitor mean views scaled to the own channel's audience."""
-    stats = marts.competitor_segment(inputs.mart_cohort_of(spark, folder))
+    stats = marts.competitor_segment(inputs.cohort_measures_of(spark, folder))
     return marts.normalize_by_audience(stats, inputs.latest_subscribers_of(spark, folder))
 
 

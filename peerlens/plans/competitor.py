@@ -75,12 +75,12 @@ def competitor_cohort(spark: SparkSession, folder: str) -> DataFrame:
 
 def competitor_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and exact means per segment and video type."""
-    return marts.competitor_segment(inputs.mart_cohort_of(spark, folder))
+    return marts.competitor_segment(inputs.cohort_measures_of(spark, folder))
 
 
 def similar_scale_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Mean views and counts over channels of at most 400 subscribers."""
-    return marts.similar_scale_stats(inputs.mart_cohort_of(spark, folder))
+    return marts.similar_scale_stats(inputs.cohort_measures_of(spark, folder))
 
 
 def attach_peer_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +88,7 @@ def attach_peer_stats(spark: SparkSession, folder: str) -> DataFrame:
 
     Both figures come from one aggregate over the cohort rather than a join of two.
     """
-    stats = marts.segment_peer_stats(inputs.mart_cohort_of(spark, folder))
+    stats = marts.segment_peer_stats(inputs.cohort_measures_of(spark, folder))
     return stats.select(
         "strategy_segment", "video_type", "avg_view_count", "video_count",
         "similar_scale_avg_view_count", "similar_scale_video_count",
@@ -110,7 +110,8 @@ def genre_subset_stats(spark: SparkSession, folder: str) -> DataFrame:
 def keyword_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of clean competitor titles naming a footage keyword."""
     rules = inputs.keyword_rules(spark, folder)
-    return analysis.keyword_hit_rate(inputs.clean_competitor_of(spark, folder), rules.footage_keywords())
+    titles = clean.clean_competitor(inputs.raw_competitor(spark, folder), keep=("video_id", "strategy_segment", "title"))
+    return analysis.keyword_hit_rate(titles, rules.footage_keywords())
 
 
 def audience_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +131,7 @@ def approx_distinct_channels(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_size_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Segment video counts with a column per video type."""
-    return analysis.segment_size_pivot(marts.competitor_segment(inputs.mart_cohort_of(spark, folder)))
+    return analysis.segment_size_pivot(marts.competitor_segment(inputs.cohort_measures_of(spark, folder)))
 
 
 def assign_period(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens.config import KeywordRules
-from peerlens.operators.clean import clean_competitor, clean_self_content, clean_self_daily
-from peerlens.operators.cohort import competitor_cohort, ruled_segments
+from peerlens.functions.text import contains_none
+from peerlens.operators.clean import (
+    ARRIVAL_ORDER,
+    clean_competitor,
+    clean_self_content,
+    clean_self_daily,
+    typed_competitor_lines,
+)
+from peerlens.operators.cohort import classify_video_type, competitor_cohort, ruled_segments, segment_rule
+from peerlens.operators.dedup import dedup_per_segment
 from peerlens.operators.marts import latest_subscribers
 from peerlens.sources.tables import read_input
 
@@ -71,7 +79,7 @@ def cohort_of(spark: SparkSession, folder: str, rules: KeywordRules | None = Non
     return competitor_cohort(clean_competitor(ruled_lines(spark, folder, rules)), rules)
 
 
-# Clean columns that the segment marts and the comparison read.
+# Clean columns that jobs over single cohort videos read.
 MART_COLUMNS = (
     "video_id", "title", "published_at", "channel_id", "channel_subscriber_count", "view_count",
     "like_count", "comment_count", "duration_seconds", "strategy_segment",
@@ -85,6 +93,23 @@ def mart_cohort_of(spark: SparkSession, folder: str, rules: KeywordRules | None
     return competitor_cohort(narrow, rules)
 
 
+# What the segment marts and the comparison measure.
+MEASURES = (
+    "video_id", "channel_subscriber_count", "view_count", "like_count", "comment_count", "duration_seconds", "strategy_segment",
+)
+
+
+def cohort_measures_of(spark: SparkSession, folder: str, rules: KeywordRules | None = None) -> DataFrame:
+    """The measures of the cohort's videos.
+
+    Every line's title is judged before the dedup, which then carries the verdict and not the title.
+    """
+    rules = rules or keyword_rules(spark, folder)
+    lines = typed_competitor_lines(ruled_lines(spark, folder, rules), keep=(*MEASURES, "title"))
+    judged = lines.select(*MEASURES, *ARRIVAL_ORDER, (contains_none("title", rules.exclude) & segment_rule(rules)).alias("comparable"))
+    return classify_video_type(dedup_per_segment(judged, ARRIVAL_ORDER).where("comparable").select(*MEASURES))
+
+
 def clean_self_daily_of(spark: SparkSession, folder: str) -> DataFrame:
     return clean_self_daily(raw_self_daily(spark, folder))
 

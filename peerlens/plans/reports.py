@@ -28,7 +28,7 @@ def search_yield(spark: SparkSession, folder: str) -> DataFrame:
 
 def self_video_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Own videos by views within their type, against small competitors' means."""
-    peers = marts.similar_scale_stats(inputs.mart_cohort_of(spark, folder))
+    peers = marts.similar_scale_stats(inputs.cohort_measures_of(spark, folder))
     return reports.own_video_ranking(inputs.clean_self_content_of(spark, folder), peers)
 
 
