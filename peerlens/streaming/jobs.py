@@ -41,6 +41,8 @@ from peerlens.streaming.sources import (
 )
 
 ARRIVAL = ("source_file", "line_no")
+# Stored response pages lie in one folder per this many searches.
+SEARCHES_PER_RANGE = 1000
 
 
 def ingest_incremental(spark: SparkSession, landing: str, target: str, checkpoint: str,
@@ -154,9 +156,10 @@ def stream_feed_from_responses(spark: SparkSession, search_landing: str, video_l
     """Build the competitor feed while stored response pages arrive.
 
     The three response streams are unioned with a ``kind`` tag. Each batch stores
-    its pages, and recomputes the hits of every search it touched from all pages
-    of that search stored so far; a search contributes once it is finished, and
-    its rows are refreshed when more of its look-ups arrive. The feed is the
+    its pages by ranges of ``work_seq``, and recomputes the hits of every search it
+    touched from all pages of that search stored so far, reading no other range; a
+    search contributes once it is finished, and its rows are refreshed when more of
+    its look-ups arrive. The feed is the
     newest computation of each search, reduced to the earliest hit per video.
     Identical pages stored twice count once.
     """
@@ -172,10 +175,16 @@ def stream_feed_from_responses(spark: SparkSession, search_landing: str, video_l
     )
 
     def recompute(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, pages_table, batch_id)
+        ranged = batch.withColumn("searches", F.floor(F.col("work_seq") / SEARCHES_PER_RANGE))
+        write_batch(ranged, pages_table, batch_id, partition_by="searches")
         # Read the stored batch back rather than the source files a second time.
-        touched = spark.read.parquet(f"{pages_table}/{BATCH_COLUMN}={batch_id}").select("work_seq").distinct()
-        stored = read_batches(spark, pages_table, upto=batch_id).join(touched, "work_seq", "left_semi")
+        touched = read_batch(spark, pages_table, batch_id)
+        ranges = [r.searches for r in touched.select("searches").distinct().collect()]
+        if not ranges:
+            return
+        paths = [f"{pages_table}/{BATCH_COLUMN}=*/searches={r}" for r in ranges]
+        stored = spark.read.option("basePath", pages_table).parquet(*paths).where(F.col(BATCH_COLUMN) <= batch_id)
+        stored = stored.join(touched.select("work_seq").distinct(), "work_seq", "left_semi").drop("searches")
         by_kind = {k: stored.where(F.col("kind") == F.lit(k)).drop("kind", BATCH_COLUMN)
                    for k in ("search", "videos", "channels")}
         rows = feed.competitor_feed(

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import csv as pycsv
 import io
+import json
 import os
 import uuid
 
@@ -213,3 +214,33 @@ def test_snapshot_rewrites_only_touched_buckets(spark, work):
     assert {(r.video_id, r.view_count) for r in after.where("strategy_segment = 'own_strategy' and video_id in ('v1', 'v2')").collect()} == {("v1", 123456), ("v2", 2001)}
     assert after.count() == 11 and len(before) > 4
     assert set(before) < set(versions()) and len(versions()) == len(before) + 1
+
+
+def test_feed_from_responses_reads_only_touched_ranges(spark, work):
+    schema = "work_key string, work_seq bigint, page_no int, strategy_segment string, collected_at string, body string"
+    kinds = ("search", "videos", "channels")
+
+    def land(seq: int) -> None:
+        video = {"id": {"videoId": f"v{seq}"}, "snippet": {"channelId": "c", "title": "Orbit", "publishedAt": "2026-01-01T00:00:00Z"}}
+        items = {"search": [video], "videos": [{"id": f"v{seq}", "statistics": {"viewCount": "7"}, "contentDetails": {"duration": "PT5S"}}],
+                 "channels": [{"id": "c", "statistics": {"subscriberCount": "3"}}]}
+        for kind in kinds:
+            row = (f"mainstream|q|{seq}", seq, 1, "mainstream", "2026-03-01T00:00:00", json.dumps({"items": items[kind]}))
+            spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{work}/{kind}")
+
+    def run():
+        out = jobs.stream_feed_from_responses(spark, *[f"{work}/{kind}" for kind in kinds], f"{work}/feed", f"{work}/cp", ("Orbit",), 1)
+        return sorted((r.video_id, r.view_count, r.channel_subscriber_count) for r in out.collect())
+
+    land(1)
+    assert run() == [("v1", 7, 3)]
+    _forget_last_commit(f"{work}/cp")
+    assert run() == [("v1", 7, 3)]
+    # A page file that cannot be read lies in the first search's range; made up for this test.
+    with open(f"{work}/feed/pages/batch_id=0/searches=0/part-broken.parquet", "w") as file:
+        file.write("not a table")
+    land(5 * jobs.SEARCHES_PER_RANGE)
+    assert run() == [("v1", 7, 3), ("v5000", 7, 3)]
+    land(2)
+    with pytest.raises(Exception):
+        run()
