@@ -8,8 +8,8 @@ not words, so a frequent word never gathers in one task, and no step shuffles te
 
 Words are runs of ASCII letters (lower-cased), digits and non-ASCII characters.
 
-Defined results: a null or empty text has no words and no hits. Repeated documents are
-each reported. Repeated items count once, by id; an item with a null id marks words but
+Defined results: a null or empty text has no words and no hits. Repeated documents, and
+those without an id, are each reported. Repeated items count once, by id; an item with a null id marks words but
 is not listed. An empty benchmark leaves every document clean. Other columns play no part.
 """
 
@@ -31,14 +31,16 @@ WINDOW_WORDS = 10
 #: Text of one index segment, and words of one block of benchmark items (held in memory by a task).
 SEGMENT_BYTES = 4 << 20
 BLOCK_WORDS = 500_000
+#: Postings with which a search step starts, and those of its last phrase.
+STEP_POSTINGS = 1 << 20
 
 _INDEX = pa.schema([
-    ("doc_ids", pa.binary()), ("starts", pa.binary()), ("terms", pa.list_(pa.string())),
+    ("doc_ids", pa.list_(pa.int64())), ("starts", pa.binary()), ("terms", pa.list_(pa.string())),
     ("bounds", pa.binary()), ("postings", pa.binary()), ("hits", pa.binary()),
     ("found_docs", pa.list_(pa.int64())), ("found_items", pa.list_(pa.int64())),
 ])
 _INDEX_SQL = (
-    "doc_ids binary, starts binary, terms array<string>, bounds binary, postings binary, hits binary, "
+    "doc_ids array<bigint>, starts binary, terms array<string>, bounds binary, postings binary, hits binary, "
     "found_docs array<bigint>, found_items array<bigint>"
 )
 
@@ -51,14 +53,12 @@ def build_index(docs: DataFrame) -> DataFrame:
             words = split_words(batch.column("text"), BY_SYMBOL)
             order = np.argsort(words.codes, kind="stable").astype(np.int32)
             bounds = np.concatenate([[0], np.cumsum(np.bincount(words.codes, minlength=len(words.vocabulary)))])
-            yield pa.RecordBatch.from_pylist([{
-                "doc_ids": batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64).tobytes(),
-                "starts": words.starts.tobytes(),
-                "terms": None,
-                "bounds": bounds.astype(np.int64).tobytes(),
-                "postings": order.tobytes(),
-                "hits": b"", "found_docs": [], "found_items": [],
-            }], schema=_INDEX).set_column(2, "terms", pa.ListArray.from_arrays([0, len(words.vocabulary)], words.vocabulary.cast(pa.string())))
+            one_list = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+            columns = {
+                "doc_ids": one_list(batch.column("doc_id")), "starts": [words.starts.tobytes()], "terms": one_list(words.vocabulary.cast(pa.string())),
+                "bounds": [bounds.astype(np.int64).tobytes()], "postings": [order.tobytes()], "hits": [b""], "found_docs": [[]], "found_items": [[]],
+            }
+            yield pa.record_batch([columns[field.name] if isinstance(columns[field.name], pa.Array) else pa.array(columns[field.name], field.type) for field in _INDEX], schema=_INDEX)
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(segments, _INDEX_SQL)
 
@@ -69,7 +69,7 @@ class Segment:
     def __init__(self, row: dict[str, pa.Scalar]):
         read = lambda name, kind: np.frombuffer(row[name].as_buffer() or b"", kind)
         self.terms = row["terms"].values
-        self.doc_ids, self.starts, self.bounds = read("doc_ids", np.int64), read("starts", np.int64), read("bounds", np.int64)
+        self.starts, self.bounds = read("starts", np.int64), read("bounds", np.int64)
         self.postings = read("postings", np.int32)
         self.size = len(self.postings)
         hits = read("hits", np.uint8)
@@ -85,13 +85,21 @@ class Segment:
     def doc_of(self, position: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.starts, position, side="right") - 1
 
-    def phrases(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(phrase row, start position) of every exact occurrence; terms is a phrase-by-word matrix, -1 for unknown words."""
+    def phrases(self, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(phrase row, start position) of every exact occurrence; terms is a phrase-by-word matrix, -1 for unknown words.
+
+        Phrases come a few at a time, so that common words never fill the memory.
+        """
         known = np.flatnonzero((terms >= 0).all(axis=1))
         if not len(known) or not self.size:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+            return
         counts = np.diff(self.bounds)[terms[known]]
         rarity = np.argsort(counts, axis=1, kind="stable")
+        steps = np.cumsum(counts.min(axis=1)) // STEP_POSTINGS
+        for part in np.split(np.arange(len(known)), np.flatnonzero(np.diff(steps)) + 1):
+            yield self._occurrences(terms, known[part], rarity[part])
+
+    def _occurrences(self, terms: np.ndarray, known: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         first = terms[known, rarity[:, 0]]
         lengths = self.bounds[first + 1] - self.bounds[first]
         which = np.repeat(np.arange(len(known)), lengths)
@@ -120,16 +128,21 @@ class Segment:
         return begin
 
 
-def _windows(starts: np.ndarray, window: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """By window length: each window's item and first word. An item shorter than a window is one window."""
-    lengths = np.diff(starts)
-    found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+def _windows(codes: np.ndarray, starts: np.ndarray, window: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each window length its distinct windows as word codes, and the items that hold them.
+
+    Window i is in items[bounds[i]:bounds[i + 1]]. An item shorter than a window is one window.
+    """
+    lengths, found = np.diff(starts), []
     for size in np.unique(np.minimum(lengths, window)):
         items = np.flatnonzero(lengths == size if size < window else lengths >= window)
         if size:
             count = lengths[items] - size + 1
             item = np.repeat(items, count)
-            found[int(size)] = item, starts[item] + np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count)
+            first = starts[item] + np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count)
+            distinct, number = np.unique(codes[first[:, None] + np.arange(size)].astype(np.int32), axis=0, return_inverse=True)
+            holders = np.unique(np.stack([number.ravel(), item]), axis=1)
+            found.append((distinct, np.searchsorted(holders[0], np.arange(len(distinct) + 1)), holders[1]))
     return found
 
 
@@ -163,24 +176,28 @@ def find_phrases(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
 
 
 def _search(ids: list[int | None], texts: list[str], window: int):
+    words = split_words(pa.array(texts, pa.string()), BY_SYMBOL)
+    windows, vocabulary = _windows(words.codes, words.starts, window), words.vocabulary.cast(pa.string())
+    named, names = np.array([i is not None for i in ids], bool), np.array([i or 0 for i in ids], np.int64)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = split_words(pa.array(texts, pa.string()), BY_SYMBOL)
-        windows = _windows(words.starts, window)
         for batch in batches:
             for at in range(batch.num_rows):
                 row = {name: batch.column(name)[at] for name in batch.schema.names}
                 segment = Segment(row)
-                known = pc.index_in(words.vocabulary.cast(pa.string()), value_set=segment.terms).fill_null(-1).to_numpy().astype(np.int64)
+                known = pc.index_in(vocabulary, value_set=segment.terms).fill_null(-1).to_numpy().astype(np.int64)
                 docs, found = [np.array(row["found_docs"].as_py(), np.int64)], [np.array(row["found_items"].as_py(), np.int64)]
                 edges = np.zeros(segment.size + 1, np.int32)
-                for size, (item, first) in windows.items():
-                    phrase, begin = segment.phrases(known[words.codes[first[:, None] + np.arange(size)]])
-                    np.add.at(edges, begin, 1)
-                    np.add.at(edges, begin + size, -1)
-                    pairs = np.unique(np.stack([segment.doc_of(begin), item[phrase]]), axis=1)
-                    named = np.array([ids[i] is not None for i in pairs[1]], bool)
-                    docs.append(pairs[0][named])
-                    found.append(np.array([ids[i] for i in pairs[1][named]], np.int64))
+                for codes, bounds, items in windows:
+                    for phrase, begin in segment.phrases(known[codes]):
+                        np.add.at(edges, begin, 1)
+                        np.add.at(edges, begin + codes.shape[1], -1)
+                        doc, phrase = np.unique(np.stack([segment.doc_of(begin), phrase]), axis=1)
+                        counts = bounds[phrase + 1] - bounds[phrase]
+                        held = items[np.repeat(bounds[phrase + 1] - np.cumsum(counts), counts) + np.arange(counts.sum())]
+                        pairs = np.unique(np.stack([np.repeat(doc, counts), held])[:, named[held]], axis=1)
+                        docs.append(pairs[0])
+                        found.append(names[pairs[1]])
                 segment.hit |= np.cumsum(edges[:-1]) > 0
                 changed = {"hits": np.packbits(segment.hit).tobytes(), "found_docs": np.concatenate(docs), "found_items": np.concatenate(found)}
                 yield pa.RecordBatch.from_arrays([
@@ -191,19 +208,37 @@ def _search(ids: list[int | None], texts: list[str], window: int):
     return search
 
 
+def find_near(index: DataFrame, words: list[str], span: int) -> DataFrame:
+    """Where ``words`` stand together, in any order: doc_id and first_word of every stretch of ``span`` words that holds them all.
+
+    A stretch starts with one of the words, and first_word counts the document's words from 0.
+    """
+    wanted = split_words(pa.array(words, pa.string()), BY_SYMBOL).vocabulary.cast(pa.string())
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                segment = Segment({name: batch.column(name)[at] for name in batch.schema.names})
+                begin = segment.near(pc.index_in(wanted, value_set=segment.terms).fill_null(-1).to_numpy().astype(np.int64), span)
+                doc = segment.doc_of(begin)
+                yield pa.record_batch({"doc_id": batch.column("doc_ids")[at].values.take(pa.array(doc)), "first_word": begin - segment.starts[doc]})
+
+    return index.mapInArrow(search, "doc_id bigint, first_word bigint")
+
+
 def _document_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.int64()))])
     for batch in batches:
         for at in range(batch.num_rows):
             row = {name: batch.column(name)[at] for name in batch.schema.names}
-            ids, starts = (np.frombuffer(row[name].as_buffer() or b"", np.int64) for name in ("doc_ids", "starts"))
+            ids, starts = row["doc_ids"].values, np.frombuffer(row["starts"].as_buffer() or b"", np.int64)
             hit = np.unpackbits(np.frombuffer(row["hits"].as_buffer() or b"", np.uint8), count=starts[-1]).astype(np.int64)
             marked = np.concatenate([[0], np.cumsum(hit)])[starts]
             items: list[set[int]] = [set() for _ in ids]
             for doc, item in zip(row["found_docs"].as_py(), row["found_items"].as_py()):
                 items[doc].add(item)
             yield pa.RecordBatch.from_arrays([
-                pa.array(ids), pa.array(np.diff(starts)), pa.array(np.diff(marked)), pa.array([sorted(x) for x in items], pa.list_(pa.int64())),
+                ids, pa.array(np.diff(starts)), pa.array(np.diff(marked)), pa.array([sorted(x) for x in items], pa.list_(pa.int64())),
             ], schema=kind)
 
 

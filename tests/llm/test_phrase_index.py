@@ -62,3 +62,33 @@ def test_words_near_each_other(spark):
     assert segment.near(of("a", "b"), 2).tolist() == [6]
     assert segment.near(of("a", "b"), 4).tolist() == [0, 6]
     assert segment.near(of("a", "z"), 9).tolist() == []
+
+
+def test_ids_stay_exact_beside_a_missing_one(spark):
+    large = 2**53 + 1
+    docs = spark.createDataFrame([(None, "a b c"), (large, "a b c d"), (0, "x")], "doc_id bigint, text string").coalesce(1)
+    items = spark.createDataFrame([(large, "b c"), (None, "x")], "item_id bigint, text string")
+    rows = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in phrase_index.contamination(docs, items).collect()}
+    assert rows == {None: (3, 2, [large]), large: (4, 2, [large]), 0: (1, 1, [])}
+
+
+def test_long_repetitive_texts(spark):
+    rng = random.Random(4)
+    grid = lambda n: " ".join(rng.choices("01", k=n))
+    docs = spark.createDataFrame([(1, "same " * 100_000), (2, grid(100_000)), (3, "same " * 9)], "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "same " * 2000), (2, grid(2000)), (3, "same " * 10)], "item_id bigint, text string")
+    rows = {r.doc_id: (r.n_hit, r["items"]) for r in phrase_index.contamination(docs, items).collect()}
+    assert rows[1] == (100_000, [1, 3]) and rows[3] == (0, []) and rows[2][1] == [2] and rows[2][0] > 90_000
+
+
+def test_near_words_equal_brute_force(spark):
+    rng = random.Random(5)
+    docs = [(i if i else None, " ".join(rng.choices("abcdefg", k=rng.randint(0, 30)))) for i in range(80)]
+    index = phrase_index.build_index(spark.createDataFrame(docs, "doc_id bigint, text string").repartition(3))
+    expected = []
+    for doc_id, text in docs:
+        own = text.split()
+        expected += [(doc_id, at) for at in range(len(own)) if own[at] in "abc" and {"a", "b", "c"} <= set(own[at:at + 5])]
+    got = [tuple(r) for r in phrase_index.find_near(index, ["A", "b c"], 5).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str) and expected
+    assert phrase_index.find_near(index, ["a", "missing"], 5).count() == 0
