@@ -17,7 +17,7 @@ candidates. ``CANDIDATE_SHARE`` is set for that case.
 
 Defined results: vectors that are null or all zero, or hold a null or non-finite
 component, take no part, nor do those whose length differs from the query's. Rows that
-share the query's id are the query itself. Equal scores go to the smaller id. Fewer
+share an id count once, with the smallest vector. Equal scores go to the smaller id. Fewer
 candidates than asked for are all returned. An empty table gives no rows.
 """
 
@@ -112,9 +112,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) ->
 
     Returns query_id, rank (from 1), vec_id and score, the inner product.
     """
-    plain = lambda rows: rows.where(usable(F.col("embedding"))).select(
-        F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"), F.size("embedding").alias("width")
-    )
+    plain = lambda rows: rows.where(usable(F.col("embedding"))).groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(
+        F.min(F.col("embedding").cast("array<double>")).alias("vector")
+    ).withColumn("width", F.size("vector"))
     vectors, queries = plain(vectors), plain(queries)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     rows, longest = vectors.agg(F.count("*"), F.max(length)).first()

@@ -29,6 +29,7 @@ def test_odd_vectors_ties_and_lengths(spark, monkeypatch):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (5, [2.0, 0.0]), (4, [2.0, 0.0]), (1, [9.0, 1.0]), (2, None), (3, [0.0, 0.0]), (6, [nan, 1.0]),
             (7, [None, 1.0]), (8, [inf, 1.0]), (9, []), (10, [-1.0, 0.0]), (11, [7.0, 7.0, 7.0])]
+    rows += [(0, [1.0, 0.0]), (4, [2.0, 0.0]), (4, [3.0, 0.0])]  # repeated ids
     df = spark.createDataFrame([(*r, 1) for r in rows], "vec_id bigint, embedding array<double>, score int")
     got = [tuple(r) for r in neighbours.nearest(df, df.where("vec_id in (0, 2)"), 3).orderBy("rank").collect()]
     assert got == [(0, 1, 1, 9.0), (0, 2, 4, 2.0), (0, 3, 5, 2.0)]
