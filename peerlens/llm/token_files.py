@@ -18,7 +18,9 @@ gives a folder without documents.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +28,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from peerlens.llm.words import slices, split_words
+from peerlens.llm.components import stored
+from peerlens.llm.words import slices, text_bytes
 from peerlens.sources.storage import new_work_folder
 
 #: A file is closed once it has this many ids, so a task holds no more and one document.
-FILE_TOKENS = 8 << 20
-#: Text bytes of one task.
+FILE_TOKENS = 4 << 20
+#: Text bytes of one task, and of the texts that it encodes together.
 PART_BYTES = 32 << 20
-#: A task forgets its encoded words beyond this many.
-CACHED_WORDS = 500_000
+SLICE_BYTES = 8 << 20
+#: A task forgets its encoded pieces beyond this many.
+CACHED_PIECES = 500_000
 END_ID = 2
 
 HEADER = np.dtype([("magic", "S4"), ("version", "<u4"), ("part", "<i8"), ("piece", "<i8"), ("documents", "<i8"), ("tokens", "<i8"), ("ranks", "<i8")])
@@ -42,7 +46,20 @@ MAGIC = b"RBVT"
 
 #: Byte counts of the four ids that a control byte describes, first id in the lowest bits.
 SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
-_EVERY_BYTE = np.arange(256, dtype=np.uint8)
+
+#: Kinds of bytes: 0 white space, 1 letters, 2 digits, 3 marks that never belong to a longer token's name, 4 all others.
+KINDS = np.full(256, 4, np.uint8)
+for _kind, _bytes in enumerate([b" \t\n\v\f\r", string.ascii_letters.encode(), string.digits.encode(), b"!\"#$%&()*+,-./:;=?@[]{}"]):
+    KINDS[list(_bytes)] = _kind
+#: Whether a text is cut between two kinds: around white space, digits beside any of 1 to 3, and letters beside marks.
+CUTS = np.zeros((5, 5), bool)
+CUTS[0] = CUTS[2, 1:4] = CUTS[1:4, 2] = CUTS[1, 3] = CUTS[3, 1] = True
+
+
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    """Where each of several adjoining stretches of up to four items starts; in 32 bits if they suffice, to halve the memory."""
+    ends = np.cumsum(sizes, dtype=np.int32 if len(sizes) < 1 << 29 else np.int64)
+    return np.subtract(ends, sizes, out=ends)
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,9 +74,8 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         extra[: len(ids)] += ranks >= 1 << bits
     control = (extra.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
     extra = extra[: len(ids)]
-    ends = np.cumsum(extra + np.int64(1))
-    data = np.zeros(ends[-1] if len(ends) else 0, np.uint8)
-    starts = ends - extra - 1
+    starts = _starts(extra + np.uint8(1))
+    data = np.zeros(len(ids) + extra.sum(dtype=np.int64), np.uint8)
     data[starts] = ranks & 255
     for byte in (1, 2, 3):
         longer = np.flatnonzero(extra >= byte)
@@ -70,7 +86,7 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def unpack(ranked: np.ndarray, control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
     """The ``count`` ids behind the control and data bytes."""
     sizes = SIZES[control].ravel()[:count]
-    starts = np.cumsum(sizes, dtype=np.int64) - sizes
+    starts = _starts(sizes)
     ranks = data[starts].astype(np.uint32)
     for byte in (1, 2, 3):
         longer = np.flatnonzero(sizes > byte)
@@ -78,18 +94,33 @@ def unpack(ranked: np.ndarray, control: np.ndarray, data: np.ndarray, count: int
     return ranked[ranks]
 
 
+def pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut at white space, which is dropped, and at ``CUTS``; and where each text's pieces end."""
+    data, starts = text_bytes(texts)
+    kinds = KINDS[data]
+    begins = CUTS.ravel()[np.concatenate([[0], kinds[:-1]]).astype(np.uint8) * len(CUTS) + kinds] if len(data) else np.zeros(0, bool)
+    begins[starts[:-1][starts[:-1] < len(data)]] = True
+    kept = kinds > 0
+    begins = np.flatnonzero(begins & kept)
+    offsets = np.append(np.cumsum(kept, dtype=np.int32)[begins] - 1, np.count_nonzero(kept)).astype(np.int64)
+    cut = pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(offsets), pa.py_buffer(data[kept]))
+    return cut.dictionary_encode(), np.searchsorted(begins, starts[1:])
+
+
 class Encoder:
     """Texts to token ids.
 
-    With ``by_word`` every distinct word is encoded once. That is right only for tokenizers
-    that drop white space and never look across it.
+    With ``by_piece`` every distinct piece of the texts is encoded once. That is right only
+    for tokenizers that drop white space, take every digit alone and part letters from marks.
     """
 
-    def __init__(self, tokenizer: bytes, by_word: bool):
+    def __init__(self, tokenizer: bytes, by_piece: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already fills the cores
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.by_word = Tokenizer.from_buffer(tokenizer), by_word
+        self.tokenizer, self.by_piece = Tokenizer.from_buffer(tokenizer), by_piece
+        # Where plain letters reach the model in lower case and whole, they can be given to it directly.
+        self.direct = by_piece and self.tokenizer.normalizer.normalize_str("Az") == "az" and self.tokenizer.pre_tokenizer.pre_tokenize_str("az") == [("az", (0, 2))]
         self.forget()
 
     def forget(self) -> None:
@@ -97,28 +128,35 @@ class Encoder:
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        model = self.tokenizer.model
+        found = [[token.id for token in model.tokenize(text.lower())] if self.direct and text.isascii() and text.isalpha() else None for text in texts]
+        rest = [place for place, ids in enumerate(found) if ids is None]
+        for place, encoded in zip(rest, self.tokenizer.encode_batch_fast([texts[place] for place in rest], add_special_tokens=False)):
+            found[place] = encoded.ids
         counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, counts.sum()), np.cumsum(counts)
+        return np.fromiter(chain.from_iterable(found), np.uint32, counts.sum()), np.cumsum(counts)
 
     def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and where each text's ids end."""
-        if not self.by_word:
+        if not self.by_piece:
             return self._encode(texts.fill_null("").to_pylist())
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > CACHED_PIECES:
             self.forget()
-        words = split_words(texts, _EVERY_BYTE)
-        vocabulary = words.vocabulary.to_pylist()
-        new = [word for word in vocabulary if word not in self.known]
-        if new:
-            ids, ends = self._encode(new)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        cut, text_ends = pieces(texts)
+        vocabulary, before = cut.dictionary.to_pylist(), len(self.known)
+        places = np.array([self.known.setdefault(piece, len(self.known)) for piece in vocabulary], np.int64)
+        if len(self.known) > before:
+            ids, ends = self._encode([vocabulary[i] for i in np.flatnonzero(places >= before)])
             self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, self.ends[-1] + ends])
-        places = np.fromiter((self.known[word] for word in vocabulary), np.int64, len(vocabulary))[words.codes]
-        counts = self.ends[places + 1] - self.ends[places]
+        places = places[cut.indices.to_numpy()]
+        firsts = self.ends[places]
+        counts = self.ends[places + 1] - firsts
         ends = np.cumsum(counts)
-        positions = np.repeat(self.ends[places] - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
-        return self.ids[positions], np.concatenate([[0], ends])[words.starts[1:]]
+        total = ends[-1] if len(ends) else 0
+        small = np.int32 if total < 1 << 31 else np.int64
+        positions = np.repeat((firsts - ends + counts).astype(small), counts)
+        positions += np.arange(total, dtype=small)
+        return self.ids[positions], np.concatenate([[0], ends])[text_ends]
 
 
 def _file(part: int, piece: int, rows: list[tuple]) -> bytes:
@@ -128,7 +166,7 @@ def _file(part: int, piece: int, rows: list[tuple]) -> bytes:
     return b"".join(piece.tobytes() for piece in (head, names["id"], names["null"], counts, ranked, control, data))
 
 
-def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = END_ID, by_word: bool = False) -> None:
+def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = END_ID, by_piece: bool = False) -> None:
     """Encode the texts of ``docs`` (doc_id, text) with the tokenizer file and write them to ``folder``."""
     with open(tokenizer, "rb") as file:
         vocabulary = file.read()
@@ -138,8 +176,8 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = END
     ordered = hashed.repartitionByRange(max(1, -(-size // PART_BYTES)), *order).sortWithinPartitions(*order)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, piece, rows, held = Encoder(vocabulary, by_word), TaskContext.get().partitionId(), 0, [], 0
-        for batch in slices(batches):
+        encoder, part, piece, rows, held = Encoder(vocabulary, by_piece), TaskContext.get().partitionId(), 0, [], 0
+        for batch in slices(batches, most=SLICE_BYTES):
             ids, ends = encoder.texts(batch.column("text"))
             names = np.zeros(batch.num_rows, [("id", "<i8"), ("null", "u1")])
             names["id"], names["null"] = batch.column("doc_id").fill_null(0), batch.column("doc_id").is_null()
@@ -168,19 +206,13 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return files.mapInArrow(documents, "part long, piece long, doc_id long, place long, ids binary")
 
 
-def with_starts(documents: DataFrame, folder: str) -> DataFrame:
+def with_starts(documents: DataFrame) -> DataFrame:
     """``start``, the number of ids of all documents before it, in the place of part, piece and place.
 
-    Select what is needed of the ids first: the rows may be shuffled to find their files.
+    ``documents`` has all rows of a folder with their ``n_tokens``, written beforehand, as
+    they are read twice; their ids should be gone, since rows may be shuffled.
     """
-
-    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            head = np.frombuffer(b"".join(batch.column("head").to_pylist()), HEADER)
-            yield pa.record_batch({name: head[name].astype(np.int64) for name in ("part", "piece", "tokens")})
-
-    files = documents.sparkSession.read.format("binaryFile").load(folder).select(F.substring("content", 1, HEADER.itemsize).alias("head"))
-    sizes = files.mapInArrow(heads, "part long, piece long, tokens long")
+    sizes = documents.groupBy("part", "piece").agg(F.sum("n_tokens").alias("tokens"))
     # Offsets within each part, then of the parts: no window holds more than one part's files, or one row a part.
     before = lambda window: F.coalesce(F.sum("tokens").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     parts = sizes.groupBy("part").agg(F.sum("tokens").alias("tokens")).select("part", before(Window.orderBy("part")).alias("earlier_parts"))
@@ -221,10 +253,10 @@ def _documents(content: np.ndarray) -> Iterator[pa.RecordBatch]:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, read them back and return each one's place, length and checksum.
 
-    The tokenizer is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names; it drops white space.
+    The tokenizer is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     target = new_work_folder(spark, "token-files")
-    write_tokens(spark.read.parquet(f"{folder}/documents.parquet"), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", target, by_word=True)
+    write_tokens(spark.read.parquet(f"{folder}/documents.parquet"), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", target, by_piece=True)
     length = (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens")
     digests = read_tokens(spark, target).select("doc_id", "part", "piece", "place", length, F.crc32("ids").alias("ids_crc32"))
-    return with_starts(digests, target)
+    return with_starts(stored(digests, "token-digests"))
