@@ -2,8 +2,9 @@
 
 Every block element of a page gets a density: its characters per tag, raised where few
 of them are links. A node's density sum adds up its children, so the element that holds
-the article's paragraphs stands out against any single dense block. Headings and blocks
-with few links beside it belong to the same article.
+the article's paragraphs stands out against any single dense block. Blocks with few links
+beside it belong to the article as far as the element that also holds its heading; further
+out, a block must be as dense as the thinnest element on the way to the body.
 
 Elements that name themselves as menus, adverts, comments and the like count for little in
 that choice and are left out, unless the article turns out to stand inside them. Within the
@@ -54,7 +55,8 @@ HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 PLAIN, PART_NAMED, NAMED, FORM = range(4)
 WEIGHTS = (1.0, 0.1, 0.01, 0.01)
 
-_TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: A quote opens a value only right after an equals sign; anywhere else it is an ordinary character.
+_TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?>[^>=]++|=\s*+(?:"[^"]*"|'[^']*'|))*+)>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
 
@@ -101,8 +103,10 @@ def parse(page: str) -> list[Block]:
     root = block = Block("html", None)
     blocks = [root]
     links, muted, at = 0, [], 0
+    last = page.rfind(">") + 1
+    page = page[:last] + page[last:].partition("<!--")[0]
     while at < len(page):
-        found = _TAG.search(page, at)
+        found = _TAG.search(page, at, last) if at < last else None
         text = html.unescape(page[at:found.start() if found else len(page)])
         if text and not muted:
             block.content.append(text)
@@ -207,11 +211,19 @@ def main_blocks(blocks: list[Block]) -> tuple[set[int], set[int], set[int]]:
             left_out.add(id(block))
     kept, inner = {id(best)}, best
     bar = min(block.density for block in _upwards(best))
-    above_best = {id(block) for block in _upwards(best.parent)}
-    loose = {id(block) for block, (chars, _, link_chars, _) in zip(blocks, counts) if id(block) in above_best and 3 * link_chars <= chars}
+    # Thin blocks belong to the article only where its tag or its heading vouches for them.
+    titled: set[int] = set()
+    for block in reversed(blocks):
+        if block.parent and (id(block) in titled or block.tag in HEADINGS and block.chars) and id(block) not in left_out:
+            titled.add(id(block.parent))
+    frame = home if home is not best else next((block for block in _upwards(best) if id(block) in titled), best)
+    framed = {id(block) for block in _upwards(best.parent)} - {id(block) for block in _upwards(frame.parent)}
+    loose = {id(block) for block, (chars, _, link_chars, _) in zip(blocks, counts) if id(block) in framed and 3 * link_chars <= chars}
     for above in _upwards(best.parent):
         for part in above.content:
-            if isinstance(part, Block) and part is not inner and (part.tag in HEADINGS or 3 * part.link_chars <= part.chars or part.density >= bar > 0):
+            if isinstance(part, Block) and part is not inner and (
+                part.tag in HEADINGS or id(above) in framed and 3 * part.link_chars <= part.chars or part.density >= bar > 0
+            ):
                 kept.add(id(part))
         inner = above
     return kept, loose, left_out

@@ -1,5 +1,7 @@
 """Neighbours against brute force, page texts against written ones, and license notices."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -68,6 +70,32 @@ def test_names_do_not_drop_the_article():
             assert pages.main_text(page) == text, (tag, around)
 
 
+def test_unlinked_text_around_the_article_goes():
+    page = (f"<body><div>Welcome to our site</div><div><h1>Title</h1><div>{PARAGRAPHS}</div><p>The end.</p></div>"
+            "<div class=feedback><p>Great post, thanks!</p></div><div>Copyright 2024 Example Company</div></body>")
+    assert pages.main_text(page) == "\n\n".join(["Title", *LONG, "The end."])
+    assert pages.main_text(page.replace("<div><h1>", "<main><h1>").replace("end.</p></div>", "end.</p></main>")) == "\n\n".join(["Title", *LONG, "The end."])
+
+
+def test_quotes_and_unclosed_tags():
+    assert pages.main_text("""<p>One <a href="x"">two</a> three</p><p title=it's>Four</p><p title = "a > b">Five</p><p title='>'>Six</p>""") == "One two three\n\nFour\n\nFive\n\nSix"
+    begun = time.process_time()
+    assert pages.main_text("<b " * 33_000).startswith("<b <b") and pages.main_text("<p>a</p>" + "<b " * 33_000 + "<!-- cut").endswith("<b")
+    assert len(pages.main_text('<a href="' * 11_000)) > 0 and pages.main_text("<p>a</p><i =" + '="' * 50_000)
+    assert time.process_time() - begun < 1
+
+
+def test_density_sums_equal_a_recursive_sum():
+    blocks = pages.parse(f"<body><div><h1>T</h1>own text<div>{PARAGRAPHS}</div></div><ul><li><a href=x>a link</a></ul></body>")
+    pages._measure(blocks)
+    counts = lambda block: (sum(len("".join(part.split(" "))) for part in block.content if isinstance(part, str))
+                            + sum(counts(part) for part in block.content if isinstance(part, pages.Block)))
+    for block in blocks:
+        assert block.chars == counts(block)
+        inner = [part for part in block.content if isinstance(part, pages.Block)]
+        assert not inner or block.total >= sum(part.density for part in inner) > 0
+
+
 def test_titles_and_short_sections_beside_the_densest_block():
     page = f"<body><nav>Menu</nav><div><h1>Title</h1>Loose words.<div>{PARAGRAPHS}</div><section><p>Short end.</p></section><ul><li><a href=x>Next page</a></ul></div>"
     assert pages.main_text(page) == "\n\n".join(["Title", "Loose words.", *LONG, "Short end."])
