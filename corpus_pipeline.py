@@ -9,20 +9,41 @@ Labels and benchmark items come from the same input folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peerlens.llm import line_quality, mixing, phrase_index, similar_sets, toxicity
 from peerlens.llm.components import stored
 
 
-def numbered(docs: DataFrame, label: str) -> DataFrame:
-    """The documents with ``row_number``, which no two rows share. They are written, so that each row keeps its number."""
-    return stored(docs.withColumn("row_number", F.monotonically_increasing_id()), label)
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number that no two rows share, and the name of its column.
+
+    The number is a row's place: that of its file among all files, and its own in the file. It
+    is the same whenever the files are read, so texts need not be written again to keep it.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:  # not read straight from Parquet files
+        docs = stored(docs, "numbered-documents")
+    name = "row_number"
+    while name in docs.columns:
+        name += "_"
+    file = F.col("_metadata.file_path")
+    # One short row per file. Once written, Spark knows its size and does not move texts to join it.
+    files = docs.select(file.alias("_file")).distinct().withColumn("_place", F.row_number().over(Window.orderBy("_file")).cast("bigint"))
+    placed = docs.withColumns({"_file": file, "_row": F.col("_metadata.row_index")}).join(stored(files, "document-files"), "_file")
+    return placed.select(*docs.columns, (F.shiftleft("_place", 40) + F.col("_row")).alias(name)), name
+
+
+def without(rows: DataFrame, dropped: DataFrame, row: str) -> DataFrame:
+    """The rows whose numbers are not in ``dropped``, which is written first so that a short list moves no text."""
+    return rows.join(stored(dropped.select(row), "dropped-rows"), row, "left_anti").drop(row)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of mostly bad lines."""
+    """Drop documents of mostly bad lines. A text without lines, null or empty, is judged by the model as it stands."""
     return line_quality.keep_good(docs, line_quality.fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet")))
 
 
@@ -36,27 +57,27 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     Rows are grouped by their numbers, so those that repeat an id or have none are grouped as well.
     """
-    rows = numbered(docs, "numbered-documents")
-    groups = similar_sets.similar_groups(rows.select(F.col("row_number").alias("doc_id"), "text"))
-    ids = rows.select("row_number", "doc_id").join(groups.select(F.col("doc_id").alias("row_number"), "component_id"), "row_number")
-    ids = stored(ids, "grouped-rows")
-    first = ids.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")).alias("first")).select("first.*")
-    kept = first.groupBy("doc_id", F.when(F.col("unnamed"), F.col("row_number"))).agg(F.min("row_number").alias("row_number"))
-    return rows.join(ids.join(kept, "row_number", "left_anti").select("row_number"), "row_number", "left_anti").drop("row_number")
+    rows, row = numbered(docs)
+    groups = similar_sets.similar_groups(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    ids = stored(rows.select(row, "doc_id").join(groups, row), "grouped-rows")
+    first = ids.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)).alias("first")).select("first.*")
+    kept = first.groupBy("doc_id", F.when(F.col("unnamed"), F.col(row))).agg(F.min(row).alias(row))
+    return without(rows, ids.join(kept, row, "left_anti"), row)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    hits = phrase_index.contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(hits.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
+    """Drop documents that hold a passage of a benchmark item. Rows are judged one by one, whatever their ids."""
+    rows, row = numbered(docs)
+    hits = phrase_index.contamination(rows.select(F.col(row).alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return without(rows, hits.where("n_hit > 0").select(F.col("doc_id").alias(row)), row)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that every source has its share of words."""
-    rows = numbered(docs, "mixed-documents")
-    uses = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
-    copies = mixing.mix(rows, row="row_number").where("copies > 0").select("row_number", uses)
-    return rows.join(copies, "row_number").drop("row_number")
+    rows, row = numbered(docs)
+    copies = stored(mixing.mix(rows, row=row).where("copies > 0").select(row, "copies"), "mixed-rows")
+    used = rows.join(copies.withColumnRenamed("copies", f"{row}_copies"), row)
+    return used.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(f"{row}_copies").cast("int"))).alias("copy"))
 
 
 STAGES = [
