@@ -7,6 +7,7 @@ a single text is never cut.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -70,6 +71,16 @@ def split_words(texts: pa.Array, table: np.ndarray) -> Words:
     return Words(encoded.indices.to_numpy().astype(np.int64), bounds.astype(np.int64), encoded.dictionary)
 
 
+_LIBC = ctypes.CDLL(None)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, since Spark keeps idle Python workers alive beside the JVM."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_LIBC, "malloc_trim"):  # the GNU C library only
+        _LIBC.malloc_trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``most`` bytes of text, or of one row."""
     for batch in batches:
@@ -80,7 +91,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int =
             end = max(begin + 1, int(np.searchsorted(sizes, before + most, side="right")))
             yield batch.slice(begin, end - begin)
             begin = end
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
 
 def keep_rows(docs: DataFrame, wanted: Callable[[pa.Array], np.ndarray]) -> DataFrame:
