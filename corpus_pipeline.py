@@ -76,7 +76,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that every source has its share of words."""
     rows, row = numbered(docs)
     copies = stored(mixing.mix(rows, row=row).where("copies > 0").select(row, "copies"), "mixed-rows")
-    used = rows.join(copies.withColumnRenamed("copies", f"{row}_copies"), row)
+    # The list is as long as the documents, so both sides are shuffled, small inputs included.
+    used = rows.join(copies.withColumnRenamed("copies", f"{row}_copies").hint("merge"), row)
     return used.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(f"{row}_copies").cast("int"))).alias("copy"))
 
 
