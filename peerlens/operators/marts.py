@@ -56,7 +56,7 @@ def _similar(max_subscribers: int) -> Column:
     return F.col("channel_subscriber_count") <= F.lit(max_subscribers)
 
 
-def _similar_columns(max_subscribers: int) -> list[Column]:
+def similar_columns(max_subscribers: int) -> list[Column]:
     small = _similar(max_subscribers)
     return [
         exact_mean(F.when(small, F.col("view_count"))).alias("similar_scale_avg_view_count"),
@@ -199,7 +199,7 @@ def segment_peer_stats(cohort: DataFrame, segments: tuple[str, ...] | None = Non
     return rows.groupBy(*SEGMENT_KEYS).agg(
         *_mean_columns(),
         exact_mean("channel_subscriber_count").alias("avg_channel_subscriber_count"),
-        *_similar_columns(max_subscribers),
+        *similar_columns(max_subscribers),
     )
 
 

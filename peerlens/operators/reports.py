@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.config import MAINSTREAM, OWN_STRATEGY, SELF_SEGMENT, SIMILAR_SCALE_MAX_SUBSCRIBERS, KeywordRules
+from peerlens.functions.numeric import exact_mean
 from peerlens.functions.text import contains_any, contains_none
 from peerlens.functions.typing import to_iso_timestamp, to_long
 from peerlens.operators.clean import drop_non_records
 from peerlens.operators.clean import drop_non_records
 from peerlens.operators.cohort import classify_video_type, period_of, segment_rule
-from peerlens.operators.marts import SEGMENT_KEYS
+from peerlens.operators.marts import SEGMENT_KEYS, similar_columns
 from peerlens.operators.medians import exact_medians
 from peerlens.sources.responses import flatten_search_pages
 
@@ -129,3 +130,47 @@ def views_vs_channel_norm(cohort: DataFrame) -> DataFrame:
         "video_id", "strategy_segment", "video_type", "title", "channel_id", "view_count", "channel_video_count",
         "channel_median_views", F.try_divide(F.col("view_count").cast("double"), F.col("channel_median_views")).alias("view_ratio"),
     )
+
+
+def footage_bottleneck(cohort: DataFrame, content: DataFrame, searched: DataFrame, keywords: tuple[str, ...]) -> DataFrame:
+    """Views of competitor and own videos with and without hand footage, per segment and video type.
+
+    ``footage`` is 'title' when the title names it, 'search' when only a footage search found
+    the video (``searched`` has those ids), else 'none'. Own videos count as similar in scale.
+    """
+    measures = ("segment", "video_id", "title", "video_type", "view_count", "channel_subscriber_count")
+    rivals = cohort.withColumnRenamed("strategy_segment", "segment").select(*measures)
+    own = classify_video_type(content).withColumns({"segment": F.lit(SELF_SEGMENT), "channel_subscriber_count": F.lit(0).cast("bigint")}).select(*measures)
+    found = searched.select("video_id").distinct().withColumn("searched", F.lit(True))
+    named = F.coalesce(contains_any("title", keywords), F.lit(False))
+    footage = F.when(named, F.lit("title")).when(F.col("searched"), F.lit("search")).otherwise(F.lit("none"))
+    videos = rivals.unionByName(own).join(found, "video_id", "left").withColumn("footage", footage)
+    return videos.groupBy("segment", "video_type", "footage").agg(
+        F.count("*").alias("video_count"), exact_mean("view_count").alias("avg_view_count"), *similar_columns(SIMILAR_SCALE_MAX_SUBSCRIBERS)
+    )
+
+
+def title_terms(text: str) -> Column:
+    """The distinct runs of letters, marks and digits in the lower-cased text that hold a letter or digit."""
+    runs = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
+    return F.array_distinct(F.filter(runs, lambda run: run.rlike(r"[\p{L}\p{Nd}]")))
+
+
+def new_search_terms(videos: DataFrame, rules: KeywordRules) -> DataFrame:
+    """Title terms of matching competitor videos that no planned search of their segment uses.
+
+    A video matches when it has no exclusion keyword and passes its segment's rule. Terms are
+    counted in the map tasks first, so one that most titles share gathers in no single task.
+    """
+    planned = [(segment, word) for segment, own in rules.attributes.items() for word in (*rules.game, *rules.skill, *own)]
+    used = videos.sparkSession.createDataFrame(planned, "strategy_segment string, keyword string")
+    used = used.select("strategy_segment", F.explode(title_terms("keyword")).alias("term")).distinct()
+    matches = contains_none("title", rules.exclude) & segment_rule(rules)
+    terms = videos.select("strategy_segment", "channel_id", matches.alias("matches"), F.explode(title_terms("title")).alias("term"))
+    by_channel = terms.groupBy("strategy_segment", "term", "channel_id").agg(F.count("*").alias("videos"), F.count_if("matches").alias("matching"))
+    counted = by_channel.groupBy("strategy_segment", "term").agg(
+        F.sum("videos").alias("video_count"), F.sum("matching").alias("matching_count"),
+        F.count_if((F.col("matching") > 0) & F.col("channel_id").isNotNull()).alias("channel_count"),
+    )
+    share = (F.col("matching_count") / F.col("video_count")).alias("matching_share")
+    return counted.where("matching_count > 0").join(used, ["strategy_segment", "term"], "left_anti").select("*", share)

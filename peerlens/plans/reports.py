@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from peerlens.config import COMPARED_SEGMENTS, FOOTAGE_SEARCH
 from peerlens.operators import marts, reports
+from peerlens.operators.clean import clean_competitor, drop_non_records
 from peerlens.plans import inputs
-from peerlens.plans.sql_parts import contains_keyword_sql as _kw, with_relations as _with
+from peerlens.plans.sql_parts import contains_keyword_sql as _kw, exact_mean_sql as _mean, with_relations as _with
 
 
 def analyst_handover(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,6 +40,22 @@ def views_vs_channel_norm(spark: SparkSession, folder: str) -> DataFrame:
     return reports.views_vs_channel_norm(inputs.mart_cohort_of(spark, folder))
 
 
+def footage_bottleneck(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos with and without hand footage under each strategy."""
+    rules = inputs.keyword_rules(spark, folder)
+    searched = drop_non_records(inputs.raw_competitor(spark, folder), total_label=None).where(F.col("strategy_segment") == FOOTAGE_SEARCH)
+    return reports.footage_bottleneck(
+        inputs.mart_cohort_of(spark, folder, rules), inputs.clean_self_content_of(spark, folder), searched, rules.footage_keywords()
+    )
+
+
+def new_search_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Title terms that mark matching competitor videos and that no planned search uses yet."""
+    lines = inputs.raw_competitor(spark, folder).where(F.col("strategy_segment").isin(*COMPARED_SEGMENTS))
+    videos = clean_competitor(lines, keep=("video_id", "strategy_segment", "title", "channel_id"))
+    return reports.new_search_terms(videos, inputs.keyword_rules(spark, folder))
+
+
 # DuckDB statements of what the jobs above return, over the input tables.
 
 _HANDOVER_FLAGS = f"""(SELECT min(p.period) FROM periods p WHERE v.published_at BETWEEN p.lo AND p.hi) AS period,
@@ -102,3 +121,31 @@ SELECT video_id, strategy_segment, video_type, title, channel_id, view_count, co
   view_count / nullif((median(view_count) OVER w)::DOUBLE, 0) AS view_ratio
 FROM cohort WHERE view_count IS NOT NULL
 WINDOW w AS (PARTITION BY channel_id, strategy_segment, video_type)""", "cohort")
+
+FOOTAGE_BOTTLENECK_SQL = _with(f"""
+SELECT segment, video_type, footage, count(*) AS video_count, {_mean('view_count')} AS avg_view_count,
+  {_mean('CASE WHEN small THEN view_count END')} AS similar_scale_avg_view_count,
+  nullif(count(*) FILTER (WHERE small), 0) AS similar_scale_video_count
+FROM (
+  SELECT *, CASE WHEN coalesce({_kw('v.title', 'footage')}, FALSE) THEN 'title'
+    WHEN v.video_id IN (SELECT video_id FROM clean_comp WHERE strategy_segment = 'footage_search') THEN 'search' ELSE 'none' END AS footage
+  FROM (
+    SELECT strategy_segment AS segment, video_id, title, video_type, view_count, channel_subscriber_count <= 400 AS small FROM cohort
+    UNION ALL
+    SELECT 'self', video_id, title, CASE WHEN duration_seconds <= 60 THEN 'shorts' ELSE 'regular' END, view_count, TRUE
+    FROM clean_content WHERE duration_seconds <= 600) v)
+GROUP BY segment, video_type, footage""", "cohort", "clean_comp", "clean_content", "kw")
+
+_TERMS = r"list_distinct(list_filter(regexp_extract_all(lower({}), '[\p{{L}}\p{{M}}\p{{Nd}}]+'), lambda t: regexp_matches(t, '[\p{{L}}\p{{Nd}}]')))"
+
+NEW_SEARCH_TERMS_SQL = _with(f"""
+SELECT strategy_segment, term, count(*) AS video_count, count(*) FILTER (WHERE m) AS matching_count,
+  count(DISTINCT channel_id) FILTER (WHERE m) AS channel_count, count(*) FILTER (WHERE m) / count(*) AS matching_share
+FROM (
+  SELECT strategy_segment, channel_id, unnest({_TERMS.format('title')}) AS term,
+    NOT {_kw('c.title', 'exclude')} AND {_kw('c.title', 'attribute', 'c.strategy_segment')} AND {_kw('c.title', 'skill')} AS m
+  FROM clean_comp c WHERE strategy_segment IN ('own_strategy', 'mainstream')) v
+WHERE NOT EXISTS (
+  SELECT 1 FROM kw k WHERE (k.role IN ('game', 'skill') OR k.role = 'attribute' AND k.segment = v.strategy_segment)
+    AND list_contains({_TERMS.format('k.keyword')}, v.term))
+GROUP BY strategy_segment, term HAVING count(*) FILTER (WHERE m) > 0""", "clean_comp", "kw")

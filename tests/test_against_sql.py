@@ -48,6 +48,8 @@ JOBS = {
     "search_yield": (reports.search_yield, reports.SEARCH_YIELD_SQL),
     "self_video_ranking": (reports.self_video_ranking, reports.SELF_VIDEO_RANKING_SQL),
     "views_vs_channel_norm": (reports.views_vs_channel_norm, reports.VIEWS_VS_CHANNEL_NORM_SQL),
+    "footage_bottleneck": (reports.footage_bottleneck, reports.FOOTAGE_BOTTLENECK_SQL),
+    "new_search_terms": (reports.new_search_terms, reports.NEW_SEARCH_TERMS_SQL),
     "keep_dated_rows": (own_channel.keep_dated_rows, own_channel.KEEP_DATED_ROWS_SQL),
     "derive_activity_metrics": (own_channel.derive_activity_metrics, own_channel.DERIVE_ACTIVITY_METRICS_SQL),
     "clean_self_daily": (own_channel.clean_self_daily, own_channel.CLEAN_SELF_DAILY_SQL),
