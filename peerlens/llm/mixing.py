@@ -1,14 +1,15 @@
 """Mixing sources to target token counts by entropy balancing.
 
-Of all document rates that give every source its target, entropy balancing takes those
-closest to equal use of every token (least relative entropy). They are exponential tilts,
-``exp(dual of the source)``, and Newton steps find the duals from the sources' token
-sums: one small row per source, so no source size meets in one task.
+Of all document rates that give a source its target, entropy balancing takes those closest
+to using each document once (least relative entropy). They are exponential tilts by size,
+``exp(dual of the source * size)``, held at the most copies allowed: a source that must grow
+repeats its long documents first, and one that must shrink keeps its short ones. Newton steps
+find each source's dual from its documents per length, so no document enters a loop, and
+sources are solved side by side.
 
-Rates become whole copies of documents. Documents of one source and length form a class,
-split into groups of bounded size; the classes' copies are rounded from long documents to
-short ones, each class making up for what the ones before it missed, so even a small
-source ends within about its shortest document of its target.
+Rates become whole copies of documents. The copies of each length are rounded from long
+documents to short ones, each length making up for what the ones before it missed, so even a
+small source ends within about its shortest document of its target.
 
 Everything is DataFrame operations. Defined results: a null text has no tokens and is
 never taken; repeated rows count each; a null source is a source of its own and comes
@@ -18,18 +19,21 @@ documents stay as they are.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from peerlens.sources.storage import new_work_folder
+from peerlens.llm.components import stored
 
 #: Weights of the sources in code point order, repeating.
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 #: No document is used more often than this.
 MOST_COPIES = 3
-NEWTON_STEPS = 40
+NEWTON_STEPS = 80
+#: Lengths of a source whose copies are rounded in one go, to keep the lists that grow short.
+LENGTHS_AT_ONCE = 200
 #: About how many documents of one source and length are ranked together.
 GROUP_DOCS = 2000
 
@@ -62,28 +66,66 @@ def source_targets(sources: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS
     return ranked.withColumn("target", F.least(room, F.col("weight") * final)).select("source", "source_size", "target")
 
 
-def balancing_rates(sources: DataFrame) -> DataFrame:
-    """Add ``rate`` to (source, source_size, target) rows: each source's exponential tilt.
-
-    The dual is sum(size * exp(d)) - target * d for each source. Newton's method takes
-    steps (target / (size * exp(d))) - 1, held within 1 so that a far target cannot overshoot.
-    """
-    step = lambda dual, _: dual + F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide("target", F.col("source_size") * F.exp(dual)) - 1))
-    dual = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), step)
-    return sources.withColumn("rate", F.when((F.col("source_size") > 0) & (F.col("target") > 0), F.exp(dual)).otherwise(0.0))
+def document_rate(dual: Column, size: Column, most: float) -> Column:
+    """How often a document of this size is used, before rounding."""
+    return F.exp(F.least(dual * size, F.lit(math.log(most))))
 
 
-def _class_copies(most: int) -> Column:
-    """Copies of each (size, docs) class in ``classes``, longest first, carrying what is still missing."""
+def balancing_duals(sources: DataFrame, most: float = MOST_COPIES) -> DataFrame:
+    """Add ``dual`` to (source, source_size, target, lengths) rows; ``lengths`` lists (size, docs).
 
-    def take(state: Column, group: Column) -> Column:
-        wanted = state["missing"] + group["size"] * group["docs"] * F.col("rate")
-        copies = F.least(F.greatest(F.round(F.try_divide(wanted, group["size"])), F.lit(0.0)), group["docs"] * F.lit(float(most)))
-        copies = F.when(group["size"] > 0, copies).otherwise(0.0)
-        return F.struct((wanted - copies * group["size"]).alias("missing"), F.concat(state["copies"], F.array(copies.cast("bigint"))).alias("copies"))
+    The dual solves sum(docs * size * rate(size)) = target, which grows with it. A Newton step
+    that leaves the range known to hold the solution is replaced by the middle of that range.
+    """
 
-    start = F.struct(F.lit(0.0).alias("missing"), F.array().cast("array<bigint>").alias("copies"))
-    return F.aggregate("classes", start, take, lambda state: state["copies"])
+    def step(state: Column, _: Column) -> Column:
+        def add(sums: Column, length: Column) -> Column:
+            rate = document_rate(state["dual"], length["size"], most)
+            tokens = length["size"] * length["docs"] * rate
+            return F.struct(
+                (sums["taken"] + tokens).alias("taken"),
+                (sums["slope"] + F.when(rate < most, tokens * length["size"]).otherwise(0.0)).alias("slope"),
+            )
+
+        def move(sums: Column) -> Column:
+            over = sums["taken"] - F.col("target")
+            low, high = F.when(over < 0, state["dual"]).otherwise(state["low"]), F.when(over < 0, state["high"]).otherwise(state["dual"])
+            newton = state["dual"] - F.try_divide(over, sums["slope"])
+            dual = F.when(newton.between(low, high), newton).otherwise((low + high) / 2)
+            return F.struct(dual.alias("dual"), low.alias("low"), high.alias("high"))
+
+        return F.aggregate("lengths", F.struct(F.lit(0.0).alias("taken"), F.lit(0.0).alias("slope")), add, move)
+
+    shortest = F.array_min(F.transform("lengths", lambda length: F.when(length["size"] > 0, length["size"])))
+    # At these ends even the shortest document is used less often than the target asks, or as often as allowed.
+    low = F.least(F.lit(0.0), F.ln(F.try_divide("target", "source_size"))) / shortest
+    high = F.lit(math.log(most)) / shortest
+    start = F.struct(F.lit(0.0).alias("dual"), F.coalesce(low, F.lit(0.0)).alias("low"), F.coalesce(high, F.lit(0.0)).alias("high"))
+    steps = F.sequence(F.lit(1), F.lit(NEWTON_STEPS))
+    return sources.withColumn("dual", F.aggregate(steps, start, step, lambda state: state["dual"]))
+
+
+def _planned(most: int) -> Column:
+    """``lengths``, longest first, as (size, docs, copies); each length carries on what is still missing."""
+
+    def take(state: Column, length: Column) -> Column:
+        wanted = state["missing"] + length["size"] * length["docs"] * document_rate(F.col("dual"), length["size"], most)
+        copies = F.least(F.greatest(F.round(F.try_divide(wanted, length["size"])), F.lit(0.0)), length["docs"] * F.lit(float(most)))
+        copies = F.when(length["size"] > 0, copies).otherwise(0.0).cast("bigint")
+        done = F.struct(length["size"].alias("size"), length["docs"].alias("docs"), copies.alias("copies"))
+        return F.struct((wanted - copies * length["size"]).alias("missing"), F.concat(state["done"], F.array(done)).alias("done"))
+
+    def take_some(state: Column, first: Column) -> Column:
+        begin = F.struct(state["missing"].alias("missing"), F.array().cast(kind).alias("done"))
+        some = F.slice("lengths", first, F.lit(LENGTHS_AT_ONCE))
+        return F.aggregate(
+            some, begin, take, lambda got: F.struct(got["missing"].alias("missing"), F.concat(state["done"], F.array(got["done"])).alias("done"))
+        )
+
+    kind = "array<struct<size:bigint,docs:bigint,copies:bigint>>"
+    start = F.struct(F.lit(0.0).alias("missing"), F.array().cast(f"array<{kind}>").alias("done"))
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("lengths"), F.lit(1)), F.lit(LENGTHS_AT_ONCE))
+    return F.flatten(F.aggregate(firsts, start, take_some, lambda state: state["done"]))
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, most: int = MOST_COPIES, row: str | None = None) -> DataFrame:
@@ -93,21 +135,19 @@ def mix(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, most: int =
     rows that share an id or have none.
     """
     keys = ["doc_id"] + [row] * (row is not None)
-    spark = docs.sparkSession
-    folder = new_work_folder(spark, "mix-sizes")
     # Written once, so that texts are read once and a lost executor repeats no count.
-    docs.select(*keys, F.col("source").cast("string").alias("source"), token_count(F.col("text")).alias("size")).write.parquet(folder)
-    sized = spark.read.parquet(folder)
+    sized = stored(docs.select(*keys, F.col("source").cast("string").alias("source"), token_count(F.col("text")).alias("size")), "mix-sizes")
     lengths = sized.groupBy("source", "size").agg(F.count("*").alias("docs"))
     sources = lengths.groupBy("source").agg(
         F.sum(F.col("size") * F.col("docs")).alias("source_size"),
-        F.reverse(F.array_sort(F.collect_list(F.struct("size", "docs")))).alias("classes"),
+        F.reverse(F.array_sort(F.collect_list(F.struct("size", "docs")))).alias("lengths"),
     )
-    sizes = sources.select("source", "source_size")
-    plan = balancing_rates(source_targets(sizes, weights, most)).withColumnsRenamed({"source": "of_source", "source_size": "all_size"})
-    plan = sources.join(plan, F.col("source").eqNullSafe(F.col("of_source")))
-    plan = plan.select("of_source", "source_size", "target", F.explode(F.arrays_zip("classes", _class_copies(most).alias("copies"))).alias("class"))
-    plan = plan.select("of_source", "source_size", "target", F.col("class.classes.size").alias("of_size"), "class.classes.docs", F.col("class.copies").alias("planned"))
+    targets = source_targets(sources.select("source", "source_size"), weights, most).select(F.col("source").alias("of_source"), "target")
+    balanced = sources.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
+    # One row per source. Written, so that no later step solves for the dual again.
+    plan = stored(balancing_duals(balanced, most), "mix-duals").select(F.col("source").alias("of_source"), "source_size", "target", "dual", "lengths")
+    plan = plan.select("of_source", "source_size", "target", F.explode(_planned(most)).alias("length"))
+    plan = plan.select("of_source", "source_size", "target", F.col("length.size").alias("of_size"), "length.docs", F.col("length.copies").alias("planned"))
 
     # A common length is split into groups by hash, so that no ranking grows with the input.
     rows = sized.join(plan, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("size") == F.col("of_size")))

@@ -1,5 +1,6 @@
 """Targets against a loop that fills sources one by one, and copies against the targets."""
 
+import math
 import random
 
 import pytest
@@ -52,3 +53,28 @@ def test_common_lengths_are_split(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert mixing.mix(spark.createDataFrame([], "doc_id bigint, source string, text string")).count() == 0
+
+
+def test_duals_solve_the_token_constraints(spark):
+    rng = random.Random(5)
+    sources = []
+    for name, share in (("shrinks", 0.3), ("nearly none", 0.0001), ("same", 1.0), ("grows", 1.7), ("nearly full", 2.999), ("full", 3.0)):
+        lengths = [(size, rng.randint(1, 90)) for size in [90_000, 20_000, *sorted(rng.sample(range(1, 900), 300), reverse=True), 0]]
+        total = sum(size * docs for size, docs in lengths)
+        sources.append((name, total, total * share, lengths))
+    sources.append(("no words", 0, 0.0, [(0, 7)]))
+    kind = "source string, source_size bigint, target double, lengths array<struct<size:bigint,docs:bigint>>"
+    for r in mixing.balancing_duals(spark.createDataFrame(sources, kind)).collect():
+        rate = {size: math.exp(min(r.dual * size, math.log(3))) for size, _ in r.lengths}
+        assert sum(size * docs * rate[size] for size, docs in r.lengths) == pytest.approx(r.target, rel=1e-6), r.source
+        if r.source in ("shrinks", "grows"):
+            assert len({round(x, 6) for x in rate.values()}) > 10
+
+
+def test_rates_follow_the_length_of_documents(spark):
+    """A source that shrinks keeps short documents, one that grows repeats long ones."""
+    texts = [(i, source, "w " * size) for i, (source, size) in enumerate([(s, n) for s in "abc" for n in range(1, 301)])]
+    rows = mixing.mix(spark.createDataFrame(texts, "doc_id bigint, source string, text string")).collect()
+    used = lambda source, long: sum(r.copies for r in rows if r.source == source and (r["size"] > 150) == long)
+    assert used("a", True) > used("a", False) >= 150
+    assert used("c", True) < used("c", False) <= 150
