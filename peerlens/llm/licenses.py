@@ -4,7 +4,8 @@ Each notice is cut into overlapping three-word runs, of which winnowing keeps th
 hash in every window, so any shared run of ``RUN + WINDOW - 1`` words keeps a common
 fingerprint. An inverted index from fingerprint to notice and position picks candidate
 places in a text, and a banded alignment there reports how much of the notice is present
-and where, with words changed, missing or added along the way.
+and where, with words changed, missing or added along the way. A full text may stand in
+several stretches, with a passage added or left out between them: the band then spans them all.
 
 Versions and variants of a license differ in few words. A short notice is therefore only
 named if its name, its version number and words such as Lesser or NC are in the text, and no such
@@ -39,9 +40,11 @@ MOST_NOTICE_WORDS = 200_000
 
 #: Notices from this length on are full texts.
 FULL_TEXT_WORDS = 120
-#: The least share of a full text's words that start a fingerprint found in line with the others. With
+#: The least share of a full text's words that start a fingerprint found in its stretches. With
 #: ``LEAST_COVERAGE`` of the words in place there are about twice as many.
 LEAST_IN_LINE = 0.05
+#: The same for one stretch, which tells it from a few common phrases.
+LEAST_IN_STRETCH = 0.02
 #: Words that stand for a variant of a license.
 VARIANT_WORDS = "lesser library affero documentation sa nc nd sharealike noncommercial noderivatives noderivs"
 #: Names that a notice does not go without.
@@ -125,7 +128,7 @@ class NoticeIndex:
             runs = _runs(hashes[start:end])
             if not len(runs):
                 raise ValueError(f"notice {self.names[notice]!r} has fewer than {RUN} words")
-            self.words.append(hashes[start:end].tolist())
+            self.words.append(hashes[start:end])
             size = min(WINDOW, len(runs))
             kept = {at + int(runs[at : at + size].argmin()) for at in range(len(runs) - size + 1)}
             found += [(int(runs[at]), notice, at) for at in sorted(kept)]
@@ -133,7 +136,7 @@ class NoticeIndex:
         for run, notice, at in found:
             self.places[run].append((notice, at))
         self.fingerprints = np.unique(np.array([run for run, _, _ in found], np.uint64))
-        self.telling = [set(own) & needed for own in self.words]
+        self.telling = [set(own.tolist()) & needed for own in self.words]
 
     def fits(self, notice: int, span: list[int]) -> bool:
         """Whether the words in a text are those of this variant of the license."""
@@ -143,26 +146,62 @@ class NoticeIndex:
         return self.telling[notice] <= there and there & self.variants <= self.telling[notice]
 
 
-def align(notice: list[int], text: list[int], start: int, band: int) -> tuple[int, int, int]:
+def align(notice: np.ndarray, text: np.ndarray, start: int, band: int) -> tuple[int, int, int]:
     """(matching words, first word, end) of the best alignment that stays within ``band`` of ``start``."""
-    if text[start : start + len(notice)] == notice and start >= 0:
+    notice, text = np.asarray(notice, np.uint64), np.asarray(text, np.uint64)
+    if start >= 0 and np.array_equal(text[start : start + len(notice)], notice):
         return len(notice), start, start + len(notice)
-    nothing = (0, 0, 0)  # matches, then the latest begin and the earliest end
-    before = [nothing] * (2 * band + 1)
+    # A cell holds the matches so far and, below them, the latest place where so many begin.
+    one, width = 1 << 40, 2 * band + 1
+    low = start - band
+    places = np.arange(low, low + len(notice) + width)
+    inside = (places >= 0) & (places < len(text))
+    words = np.zeros(len(places), np.uint64)
+    words[inside] = text[places[inside]]
+    before = np.zeros(width + 1, np.int64)
+    best = (0, 0, 0)
     for at, word in enumerate(notice):
-        row: list[tuple[int, int, int]] = []
-        for shift in range(2 * band + 1):
-            place = start + at + shift - band
-            best = max(before[shift + 1] if shift < 2 * band else nothing, row[-1] if row else nothing)
-            if 0 <= place < len(text) and text[place] == word:
-                count, begin, _ = before[shift]
-                best = max(best, (count + 1, begin if count else place, -(place + 1)))
-            else:
-                best = max(best, before[shift])
-            row.append(best)
-        before = row
-    count, begin, end = max(before)
-    return count, begin, -end
+        here = slice(at, at + width)
+        row = np.maximum(before[:-1], before[1:])
+        same = np.flatnonzero((words[here] == word) & inside[here])
+        if len(same):
+            earlier = before[same]
+            row[same] = np.maximum(row[same], np.where(earlier > 0, earlier, places[here][same]) + one)
+        row = np.maximum.accumulate(row)
+        count = int(row[-1]) >> 40
+        if count > best[0]:
+            first = int(np.searchsorted(row, count << 40))
+            best = (count, int(row[first]) & (one - 1), low + at + first + 1)
+        before[:-1] = row
+    return best
+
+
+def _likely_places(starts: Counter[int], size: int) -> Iterator[tuple[int, int]]:
+    """(start, band) of the places where a notice of ``size`` words may stand.
+
+    ``starts`` counts fingerprints by where the notice would begin. Words added or left out
+    shift that beginning, so a full text is searched across all stretches that lie less than
+    half its length apart; a second copy of it begins further on.
+    """
+    band = min(BAND, size // 2)
+    if size < FULL_TEXT_WORDS:
+        last = None
+        for start in sorted(starts):
+            if last is None or start - last > band:  # else the same place, seen through another fingerprint
+                last = start
+                yield start, band
+        return
+    near = lambda start: sum(starts[start + shift] for shift in range(-band, band + 1))
+    groups: list[list[int]] = []
+    for start in sorted(start for start in starts if near(start) >= LEAST_IN_STRETCH * size):
+        if groups and start - groups[-1][-1] < size // 2:
+            groups[-1].append(start)
+        else:
+            groups.append([start])
+    for group in groups:
+        if sum(starts[start] for start in group) >= LEAST_IN_LINE * size:
+            middle = (group[0] + group[-1]) // 2
+            yield middle, group[-1] - middle + band
 
 
 def _best(found: list[tuple]) -> list[tuple]:
@@ -200,18 +239,12 @@ def find_notices(docs: DataFrame, notices: Mapping[str, str] | None = None, leas
             found = []
             for (owner, notice), starts in begins.items():
                 low, high = int(words.starts[owner]), int(words.starts[owner + 1])
-                size, last = len(index.words[notice]), None
-                band = min(BAND, size // 2)
-                for start in sorted(starts):
-                    if last is not None and start - last <= band:
-                        continue  # the same place, seen through another fingerprint
-                    if size >= FULL_TEXT_WORDS and sum(starts[start + shift] for shift in range(-band, band + 1)) < LEAST_IN_LINE * size:
-                        continue  # a few common phrases
-                    last = start
+                size = len(index.words[notice])
+                for start, band in _likely_places(starts, size):
                     left = max(low, start - band)
-                    text = hashes[left : min(high, start + size + band)].tolist()
+                    text = hashes[left : min(high, start + size + band)]
                     count, first, end = align(index.words[notice], text, start - left, band)
-                    if count >= least * size and index.fits(notice, text[first:end]):
+                    if count >= least * size and index.fits(notice, text[first:end].tolist()):
                         found.append((owner, count, first - end, left + first - low, left + end - low, notice))
             rows = [(ids[owner], index.names[notice], count / len(index.words[notice]), first, end) for owner, count, _, first, end, notice in _best(found)]
             columns = zip(*rows) if rows else [[]] * len(kind)

@@ -6,14 +6,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Longer texts stay out of training samples, never out of scoring.
+#: Default length up to which texts join training samples. Scoring has no such limit.
 TRAINING_CHARS = 20_000
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> pa.Table:
+def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, most_chars: int = TRAINING_CHARS) -> pa.Table:
     """Up to ``per_label`` texts of each label as (text, label, lang), the same rows on every run.
 
-    ``labels`` has doc_id and label. The rows with the smallest hashes are chosen on those
+    ``labels`` has doc_id and label. With ``per_label``, ``most_chars`` bounds what the driver
+    holds: longer texts are left out of the sample. The rows with the smallest hashes are chosen on those
     two narrow columns, so the text of other documents never moves. Each label's count
     tells below which hash they lie; only rows below it are put in order, so a label that
     most documents share costs no more than a rare one.
@@ -29,7 +30,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> pa.Tab
     chosen = known.where(limit.isNull() | (place < limit)).withColumn("place", F.row_number().over(order))
     chosen = chosen.where(F.col("place") <= per_label).select("doc_id", "label")
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
-    texts = texts.where(F.length("text").between(1, TRAINING_CHARS))
+    texts = texts.where(F.length("text").between(1, most_chars))
     # At most per_label ids for each label: small enough for every task.
     rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label", "lang").toArrow()
     return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]).drop_columns("doc_id")

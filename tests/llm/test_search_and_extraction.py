@@ -145,6 +145,32 @@ def test_license_variants_and_full_texts(spark):
     assert licenses.find_notices(df.where(f"doc_id >= {len(texts)}")).count() == 0
 
 
+def test_full_texts_with_passages_added_and_left_out(spark):
+    words = licenses.NOTICES["Apache-2.0 text"].split()
+    half, extra = len(words) // 2, [f"extra{i}" for i in range(50)]
+    texts = {
+        "added": words[:half] + extra + words[half:], "left out": words[:half] + words[half + 60 :], "start left out": words[12:],
+        "spread": [w for i, word in enumerate(words) for w in ([word, "new"] if i % 40 == 0 else [word])],
+        "twice": words + extra + words[:half] + extra + words[half:], "half": words[:half],
+    }
+    df = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts.values())], "doc_id bigint, text string")
+    found = [r for r in licenses.find_notices(df).collect() if r.license == "Apache-2.0 text"]
+    assert sorted(r.doc_id for r in found) == [0, 1, 2, 3, 4, 4]
+    assert all(r.coverage == 1 for r in found if r.doc_id in (0, 3, 4)) and all(0.9 < r.coverage < 1 for r in found if r.doc_id in (1, 2))
+
+
+def test_alignment_counts_the_longest_common_subsequence():
+    rng = np.random.default_rng(4)
+    for _ in range(200):
+        notice, text = rng.integers(0, 6, rng.integers(1, 12)), rng.integers(0, 6, rng.integers(0, 14))
+        table = np.zeros((len(notice) + 1, len(text) + 1), int)
+        for i, a in enumerate(notice):
+            for j, b in enumerate(text):
+                table[i + 1, j + 1] = table[i, j] + 1 if a == b else max(table[i, j + 1], table[i + 1, j])
+        count, first, end = licenses.align(notice, text, 0, 30)
+        assert count == table[-1, -1] and (not count or (text[first] in notice and text[end - 1] in notice and end - first >= count))
+
+
 def test_alignment_with_changed_missing_and_added_words():
     notice = list(range(10))
     assert licenses.align(notice, [99, 0, 1, 2, 77, 4, 5, 6, 88, 7, 8, 9, 99], 1, 3) == (9, 1, 12)
