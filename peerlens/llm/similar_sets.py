@@ -43,7 +43,12 @@ COUNTED_BYTES = 8 << 20
 FREQUENT_IN_PART = 3
 #: The n-grams ordered by their count, the most frequent ones; all others count as rare.
 FREQUENT_NGRAMS = 1 << 17
-ID_BUCKETS = 1 << 20
+#: Places of the bitmap of candidate ids: some for each id, from 128 KB to 16 MB in all. Beyond that it
+#: lets more other sets through, which costs time but changes no result.
+PLACES_PER_ID = 16
+ID_PLACES = (1 << 20, 1 << 27)
+#: Places in one row of that bitmap, as Spark's bitmap functions build it.
+PLACES_IN_ROW = 1 << 15
 #: The shortest parity sketch, in bits: one array entry.
 LEAST_SKETCH_BITS = 64
 
@@ -169,21 +174,32 @@ def _pairs(joined: DataFrame) -> DataFrame:
     return joined.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
+def _bitmap(ids: DataFrame) -> tuple[np.ndarray, int]:
+    """The hashed places of the ids as packed bits, and the number of places, a power of two that follows the ids."""
+    wanted = PLACES_PER_ID * ids.agg(F.approx_count_distinct("id")).first()[0]
+    places = min(max(ID_PLACES[0], 1 << int(wanted).bit_length()), ID_PLACES[1])
+    place = F.pmod(F.xxhash64("id"), F.lit(places))
+    rows = ids.groupBy(F.floor(place / PLACES_IN_ROW).alias("row")).agg(F.bitmap_construct_agg(F.pmod(place, F.lit(PLACES_IN_ROW))).alias("bits"))
+    packed = np.zeros((places // PLACES_IN_ROW, PLACES_IN_ROW // 8), np.uint8)
+    for row in rows.toLocalIterator():
+        packed[row["row"]] = np.frombuffer(row["bits"], np.uint8)
+    return packed.ravel(), places
+
+
 def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """(id, grams) of at least the given ids. Their hashed ids, a bounded bitmap, select the texts without a shuffle."""
-    bucket = lambda column: F.pmod(F.xxhash64(column), F.lit(ID_BUCKETS)).cast("int")
-    wanted = np.zeros(ID_BUCKETS, bool)
-    wanted[ids.select(bucket("id").alias("bucket")).distinct().toArrow()["bucket"].to_numpy()] = True
-    packed = np.packbits(wanted).tobytes()
+    packed, places = _bitmap(ids)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen = np.unpackbits(np.frombuffer(packed, np.uint8)).astype(bool)
-        some = (batch.filter(pa.array(chosen[batch.column("bucket").to_numpy()])) for batch in batches)
-        for batch in slices(some):
+        def chosen(batch: pa.RecordBatch) -> pa.Array:
+            place = batch.column("place").to_numpy()
+            return pa.array((packed[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool))
+
+        for batch in slices(batch.filter(chosen(batch)) for batch in batches):
             grams = [own.tobytes() for own in ngram_sets(batch.column("text"), size)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(grams, pa.binary())], ["id", "grams"])
 
-    return _rows(docs).withColumn("bucket", bucket("doc_id")).mapInArrow(sets, "id bigint, grams binary")
+    return _rows(docs).withColumn("place", F.pmod(F.xxhash64("doc_id"), F.lit(places))).mapInArrow(sets, "id bigint, grams binary")
 
 
 def _folded(sketch: str, length: Column) -> Column:

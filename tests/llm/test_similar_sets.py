@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from peerlens.llm import similar_sets
@@ -65,3 +66,12 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(103, 101), (101, 102)]
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     assert got == {**dict.fromkeys(range(41), 0), 101: 101, 102: 101, 103: 101}
+
+
+def test_bitmap_of_ids_grows_with_them(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "ID_PLACES", (1 << 16, 1 << 20))
+    for ids, expected in ((100, 1 << 16), (20_000, 1 << 19), (200_000, 1 << 20)):
+        packed, places = similar_sets._bitmap(spark.range(ids))
+        assert places == expected and len(packed) == places // 8
+        there = {r.place for r in spark.range(ids).selectExpr(f"pmod(xxhash64(id), {places}) place").collect()}
+        assert set(np.flatnonzero(np.unpackbits(packed, bitorder="little")).tolist()) == there
