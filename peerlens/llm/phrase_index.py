@@ -45,22 +45,27 @@ _INDEX_SQL = (
 )
 
 
-def build_index(docs: DataFrame) -> DataFrame:
-    """The positional inverted index of ``docs`` (doc_id, text), one row per segment."""
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The index row of every few megabytes of (doc_id, text) rows."""
+    for batch in slices(batches, "text", SEGMENT_BYTES):
+        words = split_words(batch.column("text"), BY_SYMBOL)
+        order = np.argsort(words.codes, kind="stable").astype(np.int32)
+        bounds = np.concatenate([[0], np.cumsum(np.bincount(words.codes, minlength=len(words.vocabulary)))])
+        one_list = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+        columns = {
+            "doc_ids": one_list(batch.column("doc_id")), "starts": [words.starts.tobytes()], "terms": one_list(words.vocabulary.cast(pa.string())),
+            "bounds": [bounds.astype(np.int64).tobytes()], "postings": [order.tobytes()], "hits": [b""], "found_docs": [[]], "found_items": [[]],
+        }
+        yield pa.record_batch([columns[field.name] if isinstance(columns[field.name], pa.Array) else pa.array(columns[field.name], field.type) for field in _INDEX], schema=_INDEX)
+
 
-    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", SEGMENT_BYTES):
-            words = split_words(batch.column("text"), BY_SYMBOL)
-            order = np.argsort(words.codes, kind="stable").astype(np.int32)
-            bounds = np.concatenate([[0], np.cumsum(np.bincount(words.codes, minlength=len(words.vocabulary)))])
-            one_list = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-            columns = {
-                "doc_ids": one_list(batch.column("doc_id")), "starts": [words.starts.tobytes()], "terms": one_list(words.vocabulary.cast(pa.string())),
-                "bounds": [bounds.astype(np.int64).tobytes()], "postings": [order.tobytes()], "hits": [b""], "found_docs": [[]], "found_items": [[]],
-            }
-            yield pa.record_batch([columns[field.name] if isinstance(columns[field.name], pa.Array) else pa.array(columns[field.name], field.type) for field in _INDEX], schema=_INDEX)
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(segments, _INDEX_SQL)
+
+def build_index(docs: DataFrame) -> DataFrame:
+    """The positional inverted index of ``docs`` (doc_id, text), one row per segment."""
+    return _texts(docs).mapInArrow(_segments, _INDEX_SQL)
 
 
 class Segment:
@@ -167,12 +172,18 @@ def find_phrases(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
     are searched block by block, so a task holds one block whatever the benchmark's size;
     between blocks, the index is written with its hits so far.
     """
+    return _found(index, iter, items, window)
+
+
+def _found(rows: DataFrame, segments: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], items: DataFrame, window: int) -> DataFrame:
+    """The hits in the index that ``segments`` makes of ``rows``, inside the task that searches it."""
     *earlier, last = _blocks(items)
     for read in earlier:
-        index = _stored(index.mapInArrow(_search(*read(), window), _INDEX_SQL))
+        search = _search(*read(), window)
+        rows, segments = _stored(rows.mapInArrow(lambda batches: search(segments(batches)), _INDEX_SQL)), iter
     search = _search(*last(), window)
     # One pass, and so one Python process for each task, searches and reports.
-    return index.mapInArrow(lambda batches: _document_hits(search(batches)), "doc_id bigint, n_words bigint, n_hit bigint, items array<bigint>")
+    return rows.mapInArrow(lambda batches: _document_hits(search(segments(batches))), "doc_id bigint, n_words bigint, n_hit bigint, items array<bigint>")
 
 
 def _search(ids: list[int | None], texts: list[str], window: int):
@@ -249,8 +260,12 @@ def _stored(index: DataFrame) -> DataFrame:
 
 
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per document of ``docs``: doc_id, n_words, n_hit and the benchmark items found."""
-    return find_phrases(_stored(build_index(docs)), items)
+    """One row per document of ``docs``: doc_id, n_words, n_hit and the benchmark items found.
+
+    Each segment of the index is searched where it is built. It is several megabytes long, and
+    many of them in Spark's buffers at once would need more memory than the search itself.
+    """
+    return _found(_texts(docs), _segments, items, WINDOW_WORDS)
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

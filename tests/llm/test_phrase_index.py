@@ -44,6 +44,18 @@ def test_hits_equal_brute_force(spark, monkeypatch):
         assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in rows} == expected
 
 
+def test_segments_are_searched_where_they_are_built(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"w{i} " * 12 + "end") for i in range(9)], "doc_id bigint, text string").repartition(3)
+    items = spark.createDataFrame([(i, f"w{i} " * 11) for i in range(0, 9, 2)], "item_id bigint, text string")
+    expected = {i: (13, 0 if i % 2 else 12, [] if i % 2 else [i]) for i in range(9)}
+    stored, store = [], phrase_index._stored
+    monkeypatch.setattr(phrase_index, "_stored", lambda index: stored.append(index) or store(index))
+    found = lambda: {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in phrase_index.contamination(docs, items).collect()}
+    assert found() == expected and not stored
+    monkeypatch.setattr(phrase_index, "BLOCK_WORDS", 5)
+    assert found() == expected and stored
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id bigint, text string")
     items = spark.createDataFrame([], "item_id bigint, text string")
