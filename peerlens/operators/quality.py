@@ -118,54 +118,28 @@ def cast_failures(raw: DataFrame) -> DataFrame:
 
 
 def _line_token(c: str) -> Column:
-    """Text that differs for NULL and every value, so NULL equals only NULL."""
-    return F.when(F.col(c).isNull(), F.lit("\u0000")).otherwise(F.concat(F.lit("="), F.col(c)))
+    """Text that differs for NULL and every value, so NULL equals only NULL; its length keeps neighbours apart."""
+    return F.when(F.col(c).isNull(), F.lit("-")).otherwise(F.concat(F.length(c).cast("string"), F.lit("="), F.col(c)))
 
 
 def duplicate_appends(raw: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
     """Files that repeat an earlier file line for line.
 
-    Each file gets a fingerprint: its line count and two order-independent sums of
-    per-line hashes over ``line_no`` and the feed columns. Files sharing a
-    fingerprint are grouped and each is matched with the smallest file of its
-    group, never with every other member. The match is then verified line by line,
-    so a hash collision cannot produce a false repeat.
+    Each line, with its ``line_no``, gets a SHA-256 digest. A file is known by its line count
+    and the sums of its lines' digests, in eight parts of 32 bits. Two files that agree in all
+    of them have the same lines, so no line is compared, or shuffled, again: only one short row
+    per file leaves each map task, however many files repeat each other.
     """
-    tokens = [F.col("line_no").cast("string")] + [_line_token(c) for c in columns]
-    lines = raw.select(
-        "source_file",
-        "line_no",
-        *columns,
-        F.xxhash64(*tokens).cast("decimal(20,0)").alias("_h1"),
-        F.hash(*tokens).cast("decimal(20,0)").alias("_h2"),
-    )
+    digest = F.sha2(F.concat(F.col("line_no").cast("string"), F.lit("|"), *[_line_token(c) for c in columns]), 256)
+    sums = [f"_s{i}" for i in range(8)]
+    parts = [F.conv(F.substring("_digest", 8 * i + 1, 8), 16, 10).cast("bigint") for i in range(8)]
+    lines = raw.where(F.col("source_file").isNotNull()).select("source_file", digest.alias("_digest"))
     prints = lines.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("_h1").alias("_s1"), F.sum("_h2").alias("_s2")
-    )
-    firsts = prints.groupBy("lines", "_s1", "_s2").agg(F.min("source_file").alias("earlier_file"))
-    candidates = prints.join(firsts, ["lines", "_s1", "_s2"]).where(
-        F.col("source_file") != F.col("earlier_file")
-    ).select("source_file", "earlier_file", "lines")
-
-    # Only files that are repeated, and the files they repeat, reach the
-    # line-by-line comparison; all other lines are dropped before its shuffle.
-    mine = lines.select("source_file", "line_no", *columns).join(
-        candidates.select("source_file", "earlier_file"), "source_file"
-    )
-    originals = candidates.select(F.col("earlier_file").alias("source_file")).distinct()
-    theirs = lines.join(originals, "source_file", "left_semi").select(
-        F.col("source_file").alias("earlier_file"),
-        F.col("line_no"),
-        *[F.col(c).alias(f"_e_{c}") for c in columns],
-    )
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_e_{c}")) for c in columns])
-    matched = (
-        mine.join(theirs, ["earlier_file", "line_no"], "left")
-        .groupBy("source_file", "earlier_file")
-        .agg(F.count_if(F.coalesce(same, F.lit(False))).alias("matched"))
+        F.count(F.lit(1)).alias("lines"), *[F.sum(part).alias(name) for part, name in zip(parts, sums)]
     )
+    firsts = prints.groupBy("lines", *sums).agg(F.min("source_file").alias("earlier_file"))
     return (
-        candidates.join(matched, ["source_file", "earlier_file"])
-        .where(F.col("matched") == F.col("lines"))
+        prints.join(firsts, ["lines", *sums])
+        .where(F.col("source_file") != F.col("earlier_file"))
         .select("source_file", "earlier_file", "lines")
     )

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from peerlens.operators import analysis, clean, cohort, dedup, marts
-from peerlens.plans import comparison, competitor, inputs
+from peerlens.plans import comparison, competitor, inputs, warehouse
 
 
 def rows(df):
@@ -144,6 +144,12 @@ def test_duplicate_appends_on_invented_files(spark):
     assert got == [("f2", "f1", 3), ("f5", "f1", 3)]
 
 
+def test_duplicate_appends_shuffles_no_line(spark, small_folder):
+    plan = _plan_text(warehouse.duplicate_appends(spark, small_folder))
+    exchanges = [step for step in plan.split("\n\n") if "Exchange" in step.strip().partition("\n")[0] and "Input" in step]
+    assert exchanges and not any("title" in step or "line_no" in step for step in exchanges)
+
+
 def test_dedup_reduces_before_its_shuffle(spark, small_folder):
     plan = _plan_text(competitor.clean_competitor(spark, small_folder))
     physical = plan.split("== Physical Plan ==")[-1]
