@@ -12,6 +12,7 @@ from peerlens.plans import inputs, warehouse
 from peerlens.schemas import FEED_COLUMNS
 from peerlens.sources import csv
 from peerlens.sources.catalog import refresh_table
+from peerlens.sources.storage import LISTING
 from tests import fixture_tables as fx
 
 
@@ -105,3 +106,18 @@ def test_legacy_thirteen_column_file_loads_when_asked(spark, scratch):
     assert (row.source_file, row.line_no) == ("feed.csv", 1)
     with pytest.raises(Exception):
         csv.load_raw_csv(spark, root).collect()
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, tmp_path):
+    for i in range(80):
+        (tmp_path / f"source_file=f{i}").mkdir()
+        (tmp_path / f"source_file=f{i}" / "part.csv").write_text(f"x,y\n{i},b\n")
+    before = spark.conf.get(LISTING)
+    spark.sparkContext.setJobGroup("listing", "listing")
+    loaded = csv.load_raw_csv(spark, str(tmp_path), columns=("x", "y"))
+    spark.sparkContext.setJobGroup("other", "other")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(stage).numTasks for stage in stages) <= 64
+    assert spark.conf.get(LISTING) == before
+    assert {(r.source_file, r.x) for r in loaded.collect()} == {(f"f{i}", str(i)) for i in range(80)}
