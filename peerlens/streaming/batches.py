@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerlens.sources.storage import many_small_folders
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -55,7 +57,8 @@ def run_available(stream_writer, checkpoint: str) -> None:
     The checkpoint records which input files each batch took and which batches
     committed, so a stopped run resumes without losing or repeating a file.
     """
-    query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    with many_small_folders(SparkSession.active()):  # file sources list with the session's present settings
+        query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
