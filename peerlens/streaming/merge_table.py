@@ -6,7 +6,7 @@ The list is written last: readers take the newest one, so they see a change in f
 at all, and a change that is repeated after a failure replaces its own earlier attempt.
 
     {root}/rows/batch_id=7/bucket=12/...   the rows of bucket 12 since change 7
-    {root}/changes/batch_id=7/bucket=12/...  what change 7 brought
+    {root}/changes/batch_id=7/...          what change 7 brought
     {root}/buckets/batch_id=7/...          (bucket, held_by) for all buckets after change 7
 
 Versions that no list in use names any more are left for a retention job.
@@ -47,7 +47,7 @@ def merge_rows(root: str, version: int, rows: DataFrame, keys: Sequence[str], or
     bucket = F.pmod(F.xxhash64(*keys), F.lit(len(held))).cast("int")
     by_bucket = lambda df: df.withColumn("bucket", bucket).repartition("bucket")
     newest = keep_extreme(rows, keys, order, latest=True)
-    write_batch(by_bucket(newest), f"{root}/changes", version, partition_by="bucket")
+    write_batch(newest.withColumn("bucket", bucket), f"{root}/changes", version)
     changes = read_batch(spark, f"{root}/changes", version)
     touched = [r.bucket for r in changes.select("bucket").distinct().collect()]
     if touched:

@@ -14,6 +14,7 @@ import pytest
 from peerlens.config import KeywordRules
 from peerlens.operators import clean, cohort, dedup, marts
 from peerlens.schemas import FEED_COLUMNS, RAW_COMPETITOR_COLUMNS, SELF_DAILY_COLUMNS
+from peerlens.streaming import merge_table
 from peerlens.streaming import jobs
 from tests import fixture_tables as fx
 
@@ -244,3 +245,12 @@ def test_feed_from_responses_reads_only_touched_ranges(spark, work):
     land(2)
     with pytest.raises(Exception):
         run()
+
+
+def test_changes_take_no_file_per_bucket(spark, tmp_path):
+    root = str(tmp_path / "table")
+    for version, value in enumerate("ab"):
+        rows = spark.createDataFrame([(i, value) for i in range(40)], "id int, value string").coalesce(1)
+        merge_table.merge_rows(root, version, rows, ["id"], ["value"], 16)
+        assert len(list((tmp_path / "table" / "changes").rglob(f"batch_id={version}/**/*.parquet"))) <= 8
+    assert {tuple(r)[:2] for r in merge_table.merged_rows(spark, root).select("id", "value").collect()} == {(i, "b") for i in range(40)}
