@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens.llm.chain import Adam, run_chain
-from peerlens.llm.samples import TRAINING_CHARS, fold, labelled_texts
+from peerlens.llm.samples import TRAINING_CHARS, fold, learn
 from peerlens.llm.words import BY_SYMBOL, Words, slices, split_words, text_bytes
 
 UNKNOWN = "und"
@@ -145,7 +145,7 @@ def label_languages(docs: DataFrame, model: WordModel) -> DataFrame:
 def fit_languages(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, most_chars: int = TRAINING_CHARS) -> WordModel:
     """Learn from the languages stated for ``docs`` (doc_id, text, lang), held-out ids aside, with at most so many texts of a label and characters of a text."""
     labels = docs.where(fold("doc_id", HELD_OUT_PARTS) != 0).select("doc_id", F.col("lang").alias("label"))
-    return fit(labelled_texts(docs, labels, per_language, most_chars))
+    return learn(fit, docs, labels, per_language, most_chars)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens.llm.chain import Adam, run_chain
-from peerlens.llm.samples import TRAINING_CHARS, fold, labelled_texts
+from peerlens.llm.samples import TRAINING_CHARS, fold, learn
 from peerlens.llm.words import BY_SPACE, keep_rows, slices, split_words, text_bytes
 
 TEXTS_PER_LABEL = 1500
@@ -169,7 +169,7 @@ def keep_good(docs: DataFrame, model: LineModel, least: float = 0.5) -> DataFram
 def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = TEXTS_PER_LABEL, most_chars: int = TRAINING_CHARS) -> LineModel:
     """Learn from ``labels`` (doc_id, quality), held-out ids aside, with at most so many texts of a label and characters of a text."""
     known = labels.where(fold("doc_id", HELD_OUT_PARTS) != 1).select("doc_id", F.col("quality").alias("label"))
-    return fit(labelled_texts(docs, known, per_label, most_chars))
+    return learn(fit, docs, known, per_label, most_chars)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

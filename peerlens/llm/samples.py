@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerlens.llm.words import release_memory
+
 #: Default length up to which texts join training samples. Scoring has no such limit.
 TRAINING_CHARS = 20_000
 
@@ -36,6 +40,13 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, most_char
     return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]).drop_columns("doc_id")
 
 
+def learn[Model](fit: Callable[[pa.Table], Model], docs: DataFrame, labels: DataFrame, per_label: int, most_chars: int = TRAINING_CHARS) -> Model:
+    """The model that ``fit`` learns from a sample; what learning took beside it is given back, as later jobs need the driver's memory."""
+    model = fit(labelled_texts(docs, labels, per_label, most_chars))
+    release_memory()
+    return model
+
+
 def fold(column: str, parts: int):
     """A stable fold number of each id, from the CRC-32 of its decimal text."""
     return F.pmod(F.crc32(F.col(column).cast("string")), F.lit(parts))

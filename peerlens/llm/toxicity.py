@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens.llm.chain import Adam
-from peerlens.llm.samples import TRAINING_CHARS, fold, labelled_texts
+from peerlens.llm.samples import TRAINING_CHARS, fold, learn
 from peerlens.llm.words import BY_SYMBOL, Words, keep_rows, slices, split_words
 
 TEXTS_PER_LABEL = 3000
@@ -253,7 +253,7 @@ def score_toxicity(docs: DataFrame, model: TextModel | None) -> DataFrame:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = TEXTS_PER_LABEL, most_chars: int = TRAINING_CHARS) -> TextModel | None:
     """Learn from ``labels`` (doc_id, toxic), held-out ids aside, with at most so many texts of a label and characters of a text."""
     known = labels.where(fold("doc_id", HELD_OUT_PARTS) != 0).select("doc_id", F.col("toxic").alias("label"))
-    return fit(labelled_texts(docs, known, per_label, most_chars))
+    return learn(fit, docs, known, per_label, most_chars)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """Classifiers: exact chain inference, held-out accuracy, and defined results for odd rows."""
 
 import itertools
+import os
 import random
+import sys
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from peerlens.llm import chain, languages, line_quality, toxicity
+from peerlens.llm import chain, languages, line_quality, samples, toxicity
 
 ODD = [(9001, None), (9002, ""), (9003, "\n \n"), (9004, "12 34 !?"), (9005, "word " * 30_000)]
 ROWS = "doc_id bigint, text string, lang string"
@@ -121,3 +124,18 @@ def test_toxicity_without_both_labels(spark):
     rows = toxic_rows(spark).where("toxic = 0")
     model = toxicity.fit_toxicity(rows, rows.select("doc_id", "toxic"))
     assert {r.toxicity for r in toxicity.score_toxicity(rows.limit(5), model).collect()} == {0.0}
+
+
+@pytest.mark.skipif(sys.platform != "linux", reason="reads memory use from /proc")
+def test_learning_gives_its_memory_back(docs):
+    held = lambda: int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+    def fit(texts):
+        parts = [np.ones(12_000) for _ in range(2_000)]  # 192 MB; the part that stays lies behind the others
+        return parts[-1]
+
+    labels = docs.select("doc_id", (docs.doc_id % 2).alias("label"))
+    samples.learn(len, docs, labels, 10)
+    before = held()
+    kept = samples.learn(fit, docs, labels, 10)
+    assert len(kept) == 12_000 and held() < before + 50
