@@ -258,15 +258,19 @@ def test_changes_take_no_file_per_bucket(spark, tmp_path):
 
 def test_landed_file_names_are_not_partitions(spark, work):
     """The driver's work on partition columns grows with the square of the files. Names and lines are made up for the test."""
-    from peerlens.sources.csv import WRITE_OPTIONS
+    from peerlens.sources.csv import WRITE_OPTIONS, load_raw_csv
     from peerlens.streaming.sources import feed_file_stream
 
     names = ["a/b=1 + 2.csv", "b %41.csv", "動画 [1].csv", "007", None]
     schema = ", ".join(f"`{c}` string" for c in FEED_COLUMNS) + ", line_no bigint, source_file string"
     landed = spark.createDataFrame([(*"abcdefghijkl", 1, name) for name in names], schema)
     landed.write.options(**WRITE_OPTIONS).partitionBy("source_file").csv(f"{work}/numbered")
+    landed.drop("line_no").write.options(**WRITE_OPTIONS).partitionBy("source_file").csv(f"{work}/plain")
 
     expected = rows(landed, RAW_COMPETITOR_COLUMNS)
     assert rows(jobs.ingest_incremental(spark, f"{work}/numbered", f"{work}/raw", f"{work}/cp")) == expected
+    loaded = load_raw_csv(spark, f"{work}/plain")
+    assert rows(loaded, RAW_COMPETITOR_COLUMNS) == expected
     leaf = lambda df: df._jdf.queryExecution().analyzed().collectLeaves().head()
+    assert leaf(loaded).relation().partitionSchema().isEmpty()
     assert leaf(feed_file_stream(spark, f"{work}/numbered")).dataSource().sourceInfo().partitionColumns().isEmpty()
