@@ -192,6 +192,32 @@ def test_segment_stats_replayed_batch_counts_once(spark, work):
     assert run() == first
 
 
+def test_segment_stats_keep_no_titles_in_the_state(spark, work):
+    landed_files(work)
+    rules = KeywordRules.from_table(fx.rules_table(spark))
+    jobs.stream_segment_stats(spark, f"{work}/landing", f"{work}/mart", f"{work}/cp", rules, 2)
+    state = spark.read.format("statestore").load(f"{work}/cp")
+    assert "title" not in state.schema.simpleString()
+    assert {r.strategy_segment for r in state.select("key.strategy_segment").collect()} == {"own_strategy", "mainstream"}
+
+
+@pytest.mark.parametrize("column, value", [("collected_at", "yesterday"), ("duration", "ten minutes")])
+def test_segment_stats_check_the_first_line_of_each_video(spark, work, column, value):
+    """The malformed values and the title that no rule matches are made up for the test."""
+    rules = KeywordRules.from_table(fx.rules_table(spark))
+    landing, good = Landing(f"{work}/landing"), list(feed_lines()[0])
+    run = lambda: rows(jobs.stream_segment_stats(spark, landing.root, f"{work}/mart", f"{work}/cp", rules))
+    bad = list(good)
+    bad[FEED_COLUMNS.index(column)], bad[FEED_COLUMNS.index("title")] = value, "no keyword"
+    landing.land("feed-001.csv", [good])
+    first = run()
+    landing.land("feed-002.csv", [bad])
+    assert run() == first
+    landing.land("feed-003.csv", [["new", *bad[1:]]])
+    with pytest.raises(Exception, match="malformed"):
+        run()
+
+
 def test_weekly_totals_replayed_batch_counts_once(spark, work):
     fx.raw_daily(spark).repartition(3).write.parquet(f"{work}/daily")
     run = lambda: rows(jobs.stream_self_weekly(spark, f"{work}/daily", f"{work}/weekly", f"{work}/cp", 1))
